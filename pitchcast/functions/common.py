@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HALF_TOLERANCE = 1e-12
+COMPARED_DECIMALS = 9
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -54,6 +55,11 @@ def nan_to_null(number: Column) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
+def comparable(score: Column | str) -> Column:
+    """A score for ranking, without the last digits that the order of a sum may change."""
+    return F.round(score, COMPARED_DECIMALS)
+
+
 def fixed_point(number: Column, decimals: int) -> Column:
     """A non-negative number as text with ``decimals`` places; halves go to the even digit."""
     scale = 10**decimals
@@ -61,3 +67,19 @@ def fixed_point(number: Column, decimals: int) -> Column:
     half = F.floor(scaled) + 0.5
     snapped = F.when(F.abs(scaled - half) <= HALF_TOLERANCE * scale, half).otherwise(scaled)
     return (F.rint(snapped) / scale).cast(f"decimal(18, {decimals})").cast("string")
+
+
+def content_hash(*columns: str) -> Column:
+    """An aggregate that identifies a set of distinct rows, whatever their order or partitioning.
+
+    It combines a 128-bit hash of each row, so map tasks pre-aggregate it. That tells contents
+    apart, but is no defence against someone who crafts a collision.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in range(2)]
+    return F.sha2(F.concat_ws(":", F.count("*"), *halves), 256)
+
+
+def stacked(rows: Iterable[Mapping[str, Column | str | int | None]]) -> Column:
+    """A generator that gives one row per mapping, with the mapping's keys as its columns."""
+    structs = [F.struct(*(F.lit(cell).alias(name) for name, cell in row.items())) for row in rows]
+    return F.inline(F.array(*structs))

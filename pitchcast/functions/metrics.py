@@ -12,17 +12,22 @@ from pitchcast.functions.common import fixed_point
 COUNTS = ("tp", "fp", "fn", "tn")
 CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
 SCORES = ("accuracy", *CLASS_SCORES)
+# The score columns by the names that experiment logs and run summaries give them.
+LOGGED_SCORES = dict(zip(("accuracy", "precision", "recall", "f1_score"), SCORES))
 
 # Layout of the text report: a right-aligned name and four right-aligned cells.
 _REPORT_LINE = "%12s %10s%10s%10s%10s\n"
 _REPORT_HEADINGS = ("", "precision", "recall", "f1-score", "support")
 
 
-def confusion(actual: Column, predicted: Column) -> list[Column]:
-    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` of two 0/1 columns."""
+def confusion(actual: Column, predicted: Column, n_rows: Column | int = 1) -> list[Column]:
+    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` of two 0/1 columns.
+
+    Each row stands for ``n_rows`` examples.
+    """
     outcomes = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
     return [
-        F.count_if((actual == truth) & (predicted == guess)).alias(name)
+        F.zeroifnull(F.sum(F.when((actual == truth) & (predicted == guess), n_rows))).alias(name)
         for name, (truth, guess) in outcomes.items()
     ]
 
@@ -32,6 +37,12 @@ def predict(probability: Column) -> Column:
     return (probability > 0.5).cast("int")
 
 
+def log_loss(actual: Column, log_odds: Column) -> Column:
+    """A row's natural log loss, in a form that stays finite however sure the model is."""
+    against = F.when(actual == 1, -log_odds).otherwise(log_odds)
+    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole``, and 0 where that is undefined."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchcast.functions.common import any_of, constant, names_where
-from pitchcast.operators.joins import lookup_join
+from pitchcast.functions.common import any_of, constant, names_where, stacked
+from pitchcast.operators.joins import Lookup
 from pitchcast.operators.windows import top_per_group, with_rank
 from pitchcast.session import checkpoint
 from pitchcast.sources.tables import small_table
@@ -102,20 +103,24 @@ class Encoders:
             common[entry.feature][entry.class_value] = entry.code
         return Encoders(table, common)
 
-    def with_codes(self, rows: DataFrame) -> DataFrame:
-        """Add ``<feature>_code`` for every feature; it is null where the value is unseen."""
-        codes = {
-            f"{feature}_code": F.try_element_at(constant(known, "map<string, int>"), feature)
-            for feature, known in self.common.items()
-            if feature not in self.long_tailed
-        }
-        rows = rows.withColumns(codes)
-        for feature in self.long_tailed:
-            entries = self.table.where(F.col("feature") == feature).select(
-                F.col("class_value").alias(feature), F.col("code").alias(f"{feature}_code")
-            )
-            rows = lookup_join(rows.drop(f"{feature}_code"), entries, [feature], "left")
-        return rows
+    def with_codes(self, rows: DataFrame, using: Mapping[str, Column] | None = None) -> DataFrame:
+        """Add ``<feature>_code`` for every feature; it is null where the value is unseen.
+
+        ``using`` gives values to code in place of some of the columns. If a dictionary is too large
+        to broadcast, only the rows with an uncommon value are shuffled to meet it.
+        """
+        values = {feature: (using or {}).get(feature, F.col(feature)) for feature in self.features}
+        rows = rows.withColumns(
+            {
+                f"{feature}_code": constant(known, "map<string, int>")[values[feature]]
+                for feature, known in self.common.items()
+            }
+        )
+        if all(lookup.is_small for lookup in self._lookups.values()):
+            return self._join_codes(rows, values)
+        is_uncommon = any_of(map(is_unseen, self.long_tailed))
+        uncommon = self._join_codes(checkpoint(rows.where(is_uncommon)), values)
+        return rows.where(~is_uncommon).unionByName(uncommon)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace text by its code, and list in ``unseen`` the features that fell back to 0."""
@@ -127,6 +132,24 @@ class Encoders:
         """After ``with_codes``: the names of the row's features with an unseen value."""
         return names_where({feature: is_unseen(feature) for feature in self.features})
 
-    def any_unseen(self) -> Column:
-        """After ``with_codes``: whether the row has an unseen value."""
-        return any_of(map(is_unseen, self.features))
+    def unseen_values(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """One row (keep..., feature, unseen_value) per non-null text that the encoders lack."""
+        values = stacked(
+            {"feature": feature, "unseen_value": F.when(is_unseen(feature), F.col(feature))}
+            for feature in self.features
+        )
+        return self.with_codes(rows).select(*keep, values).where(F.isnotnull("unseen_value"))
+
+    @cached_property
+    def _lookups(self) -> dict[str, Lookup]:
+        def entries(feature: str) -> DataFrame:
+            known = self.table.where(F.col("feature") == feature)
+            return known.select("class_value", F.col("code").alias(f"{feature}_code"))
+
+        return {feature: Lookup(entries(feature), ["class_value"]) for feature in self.long_tailed}
+
+    def _join_codes(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        for feature, lookup in self._lookups.items():
+            keyed = rows.drop(f"{feature}_code").withColumn("class_value", values[feature])
+            rows = lookup.join(keyed, "left").drop("class_value")
+        return rows

@@ -1,13 +1,14 @@
 """The input form: which values it allows, and what it assumes where one is left out."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.errors import MissingInputError
 from pitchcast.functions.common import all_of, names_where
-from pitchcast.operators.imputation import fill_gaps
+from pitchcast.operators.imputation import filled
 from pitchcast.schema import FEATURES
 from pitchcast.sources.tables import collect_settings, read_table
 
@@ -65,9 +66,14 @@ class Form:
     def choices(self) -> dict[str, tuple[str, ...]]:
         return {field.name: field.choices for field in self.fields if field.kind == "text"}
 
+    @cached_property
+    def defaulted(self) -> dict[str, Column]:
+        """Every input, with its default where it is missing."""
+        return filled({field.name: field.default for field in self.fields})
+
     def with_defaults(self, rows: DataFrame) -> DataFrame:
         """Give every missing input its default."""
-        return fill_gaps(rows, {field.name: field.default for field in self.fields})
+        return rows.withColumns(self.defaulted)
 
     def accepts(self) -> Column:
         """After ``with_defaults``: whether every input is allowed."""

@@ -28,13 +28,11 @@ def is_missing(name: str) -> Column:
     return present(name).isNull()
 
 
-def fill_gaps(rows: DataFrame, fills: Mapping[str, float | int | str | None]) -> DataFrame:
-    """Put each column's fill value in its gaps. A column without a fill value is an error."""
+def filled(fills: Mapping[str, float | int | str | None]) -> dict[str, Column]:
+    """Each column with its fill value in its gaps. A column without a fill value is an error."""
     if empty := [name for name, value in fills.items() if value is None]:
         raise UnusableDataError(f"Cannot fill {', '.join(empty)}: no value at all.")
-    return rows.withColumns(
-        {name: F.coalesce(present(name), F.lit(value)) for name, value in fills.items()}
-    )
+    return {name: F.coalesce(present(name), F.lit(value)) for name, value in fills.items()}
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
@@ -49,13 +47,20 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
     return {name: Median(counts[name], values.get(name)) for name in columns}
 
 
-def grouped_medians(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The exact ``median`` of any number of groups, from the ``n_rows`` of each distinct value."""
-    placed = with_totals(counts, group, [value], F.col("n_rows"))
+def grouped_medians(
+    counts: DataFrame, group: Sequence[str], value: str, *aggregates: Column
+) -> DataFrame:
+    """The exact ``median`` of any number of groups, from the ``n_rows`` of each distinct value.
+
+    Null values are skipped. Further ``aggregates`` over ``counts`` share the same shuffle.
+    """
+    ties = [name for name in counts.columns if name not in (*group, value, "n_rows")]
+    weight = F.when(F.isnull(value), 0).otherwise(F.col("n_rows"))
+    placed = with_totals(counts, group, [value, *ties], weight)
     before, total = F.col("before"), F.col("total")
-    in_the_middle = (2 * before <= total) & (2 * (before + F.col("n_rows")) >= total)
-    median = F.min(value) / 2 + F.max(value) / 2
-    return placed.where(in_the_middle).groupBy(*group).agg(median.alias("median"))
+    middle = F.when((2 * before <= total) & (2 * (before + weight) >= total), F.col(value))
+    median = F.min(middle) / 2 + F.max(middle) / 2
+    return placed.groupBy(*group).agg(median.alias("median"), *aggregates)
 
 
 def most_frequent(value: str, result: str | None = None) -> Column:

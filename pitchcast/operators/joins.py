@@ -14,18 +14,29 @@ MAX_SALTED_KEYS = 500_000
 _BYTES_PER_VALUE = 16
 
 
+class Lookup:
+    """A table whose key ``on`` is unique, computed once and measured.
+
+    It is broadcast if it fits ``broadcastBytes``. Otherwise both sides of a join are shuffled,
+    with hot keys spread over as many tasks as they need.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self._table, self._on = checkpoint(table), list(on)
+        self.is_small = _size_in_bytes(self._table) <= limit(table.sparkSession, "broadcastBytes")
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is inner, left, semi or anti."""
+        if self.is_small:
+            return rows.join(F.broadcast(self._table), self._on, how)
+        return _salted_join(rows, self._table, self._on, how)
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to ``table``, whose key ``on`` is unique; ``how`` is inner, left, semi or anti.
-
-    The table is computed once and measured. It is broadcast if it fits ``broadcastBytes``.
-    Otherwise both sides are shuffled, with hot keys spread over as many tasks as they need.
-    """
-    table = checkpoint(table)
-    if _size_in_bytes(table) <= limit(rows.sparkSession, "broadcastBytes"):
-        return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, list(on), how)
+    """Join ``rows`` to a ``Lookup`` that is used only once."""
+    return Lookup(table, on).join(rows, how)
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -1,0 +1,122 @@
+"""The scoring service: the input form in front of a model. Batch and streaming jobs share it.
+
+Everything here works row by row and keeps repeated requests. Jobs drop the repeats afterwards,
+when the rows have become narrow, so that little is shuffled.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pitchcast.functions.common import names_where
+from pitchcast.functions.wording import verdict
+from pitchcast.models.catalog import Catalog, newest_model
+from pitchcast.models.model import Model
+from pitchcast.operators.form import Form
+from pitchcast.operators.messages import feature_value, is_given, is_object, with_fields
+from pitchcast.operators.windows import latest_per_group
+from pitchcast.schema import FEATURES
+from pitchcast.session import concurrently
+from pitchcast.sources.store import Store
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """A form and a model, both loaded once."""
+
+    form: Form
+    model: Model
+
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> "Scorer":
+        """Serve the model saved in ``model_dir``, or else the newest one in the catalog."""
+
+        def load_model() -> Model:
+            if model_dir is None:
+                return newest_model(spark, data_dir)
+            return Model.load(Store(spark, model_dir).latest())
+
+        form, model = concurrently(spark, lambda: Form.load(spark, data_dir), load_model)
+        return cls(form, model)
+
+    @cached_property
+    def form_model(self) -> Model:
+        return self.model.for_form(self.form)
+
+    def score_valid(self, requests: DataFrame) -> DataFrame:
+        """The requests that the form accepts, with their defaults and scores."""
+        return self.form_model.score(self.form.valid(requests))
+
+    def score_briefly(self, requests: DataFrame) -> DataFrame:
+        """``score_valid`` with only id and time, the number of unseen inputs and the scores."""
+        n_unseen = F.size("unseen").alias("n_unseen")
+        scored = self.score_valid(requests)
+        return scored.select("request_id", "requested_at", n_unseen, "probability", "prediction")
+
+    def score_leads(self, leads: DataFrame) -> DataFrame:
+        """The leads as they are, scored with defaults in their gaps. The form rejects none."""
+        return self.model.score(leads, using=self.form.defaulted)
+
+    def score_all(self, requests: DataFrame) -> DataFrame:
+        """All requests with their defaults and ``violations``; those without any are scored."""
+        checked = self.form.with_defaults(requests).withColumn("violations", self.form.violations())
+        return self.form_model.score(checked, where=is_valid())
+
+    def score_messages(self, messages: DataFrame) -> DataFrame:
+        """All JSON messages with a ``status``: 'malformed', 'invalid' or 'scored'."""
+        fields = self.form.fields
+        values = {
+            field.name: F.when(is_given(field.name), feature_value(field.name)).otherwise(
+                field.default
+            )
+            for field in fields
+        }
+        refused = {field.name: F.isnull(field.name) | ~field.allows() for field in fields}
+        checked = with_fields(messages, FEATURES).withColumns(values)
+        checked = checked.withColumn("violations", F.when(is_object(), names_where(refused)))
+        status = F.when(F.isnull("violations"), "malformed").when(is_valid(), "scored")
+        return self.form_model.score(checked.drop("fields"), where=is_valid()).withColumns(
+            {"status": status.otherwise("invalid"), "verdict": verdict(F.col("prediction"))}
+        )
+
+
+def is_valid() -> Column:
+    """Whether a row's ``violations`` are empty."""
+    return F.size("violations") == 0
+
+
+def score_with_live_version(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """Score each request with the version that was live when it was made; nulls before the first.
+
+    The requests are scanned once, and each of them goes down the trees of one version only.
+    """
+    rows = requests.withColumn("live_version", catalog.live_at(F.col("requested_at")))
+    for model in catalog.models(catalog.versions):
+        is_live = F.col("live_version") == model.version
+        rows = model.score(rows, where=is_live, prefix=f"v{model.version}_")
+
+    def chosen(name: str, data_type: str) -> Column:
+        candidates = [f"v{version}_{name}" for version in catalog.versions]
+        return F.coalesce(*candidates, F.lit(None).cast(data_type)).alias(name)
+
+    return rows.select(
+        *requests.columns,
+        F.col("live_version").alias("model_version"),
+        chosen("probability", "double"),
+        chosen("prediction", "int"),
+    )
+
+
+def once_per_request(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """``request_id`` and the given columns, without the repeats of a request."""
+    return rows.select("request_id", *columns).dropDuplicates(["request_id"])
+
+
+def latest_per_customer(rows: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
+    """Each known customer's latest request, with its ``columns`` and the aggregates ``totals``."""
+    known = rows.where(F.isnotnull("customer_id"))
+    narrow = known.select("customer_id", "request_id", "requested_at", *columns, *totals)
+    return latest_per_group(narrow, ["customer_id"], ["requested_at", "request_id"], **totals)

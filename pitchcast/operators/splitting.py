@@ -18,6 +18,7 @@ from pitchcast.functions.common import count_true
 from pitchcast.operators.order_statistics import OrderStatistics
 from pitchcast.schema import LABEL
 
+SPLITS = ("train", "test")
 ROWS_PER_TEST_ROW = 5
 N_FOLDS = 3
 # Split seeds of self-contained experiments and of the release chain.

@@ -69,11 +69,23 @@ def with_previous(
     return joined.withColumn(name, F.coalesce(nearby, "_carried")[column]).drop(_SLICE, "_carried")
 
 
-def latest_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each group's last row. As an aggregate it shuffles one row per group and map task."""
-    others = [name for name in rows.columns if name not in group]
-    last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
-    return rows.groupBy(*group).agg(last).select(*group, "_last.*").select(*rows.columns)
+def latest_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
+    """Each group's last row; the columns named in ``totals`` take those aggregates instead.
+
+    As an aggregate it shuffles one row per group and map task.
+    """
+    others = [name for name in rows.columns if name not in (*group, *order, *totals)]
+    last = F.max(F.struct(*order, *others)).alias("_last")
+    merged = rows.groupBy(*group).agg(last, *(total.alias(name) for name, total in totals.items()))
+    return merged.select(*group, "_last.*", *totals).select(*rows.columns)
+
+
+def sum_per_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's sums of all other columns, under their own names."""
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in group]
+    return rows.groupBy(*group).agg(*sums)
 
 
 def top_per_group(

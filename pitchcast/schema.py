@@ -1,6 +1,7 @@
 """Names and types of the features, the label and the input tables."""
 
 LABEL = "prod_taken"
+LEAD_KEY = ("lead_id",)
 
 # The model inputs, in training order.
 FEATURES = (

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchcast.errors import JobError
 
 # Where operators change from their small-data plan to their large-data plan. Each is overridden
-# by the session setting ``spark.pitchcast.<name>``; results do not depend on them.
+# by the session setting ``spark.pitchcast.<name>``. Only ``treeLeaves`` bears on results.
 DEFAULT_LIMITS = {
     "broadcastBytes": 32 << 20,
     "broadcastNodes": 2_000_000,
-    "collectRows": 20_000,
+    "collectRows": 5_000,
     "taskRows": 2_000_000,
     "batchBytes": 256 << 30,
     "parallelFits": 12,
+    "treeLeaves": 100_000,
 }
 
 SESSION_DEFAULTS = {

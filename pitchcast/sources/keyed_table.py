@@ -1,13 +1,10 @@
 """A stored table with one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pitchcast.operators.windows import latest_per_group
 from pitchcast.sources.store import Store
 
 MAX_PENDING_COMMITS = 16
@@ -15,27 +12,25 @@ MAX_PENDING_COMMITS = 16
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Upserts append the changed rows, and reading keeps each key's newest row.
+    """Upserts append their rows, and reading merges the rows of each key.
 
-    An upsert therefore costs as much as its own rows, not as much as the table. The table is
-    rewritten only once per ``MAX_PENDING_COMMITS`` upserts, which bounds the cost of reading.
+    ``merge`` reduces rows to one per key. It must be associative, as sums and maxima are. An upsert
+    costs as much as its own rows, not as much as the table. The table is rewritten only once per
+    ``max_pending`` upserts, which bounds the cost of reading.
     """
 
     store: Store
-    key: Sequence[str]
+    merge: Callable[[DataFrame], DataFrame]
+    max_pending: int = MAX_PENDING_COMMITS
 
     def upsert(self, changes: DataFrame, token: str | None = None) -> None:
-        """Insert or replace the rows of ``changes``, which holds each key at most once."""
+        """Merge ``changes`` in. Repeating the last upsert under its ``token`` changes nothing."""
         if token is not None and self.store.find(token):
             return
-        if len(self.store.current()) >= MAX_PENDING_COMMITS:
+        if len(self.store.current()) >= self.max_pending:
             self.store.replace({"rows": self.read()})
-        self.store.append({"rows": changes}, token)
+        self.store.append({"rows": self.merge(changes)}, token=token)
 
     def read(self) -> DataFrame:
-        commits = self.store.current()
-        if len(commits) < 2:
-            return self.store.read("rows")
-        layers = [each.read("rows").withColumn("_commit", F.lit(each.number)) for each in commits]
-        stacked = reduce(DataFrame.unionByName, layers)
-        return latest_per_group(stacked, self.key, ["_commit"]).drop("_commit")
+        rows = self.store.read("rows")
+        return self.merge(rows) if len(self.store.current()) > 1 else rows

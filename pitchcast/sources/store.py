@@ -1,26 +1,48 @@
 """Output folders that change in whole steps.
 
-Each step writes its Parquet tables to a new numbered subfolder, and a marker file last. Readers
-see marked subfolders only, so a stopped job leaves nothing half-written, tables that belong
-together change together, and nothing is ever overwritten or deleted. One job at a time may write
-to a folder.
+Each step writes its tables to a new numbered subfolder, and a marker file last. Readers see marked
+subfolders only, so a stopped job leaves nothing half-written, tables that belong together change
+together, and nothing is ever overwritten or deleted. One job at a time may write to a folder.
 """
 
 import hashlib
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchcast.errors import MissingInputError
-from pitchcast.session import map_concurrently
+from pitchcast.session import concurrently, new_folder
 from pitchcast.sources import files
 
 _MARKER = "_commit.json"
+_TABLE = "table"
+
+# By name: rows to write as Parquet, or a function that writes another format to the given path.
+Tables = Mapping[str, DataFrame | Callable[[str], None]]
+
+
+@dataclass(frozen=True)
+class Routed:
+    """Rows that a single pass deals out to several tables, such as accepted and rejected ones.
+
+    ``destination`` names each row's table, and ``columns`` lists what each table shows of it.
+    """
+
+    rows: DataFrame
+    destination: Column
+    columns: Mapping[str, Sequence[str]]
+
+    def write(self, folder: str) -> None:
+        kept = dict.fromkeys(name for names in self.columns.values() for name in names)
+        dealt = self.rows.select(*kept, self.destination.alias(_TABLE))
+        dealt.write.partitionBy(_TABLE).parquet(folder, mode="append")
+        for table in self.columns:
+            files.make_folder(self.rows.sparkSession, f"{folder}/{_TABLE}={table}")
 
 
 @dataclass(frozen=True)
@@ -50,14 +72,17 @@ class Commit:
     def has_token(self, token: str) -> bool:
         return self.name.split("-")[2] == _digest(token)
 
+    def location(self, table: str) -> str:
+        return f"{self.path}/{_TABLE}={table}"
+
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self._marker["schemas"][table])
 
     def read(self, table: str) -> DataFrame:
-        """One table as this step wrote it."""
-        if not files.exists(self.spark, f"{self.path}/{table}"):
+        """One Parquet table as this step wrote it."""
+        if not files.exists(self.spark, self.location(table)):
             raise MissingInputError(f"Table '{table}' is absent from {self.path}.")
-        return self.spark.read.schema(self.schema(table)).parquet(f"{self.path}/{table}")
+        return self.spark.read.schema(self.schema(table)).parquet(self.location(table))
 
     @cached_property
     def _marker(self) -> dict:
@@ -75,19 +100,15 @@ class Store:
     spark: SparkSession
     path: str
 
-    def history(self) -> list[Commit]:
-        """Every commit, oldest first."""
-        markers = files.find(self.spark, self.path, f"*/{_MARKER}")
-        return [Commit(self.spark, marker.rsplit("/", 1)[0]) for marker in markers]
-
     def current(self) -> list[Commit]:
         """The commits that make up the present content: those from the last replacement on."""
-        history = self.history()
+        markers = files.find(self.spark, self.path, f"*/{_MARKER}")
+        history = [Commit(self.spark, marker.rsplit("/", 1)[0]) for marker in markers]
         start = max((place for place, commit in enumerate(history) if commit.replaces), default=0)
         return history[start:]
 
     def exists(self) -> bool:
-        return bool(self.history())
+        return bool(self.current())
 
     def find(self, token: str) -> Commit | None:
         """The current commit that stands for ``token``, if there is one."""
@@ -97,26 +118,22 @@ class Store:
         return self._required()[-1]
 
     def read(self, table: str) -> DataFrame:
-        """The present content of one table."""
+        """The present content of one Parquet table."""
         commits = self._required()
-        paths = [f"{commit.path}/{table}" for commit in commits]
+        paths = [commit.location(table) for commit in commits]
         return self.spark.read.schema(commits[-1].schema(table)).parquet(*paths)
 
     def append(
-        self, tables: Mapping[str, DataFrame], token: str | None = None, details: dict | None = None
+        self, *outputs: Tables | Routed, token: str | None = None, details: dict | None = None
     ) -> Commit:
-        """Add rows to the named tables."""
-        return self._commit("append", tables, token, details, {})
+        """Add rows to tables."""
+        return self._commit("append", outputs, token, details)
 
     def replace(
-        self,
-        tables: Mapping[str, DataFrame],
-        token: str | None = None,
-        details: dict | None = None,
-        partition_by: Mapping[str, str] | None = None,
+        self, *outputs: Tables | Routed, token: str | None = None, details: dict | None = None
     ) -> Commit:
-        """Make ``tables`` the whole content. ``partition_by`` maps a table to its folder column."""
-        return self._commit("replace", tables, token, details, partition_by or {})
+        """Make ``outputs`` the whole content."""
+        return self._commit("replace", outputs, token, details)
 
     def _required(self) -> list[Commit]:
         commits = self.current()
@@ -124,20 +141,52 @@ class Store:
             raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
         return commits
 
-    def _commit(self, mode, tables, token, details, partition_by) -> Commit:
+    def _commit(
+        self, mode: str, outputs: Sequence[Tables | Routed], token: str | None, details: dict | None
+    ) -> Commit:
         if token is not None and (done := self.find(token)):
             return done
-        number = max((commit.number for commit in self.history()), default=0) + 1
-        folder = f"{self.path}/{number:08d}-{mode}-{_digest(token or '')}-{uuid.uuid4().hex[:8]}"
+        number = max((commit.number for commit in self.current()), default=0) + 1
+        name = f"{number:08d}-{mode}-{_digest(token or '')}-{uuid.uuid4().hex[:8]}"
+        commit = Commit(self.spark, f"{self.path}/{name}")
+        marker = {"token": token, "details": details or {}, "schemas": _write(commit, outputs)}
+        files.write_text(self.spark, f"{commit.path}/{_MARKER}", json.dumps(marker))
+        return commit
+
 
-        def write(name: str) -> None:
-            tables[name].write.parquet(f"{folder}/{name}", partitionBy=partition_by.get(name))
+@dataclass(frozen=True)
+class Workspace:
+    """The ``output_dir`` of a job. It holds a store for each thing that the job produces."""
+
+    spark: SparkSession
+    path: str
 
-        map_concurrently(self.spark, write, tables)
-        schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
-        marker = {"token": token, "details": details or {}, "schemas": schemas}
-        files.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(marker))
-        return Commit(self.spark, folder)
+    @classmethod
+    def open(cls, spark: SparkSession, output_dir: str | None = None) -> "Workspace":
+        """The workspace at ``output_dir``, or else a new one in the shared folder."""
+        return cls(spark, (output_dir or new_folder(spark, "output")).rstrip("/"))
+
+    def store(self, name: str) -> Store:
+        return Store(self.spark, f"{self.path}/{name}")
+
+
+def _write(commit: Commit, outputs: Sequence[Tables | Routed]) -> dict[str, dict]:
+    """Write all outputs side by side, and return the schemas of the Parquet tables among them."""
+    writes, schemas = [], {}
+    for output in outputs:
+        if isinstance(output, Routed):
+            writes.append(partial(output.write, commit.path))
+            for table, columns in output.columns.items():
+                schemas[table] = output.rows.select(*columns).schema.jsonValue()
+            continue
+        for table, content in output.items():
+            if isinstance(content, DataFrame):
+                writes.append(partial(content.write.parquet, commit.location(table)))
+                schemas[table] = content.schema.jsonValue()
+            else:
+                writes.append(partial(content, commit.location(table)))
+    concurrently(commit.spark, *writes)
+    return schemas
 
 
 def _digest(token: str) -> str:
