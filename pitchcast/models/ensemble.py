@@ -125,7 +125,7 @@ def _leaf_sums(trees: Broadcast, inputs: Column, cuts: Sequence[Cut]) -> Column:
 
     @F.arrow_udf("array<double>")
     def leaf_sums(batch: pa.Array) -> pa.Array:
-        is_given = batch.is_valid().to_numpy(zero_copy_only=False)
+        is_given = batch.value_lengths().to_numpy() > 0
         offsets = np.cumsum(np.append(0, is_given) * len(cuts), dtype=np.int32)
         if not is_given.any():
             return pa.ListArray.from_arrays(offsets, np.empty(0))
@@ -133,4 +133,5 @@ def _leaf_sums(trees: Broadcast, inputs: Column, cuts: Sequence[Cut]) -> Column:
         sums = sum_leaves([Tree(**fields) for fields in trees.value], matrix, cuts)
         return pa.ListArray.from_arrays(offsets, sums.ravel())
 
-    return leaf_sums(inputs)
+    # Spark takes quadratic time to write a run of null arrays to Arrow, but not of empty ones.
+    return leaf_sums(F.coalesce(inputs, F.array()))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.errors import MissingInputError
-from pitchcast.functions.common import all_of, names_where
+from pitchcast.functions.common import all_of, computed_once, names_where
 from pitchcast.operators.imputation import filled
 from pitchcast.schema import FEATURES
 from pitchcast.sources.tables import collect_settings, read_table
@@ -42,6 +42,7 @@ class Field:
         return rules
 
     def allows(self) -> Column:
+        """Whether a present value satisfies all rules."""
         return all_of(self.rules().values())
 
     def objection(self) -> Column:
@@ -66,23 +67,25 @@ class Form:
     def choices(self) -> dict[str, tuple[str, ...]]:
         return {field.name: field.choices for field in self.fields if field.kind == "text"}
 
+    @property
+    def defaults(self) -> dict[str, float | str]:
+        return {field.name: field.default for field in self.fields}
+
     @cached_property
     def defaulted(self) -> dict[str, Column]:
         """Every input, with its default where it is missing."""
-        return filled({field.name: field.default for field in self.fields})
+        return filled(self.defaults)
 
     def with_defaults(self, rows: DataFrame) -> DataFrame:
         """Give every missing input its default."""
         return rows.withColumns(self.defaulted)
 
-    def accepts(self) -> Column:
-        """After ``with_defaults``: whether every input is allowed."""
-        return all_of(field.allows() for field in self.fields)
-
     def violations(self) -> Column:
         """After ``with_defaults``: the names of the inputs that are not allowed."""
         return names_where({field.name: ~field.allows() for field in self.fields})
 
     def valid(self, rows: DataFrame) -> DataFrame:
         """The rows that the form accepts, with their defaults filled in."""
-        return self.with_defaults(rows).where(self.accepts())
+        is_accepted = computed_once(all_of(field.allows() for field in self.fields))
+        checked = self.with_defaults(rows).withColumn("_is_accepted", is_accepted)
+        return checked.where("_is_accepted").drop("_is_accepted")

@@ -1,54 +1,51 @@
-"""JSON payloads become typed inputs. Values are parsed as variants, so they keep their JSON type."""
+"""JSON payloads become typed inputs."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.cells import to_number
-from pitchcast.functions.common import computed_once
-from pitchcast.schema import TEXT_FEATURES
+from pitchcast.functions.common import computed_once, constant
+from pitchcast.schema import FEATURES, TEXT_FEATURES
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "pitchcast_end_of_payload"
+# The text that Spark gives for a JSON number beyond the range of a double.
+_OVERFLOWS = {'"Infinity"': math.inf, '"-Infinity"': -math.inf}
 
 
-def with_fields(messages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``fields``, the payload's top-level ``keys``; null unless it is a complete JSON object.
+def parse_messages(
+    messages: DataFrame,
+    features: Sequence[str] = FEATURES,
+    defaults: Mapping[str, float | str] | None = None,
+) -> DataFrame:
+    """Add ``is_object``, whether the payload is a complete JSON object, and its ``features``.
 
-    Spark stops parsing after the first value and would overlook text that follows it. So the
-    payload is parsed as the first element of an array whose second must be an end mark.
+    A text feature takes a JSON string. A numeric one takes a JSON number or a string that holds
+    one. Any other value gives null. An absent key or a JSON null gives the default, if any.
     """
-    members = ", ".join(f"{key} variant" for key in (*keys, _END))
+    defaults = defaults or {}
+    # As a variant, text keeps its JSON type. Numbers need none, as they read the same quoted.
+    types = [f"{name} {'variant' if name in TEXT_FEATURES else 'string'}" for name in features]
+    schema = f"array<struct<{', '.join([*types, f'{_END} int'])}>>"
+    # Spark stops after the first value and would overlook text that follows it. So the payload is
+    # parsed as the first element of an array whose second must be an end mark.
     wrapped = F.concat(F.lit("["), F.col("payload"), F.lit(f',{{"{_END}":1}}]'))
-    parsed = F.from_json(wrapped, f"array<struct<{members}>>", _STRICT_JSON)
+    rows = messages.withColumn("_parsed", computed_once(F.from_json(wrapped, schema, _STRICT_JSON)))
     is_complete = (F.size("_parsed") == 2) & F.get("_parsed", 1)[_END].isNotNull()
-    return (
-        messages.withColumn("_parsed", computed_once(parsed))
-        .withColumn("fields", F.when(is_complete, F.get("_parsed", 0)))
-        .drop("_parsed")
-    )
-
-
-def is_object() -> Column:
-    """After ``with_fields``: whether the payload is a complete JSON object."""
-    return F.isnotnull("fields")
-
-
-def is_given(feature: str) -> Column:
-    """After ``with_fields``: whether the payload has the key, with a value other than null."""
-    value = F.col(f"fields.{feature}")
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def feature_value(feature: str) -> Column:
-    """After ``with_fields``: the feature, or null if it is absent or of another type.
-
-    Text features take JSON strings. Numeric ones take JSON numbers and strings that hold one.
-    """
-    value = F.col(f"fields.{feature}")
-    json_type = F.schema_of_variant(value)
-    if feature in TEXT_FEATURES:
-        return F.when(json_type == "STRING", value.cast("string"))
-    quoted = F.when(json_type == "STRING", to_number(value.cast("string")))
-    return quoted.when(json_type != "BOOLEAN", value.try_cast("double"))
+    rows = rows.withColumn("_fields", F.when(is_complete, F.get("_parsed", 0)))
+    values = [_feature(name, defaults.get(name)).alias(name) for name in features]
+    return rows.select(*messages.columns, F.isnotnull("_fields").alias("is_object"), *values)
+
+
+def _feature(name: str, default: float | str | None) -> Column:
+    field = F.col(f"_fields.{name}")
+    if name in TEXT_FEATURES:
+        is_omitted = field.isNull() | F.is_variant_null(field)
+        value = F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+    else:
+        is_omitted = field.isNull()
+        value = F.coalesce(to_number(field), constant(_OVERFLOWS, "map<string, double>")[field])
+    return value if default is None else F.when(is_omitted, default).otherwise(value)

@@ -16,9 +16,8 @@ from pitchcast.functions.wording import verdict
 from pitchcast.models.catalog import Catalog, newest_model
 from pitchcast.models.model import Model
 from pitchcast.operators.form import Form
-from pitchcast.operators.messages import feature_value, is_given, is_object, with_fields
+from pitchcast.operators.messages import parse_messages
 from pitchcast.operators.windows import latest_per_group
-from pitchcast.schema import FEATURES
 from pitchcast.session import concurrently
 from pitchcast.sources.store import Store
 
@@ -67,18 +66,11 @@ class Scorer:
 
     def score_messages(self, messages: DataFrame) -> DataFrame:
         """All JSON messages with a ``status``: 'malformed', 'invalid' or 'scored'."""
-        fields = self.form.fields
-        values = {
-            field.name: F.when(is_given(field.name), feature_value(field.name)).otherwise(
-                field.default
-            )
-            for field in fields
-        }
-        refused = {field.name: F.isnull(field.name) | ~field.allows() for field in fields}
-        checked = with_fields(messages, FEATURES).withColumns(values)
-        checked = checked.withColumn("violations", F.when(is_object(), names_where(refused)))
+        refused = {field.name: F.isnull(field.name) | ~field.allows() for field in self.form.fields}
+        parsed = parse_messages(messages, defaults=self.form.defaults)
+        checked = parsed.withColumn("violations", F.when(F.col("is_object"), names_where(refused)))
         status = F.when(F.isnull("violations"), "malformed").when(is_valid(), "scored")
-        return self.form_model.score(checked.drop("fields"), where=is_valid()).withColumns(
+        return self.form_model.score(checked, where=is_valid()).withColumns(
             {"status": status.otherwise("invalid"), "verdict": verdict(F.col("prediction"))}
         )
 

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from pitchcast.functions.common import constant
 from pitchcast.models.catalog import Catalog
-from pitchcast.operators.messages import feature_value, is_object, with_fields
+from pitchcast.operators.messages import parse_messages
 from pitchcast.schema import FEATURES
 from pitchcast.sources.tables import read_table
 
 
 def align_message_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each JSON object into a row of exactly the features; null where one is unusable."""
-    messages = with_fields(read_table(spark, data_dir, "request_messages"), FEATURES)
-    features = [feature_value(name).alias(name) for name in FEATURES]
-    return messages.where(is_object()).select("message_id", *features).distinct()
+    messages = parse_messages(read_table(spark, data_dir, "request_messages"))
+    return messages.where("is_object").select("message_id", *FEATURES).distinct()
 
 
 def feature_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +23,8 @@ def feature_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     in_order = F.array_intersect("keys", expected) == F.array_intersect(expected, "keys")
     is_complete = (F.size("missing_features") == 0) & (F.size("extra_keys") == 0)
     return (
-        with_fields(read_table(spark, data_dir, "request_messages"))
-        .where(is_object())
+        parse_messages(read_table(spark, data_dir, "request_messages"), features=())
+        .where("is_object")
         .withColumn("keys", F.array_remove(F.json_object_keys("payload"), "customer_id"))
         .select(
             "message_id",

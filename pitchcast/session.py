@@ -38,6 +38,16 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def keep_code_compilable(spark: SparkSession) -> None:
+    """Have Spark split generated code that the JVM would not compile, unless told otherwise.
+
+    HotSpot only interprets methods over 8,000 bytes. Checks of all 18 features in one stage reach
+    that size, and then run three times slower.
+    """
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def limit(spark: SparkSession, name: str) -> int:
     """The session's value for one of ``DEFAULT_LIMITS``."""
     return int(spark.conf.get(f"spark.pitchcast.{name}", str(DEFAULT_LIMITS[name])))

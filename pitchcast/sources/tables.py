@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from pitchcast.errors import MissingInputError, UnusableDataError
 from pitchcast.schema import TABLE_SCHEMAS
-from pitchcast.session import limit
+from pitchcast.session import keep_code_compilable, limit
 from pitchcast.sources import files
 
 MAX_SETTINGS_ROWS = 10_000
@@ -17,6 +17,7 @@ MAX_SETTINGS_ROWS = 10_000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
+    keep_code_compilable(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_existing_path(spark, data_dir, name))
 
 
@@ -30,6 +31,7 @@ def read_required(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, in micro-batches of bounded size."""
+    keep_code_compilable(spark)
     _existing_path(spark, data_dir, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     reader = reader.option("maxBytesPerTrigger", limit(spark, "batchBytes"))
@@ -37,6 +39,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def append_new(rows: DataFrame, data_dir: str, name: str, key: Sequence[str]) -> None:
+    """Add to an input table, which need not exist yet, the rows whose key it lacks."""
+    spark, path = rows.sparkSession, f"{data_dir}/{name}.parquet"
+    new = rows
+    if files.exists(spark, path):
+        new = rows.join(read_table(spark, data_dir, name), list(key), "anti")
+    new.to(StructType.fromDDL(TABLE_SCHEMAS[name])).write.parquet(path, mode="append")
+
+
 def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
     path = f"{data_dir}/{name}.parquet"
     if not files.exists(spark, path):

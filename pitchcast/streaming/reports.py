@@ -10,7 +10,7 @@ from pitchcast.models.catalog import Catalog
 from pitchcast.operators.encoding import is_unseen
 from pitchcast.operators.form import Form
 from pitchcast.operators.imputation import is_missing
-from pitchcast.operators.messages import feature_value, with_fields
+from pitchcast.operators.messages import parse_messages
 from pitchcast.operators.scoring import Scorer, is_valid
 from pitchcast.operators.trials import holdout_counts
 from pitchcast.operators.windows import latest_per_group, sum_per_group
@@ -108,8 +108,7 @@ def stream_unseen_values(
     )
 
     def with_unseen_text(messages: DataFrame) -> DataFrame:
-        values = [feature_value(name).alias(name) for name in TEXT_FEATURES]
-        texts = with_fields(messages, TEXT_FEATURES).select("message_id", "sent_at", *values)
+        texts = parse_messages(messages, TEXT_FEATURES).drop("payload", "is_object")
         has_unseen = any_of(F.isnotnull(name) & is_unseen(name) for name in encoders.features)
         return encoders.with_codes(texts).where(has_unseen).select(*texts.columns)
 
