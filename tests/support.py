@@ -8,10 +8,12 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchcast.models.grid import boosting, forest
 from pitchcast.schema import TABLE_SCHEMAS
 
 # Limits so low that every operator takes its plan for large data.
@@ -24,6 +26,7 @@ LARGE_DATA_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 ONE_FILE_PER_BATCH = {"spark.pitchcast.batchBytes": 1}
+SMALL_GRID = (forest(3, 2), forest(6, 4, 5), boosting(2, 3), boosting(4, 3))
 
 
 def sample_dir(scale: str = "sf0.001") -> str:
@@ -83,6 +86,11 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def f1_of(rows: pd.DataFrame, prediction: str = "prediction") -> float:
+    hits = (rows[prediction] * rows.prod_taken).sum()
+    return 2 * hits / (rows[prediction].sum() + rows.prod_taken.sum())
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:
