@@ -146,5 +146,5 @@ def stream_holdout_metrics(
         .join(trials, "trial_id", "left")
         .select(*key, "search_id", "family", *COUNTS, *scores("f1_score"))
     )
-    StreamJob(workspace, "holdout_metrics").run(metrics, table.upsert, output_mode="update")
+    StreamJob(workspace, "holdout_metrics").run_aggregate(metrics, table.upsert)
     return table.read()

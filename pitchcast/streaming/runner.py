@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,17 @@ class StreamJob:
     workspace: Workspace
     name: str
 
-    def run(self, stream: DataFrame, sink: Sink, output_mode: str = "append") -> None:
+    def run(self, stream: DataFrame, sink: Sink) -> None:
         """Hand everything that has arrived to ``sink``, one micro-batch at a time."""
-        self._consume(stream, lambda rows, no: sink(rows, self._token(no)), output_mode)
+        self._consume(stream, "append", lambda rows, no: sink(rows, self._token(no)))
+
+    def run_aggregate(self, totals: DataFrame, sink: Sink) -> None:
+        """Hand ``sink`` the totals that each micro-batch changes.
+
+        Spark saves its state only while a micro-batch is computed, so that happens even if the
+        sink has the rows already.
+        """
+        self._consume(totals, "update", lambda rows, no: sink(checkpoint(rows), self._token(no)))
 
     def run_without_repeats(
         self,
@@ -39,35 +48,23 @@ class StreamJob:
 
         ``transform`` works row by row and keeps ``key`` and ``event_time``. It runs first, so that
         only what the sink needs is shuffled.
-
-        A watermark would drop late rows, and streaming state without one grows for ever. So the
-        keys that have passed are kept in a table instead. Copies share their event time, and a
-        micro-batch therefore reads only the keys of the days that it covers itself.
         """
-        ledger = f"{self._folder}/seen"
+        seen = _SeenKeys(f"{self._folder}/seen", key, event_time)
 
         def process(batch: DataFrame, no: int) -> None:
             rows = checkpoint(transform(batch).dropDuplicates([key]))
-            day = utc_day(event_time)
-            first_day, last_day = rows.agg(F.min(day), F.max(day)).first()
+            first_day, last_day = seen.days_of(rows)
             if last_day is None:
                 sink(rows, self._token(no))
                 return
-            if no > 0 and files.exists(rows.sparkSession, ledger):
-                schema = f"{key} bigint, day date, last_day date, batch_no bigint"
-                seen = rows.sparkSession.read.schema(schema).parquet(ledger)
-                seen = seen.where((F.col("batch_no") < no) & (F.col("last_day") >= first_day))
-                seen = seen.where(F.col("day").between(first_day, last_day))
-                rows = checkpoint(rows.join(seen, key, "anti"))
-            # A repeated micro-batch ignores the keys of its own first attempt.
-            keys = rows.select(key, day.alias("day")).write.mode("append")
+            new = seen.only_new(rows, no, first_day, last_day)
             concurrently(
-                rows.sparkSession,
-                lambda: keys.parquet(f"{ledger}/last_day={last_day}/batch_no={no}"),
-                lambda: sink(rows, self._token(no)),
+                new.sparkSession,
+                lambda: seen.add(new, no, last_day),
+                lambda: sink(new, self._token(no)),
             )
 
-        self._consume(stream, process, "append")
+        self._consume(stream, "append", process)
 
     @property
     def _folder(self) -> str:
@@ -77,12 +74,51 @@ class StreamJob:
         return f"{self.name}/{batch_no}"
 
     def _consume(
-        self, stream: DataFrame, process: Callable[[DataFrame, int], object], output_mode: str
+        self, stream: DataFrame, output_mode: str, process: Callable[[DataFrame, int], object]
     ) -> None:
-        writer = stream.writeStream.outputMode(output_mode)
-        writer = writer.option("checkpointLocation", f"{self._folder}/checkpoint")
-        query = writer.trigger(availableNow=True).foreachBatch(process).start()
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{self._folder}/checkpoint")
+            .trigger(availableNow=True)
+            .foreachBatch(process)
+            .start()
+        )
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+@dataclass(frozen=True)
+class _SeenKeys:
+    """The keys that have passed, as a table with a folder per micro-batch.
+
+    A watermark would drop late rows, and streaming state without one grows for ever and sends all
+    copies of a key to one task. Copies share their event time, so a micro-batch needs only those
+    stored keys that fall on its own days.
+    """
+
+    path: str
+    key: str
+    event_time: str
+
+    def days_of(self, rows: DataFrame) -> tuple[date | None, date | None]:
+        day = utc_day(self.event_time)
+        return rows.agg(F.min(day), F.max(day)).first()
+
+    def only_new(self, rows: DataFrame, batch_no: int, first_day: date, last_day: date) -> DataFrame:
+        """The rows that no earlier micro-batch had. A stopped attempt at this one doesn't count."""
+        if not files.exists(rows.sparkSession, self.path):
+            return rows
+        schema = f"{self.key} bigint, day date, last_day date, batch_no bigint"
+        earlier = (
+            rows.sparkSession.read.schema(schema)
+            .parquet(self.path)
+            .where((F.col("batch_no") < batch_no) & (F.col("last_day") >= first_day))
+            .where(F.col("day").between(first_day, last_day))
+        )
+        return checkpoint(rows.join(earlier, self.key, "anti"))
+
+    def add(self, rows: DataFrame, batch_no: int, last_day: date) -> None:
+        keys = rows.select(self.key, utc_day(self.event_time).alias("day"))
+        keys.write.parquet(f"{self.path}/last_day={last_day}/batch_no={batch_no}", mode="append")
