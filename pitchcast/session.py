@@ -18,9 +18,10 @@ DEFAULT_LIMITS = {
     "collectRows": 5_000,
     "taskRows": 2_000_000,
     "batchBytes": 256 << 30,
-    "parallelFits": 12,
+    "parallelFits": 18,
     "treeLeaves": 100_000,
 }
+_MAX_THREADS = 32
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -81,11 +82,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable, items: Iterable, at_once: int = 8
-) -> list:
+def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply ``action`` to each item from its own thread, so that their Spark jobs overlap."""
-    pool = ThreadPoolExecutor(at_once)
+    pool = ThreadPoolExecutor(_MAX_THREADS)
     try:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]
