@@ -10,8 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Up to this many nodes, testing every row at every node is faster than following each row's path.
-_SMALL_TREE = 512
+# While node numbers fit a byte, testing every row at every node is faster than following paths.
+_SMALL_TREE = 256
 _CACHED_TESTS = 2048
 _LEAF = -1
 
@@ -50,29 +50,35 @@ class Tree:
         )
 
     def walk(self, columns: np.ndarray, cut: Cut) -> np.ndarray:
-        """The node where each row ends, moving all unfinished rows down one level at a time."""
-        splits = self._splits(cut)
-        ends = np.zeros(columns.shape[1], np.intp)
-        rows, nodes, depth = np.arange(len(ends)), ends, 0
-        while depth < cut.max_depth and (moving := splits[nodes]).any():
-            rows, nodes, depth = rows[moving], nodes[moving], depth + 1
-            goes_right = columns[self.feature[nodes], rows] > self.threshold[nodes]
-            ends[rows] = nodes = self.children.take(2 * nodes + goes_right).astype(np.intp)
+        """The node where each row ends, moving the rows down one level at a time."""
+        splits, n_rows = self._splits(cut), columns.shape[1]
+        # A leaf leads to itself, so finished rows are set aside only once they are the majority.
+        onward = np.where(splits[:, None], self.children, np.arange(len(splits))[:, None])
+        column_starts = np.where(splits, self.feature, 0).astype(np.intp) * n_rows
+        ends = np.zeros(n_rows, np.intp)
+        rows, nodes, depth = np.arange(n_rows), ends, 0
+        while depth < cut.max_depth and (moving := splits.take(nodes)).any():
+            if 2 * np.count_nonzero(moving) < len(rows):
+                ends[rows] = nodes
+                rows, nodes = rows[moving], nodes[moving]
+            goes_right = columns.take(column_starts.take(nodes) + rows) > self.threshold.take(nodes)
+            nodes, depth = onward.take(2 * nodes + goes_right), depth + 1
+        ends[rows] = nodes
         return ends
 
     def blend(self, exceeds: Callable[[int, float], np.ndarray], cut: Cut) -> np.ndarray:
         """The same as ``walk``, by choosing between the answers of the two subtrees of each node.
 
-        The choice is bitwise arithmetic on narrow integers, which takes many rows per instruction.
+        The choice is arithmetic on bytes, which takes many rows per instruction.
         """
-        splits = self._splits(cut)
-        node_number = np.min_scalar_type(len(self.value)).type
+        fields = (self._splits(cut), self.feature, self.threshold, self.children)
+        splits, feature, threshold, children = (field.tolist() for field in fields)
 
         def ends(node: int, depth: int) -> np.ndarray:
             if depth >= cut.max_depth or not splits[node]:
-                return node_number(node)
-            left, right = (ends(child, depth + 1) for child in self.children[node].tolist())
-            return left ^ (left ^ right) * exceeds(self.feature[node], self.threshold[node])
+                return np.uint8(node)
+            left, right = [ends(child, depth + 1) for child in children[node]]
+            return left ^ (left ^ right) * exceeds(feature[node], threshold[node])
 
         return ends(0, 0)
 
