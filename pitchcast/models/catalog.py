@@ -1,4 +1,4 @@
-"""The models of earlier campaigns, as listed in the tables ``model_versions`` and ``model_trees``."""
+"""The models of earlier campaigns, from the tables ``model_versions`` and ``model_trees``."""
 
 from dataclasses import dataclass
 
@@ -35,9 +35,12 @@ class Catalog:
 
     @property
     def newest(self) -> int:
+        self.require_a_model()
+        return self.versions[-1]
+
+    def require_a_model(self) -> None:
         if not self.entries:
             raise MissingInputError(f"No model is registered in {self.data_dir}.")
-        return self.versions[-1]
 
     def feature_names(self, version: int) -> list[str]:
         return self.entries[version].feature_names

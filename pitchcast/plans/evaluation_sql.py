@@ -24,7 +24,8 @@ CLASS_REPORT = f"""
 WITH tested AS (FROM trial_predictions WHERE holdout = 'test'),
 tallies AS (
     SELECT trial_id, class, count(*) FILTER (actual = class AND predicted = class) AS hits,
-           count(*) FILTER (predicted = class) AS guesses, count(*) FILTER (actual = class) AS support
+           count(*) FILTER (predicted = class) AS guesses,
+           count(*) FILTER (actual = class) AS support
     FROM (SELECT *, unnest([0, 1]) AS class FROM tested) GROUP BY ALL
 ),
 per_class AS (

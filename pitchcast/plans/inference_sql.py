@@ -47,7 +47,8 @@ SELECT upload_id, line_no, column_name,
        CASE WHEN inferred_type = 'boolean' THEN (lower(cell) = 'true')::DOUBLE
             WHEN inferred_type <> 'text' THEN coalesce(number, median)
             WHEN cell IS NOT NULL THEN code
-            ELSE first(code) OVER (PARTITION BY upload_id, column_name ORDER BY frequency DESC, cell)
+            ELSE first(code)
+                OVER (PARTITION BY upload_id, column_name ORDER BY frequency DESC, cell)
        END AS coded_value,
        cell IS NULL AS was_missing
 FROM ranked JOIN typed USING (upload_id, column_name) WHERE NOT is_dropped

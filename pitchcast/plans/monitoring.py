@@ -26,25 +26,26 @@ _DISAGREEMENT_SCHEMA = (
 def evaluate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every model of the catalog on the labelled leads, in one scan of them."""
     catalog, form = Catalog.load(spark, data_dir), Form.load(spark, data_dir)
-    models = catalog.models(catalog.versions or [catalog.newest])
+    catalog.require_a_model()
     leads = _labelled_leads(spark, data_dir)
-    for model in models:
+    for model in catalog.models(catalog.versions):
         leads = model.score(leads, using=form.defaulted, prefix=f"v{model.version}_")
     answers = stacked(
         {
-            "model_version": F.lit(model.version).cast("bigint"),
-            "family": model.ensemble.family,
-            "prediction": F.col(f"v{model.version}_prediction"),
-            "has_unseen": F.size(f"v{model.version}_unseen") > 0,
+            "model_version": version,
+            "prediction": F.col(f"v{version}_prediction"),
+            "has_unseen": F.size(f"v{version}_unseen") > 0,
         }
-        for model in models
+        for version in catalog.versions
     )
+    counts = leads.select(LABEL, answers).groupBy("model_version")
+    counts = counts.agg(*_confusion(), F.count_if("has_unseen").alias("n_with_unseen"))
     # The window holds one row per version.
     place = F.row_number().over(Window.orderBy(f1_score().desc(), "model_version"))
     return (
-        leads.select(LABEL, answers)
-        .groupBy("model_version", "family")
-        .agg(*_confusion(), F.count_if("has_unseen").alias("n_with_unseen"))
+        read_table(spark, data_dir, "model_versions")
+        .join(counts, "model_version", "left")
+        .fillna(0)
         .withColumn("is_best", (place == 1) & (f1_score() > 0))
         .select("model_version", "family", *COUNTS, *scores(), "n_with_unseen", "is_best")
     )

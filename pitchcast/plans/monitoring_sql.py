@@ -18,7 +18,8 @@ EVALUATE_MODEL_VERSIONS = f"""
 WITH RECURSIVE {LABELLED_LEADS}, {scored("true")},
 counts AS (
     SELECT model_version, family, {_CONFUSION}, count(*) FILTER (unseen <> []) AS n_with_unseen
-    FROM labelled JOIN scores USING (id) GROUP BY ALL
+    FROM labelled JOIN scores USING (id) RIGHT JOIN model_versions USING (model_version, family)
+    GROUP BY ALL
 )
 SELECT model_version, family, tp, fp, fn, tn, {SCORES}, n_with_unseen,
        f1_score > 0 AND row_number() OVER (ORDER BY f1_score DESC, model_version) = 1 AS is_best
@@ -52,7 +53,8 @@ FROM labelled JOIN staged USING (id) GROUP BY n_trees
 VERSION_DISAGREEMENT = f"""
 WITH RECURSIVE {REQUESTS}, {scored(f"model_version IN {_LAST_TWO}")}
 SELECT product_pitched, older.prediction AS old_prediction, newer.prediction AS new_prediction,
-       count(*) AS n_requests, avg(older.probability) AS old_mean, avg(newer.probability) AS new_mean
+       count(*) AS n_requests,
+       avg(older.probability) AS old_mean, avg(newer.probability) AS new_mean
 FROM valid JOIN scores AS older USING (id) JOIN scores AS newer USING (id)
 WHERE older.model_version < newer.model_version GROUP BY ALL
 """

@@ -1,5 +1,7 @@
 """What the training table holds: its gaps, typical values and classes, exactly or by sketch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ DISTINCT_ERROR = 0.01
 # the rows, so all values from 1% are found and none under 0.5%.
 FREQUENT_SHARE = 0.0075
 _TRACKED_VALUES = 4096
+_FINDINGS = ["missing", *REASONS, "allowed"]
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +61,7 @@ def text_modes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_distinct"),
         )
     )
-    return _for_every_text_feature(modes)
+    return _for_every(TEXT_FEATURES, modes)
 
 
 def leads_outside_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +73,15 @@ def leads_outside_form(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for field in Form.load(spark, data_dir).fields
     )
-    counts = read_table(spark, data_dir, "leads").select(findings).fillna({"finding": "allowed"})
-    counts = counts.groupBy("feature", "finding").count()
-    return counts.groupBy("feature").agg(
-        *(
-            F.sum(F.when(F.col("finding") == name, F.col("count")).otherwise(0)).alias(f"n_{name}")
-            for name in ("missing", *REASONS, "allowed")
-        )
+    counts = (
+        read_table(spark, data_dir, "leads")
+        .select(findings)
+        .fillna({"finding": "allowed"})
+        .groupBy("feature")
+        .pivot("finding", _FINDINGS)
+        .count()
     )
+    return _for_every(FEATURES, counts.toDF("feature", *(f"n_{name}" for name in _FINDINGS)))
 
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +104,7 @@ def approx_distinct_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("class_value").alias("n_values"),
         F.approx_count_distinct("class_value", DISTINCT_ERROR).alias("approx_classes"),
     )
-    return _for_every_text_feature(estimates)
+    return _for_every(TEXT_FEATURES, estimates)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +130,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _for_every_text_feature(summary: DataFrame) -> DataFrame:
-    """Add a row of zeros for each text feature that ``summary`` lacks."""
-    names = [(name,) for name in TEXT_FEATURES]
-    features = small_table(summary.sparkSession, names, "feature string")
-    return features.join(summary, "feature", "left").fillna(0)
+def _for_every(features: Sequence[str], summary: DataFrame) -> DataFrame:
+    """Add a row of zeros for each of ``features`` that ``summary`` lacks."""
+    names = small_table(summary.sparkSession, [(name,) for name in features], "feature string")
+    return names.join(summary, "feature", "left").fillna(0)

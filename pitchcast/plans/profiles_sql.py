@@ -35,7 +35,8 @@ GROUP BY feature
 LEADS_OUTSIDE_FORM = f"""
 WITH findings AS (
     SELECT feature,
-           if(number IS NULL AND text IS NULL, 'missing', coalesce({OBJECTION}, 'allowed')) AS finding
+           CASE WHEN number IS NULL AND text IS NULL THEN 'missing'
+                ELSE coalesce({OBJECTION}, 'allowed') END AS finding
     FROM ({long_form("leads", "lead_id")}) JOIN form_fields USING (feature)
 )
 SELECT feature, {each(

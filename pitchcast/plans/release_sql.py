@@ -27,5 +27,6 @@ splits AS (
 )
 SELECT feature_index, feature, model_version, family, (SELECT count(*)::INT FROM trees) AS n_trees,
        classes AS known_classes, coalesce(n_splits, 0) AS n_splits
-FROM features LEFT JOIN classes USING (model_version, feature) LEFT JOIN splits USING (feature_index)
+FROM features LEFT JOIN classes USING (model_version, feature)
+LEFT JOIN splits USING (feature_index)
 """

@@ -4,6 +4,7 @@ from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitchcast.functions.common import constant, stacked
 from pitchcast.functions.metrics import LOGGED_SCORES, SCORES, report_text
@@ -17,6 +18,11 @@ from pitchcast.session import checkpoint
 from pitchcast.sources.store import Workspace
 from pitchcast.sources.tables import read_table
 
+_VERSION_SCHEMA = (
+    "model_version bigint, family string, search_id bigint, trial_id bigint, f1_score double, "
+    "commit_message string"
+)
+
 
 def cv_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each search's cross-validation table, and mark the best setting of each family."""
@@ -111,7 +117,7 @@ def register_winners(
     store = Workspace.open(spark, output_dir).store("version_list")
     if not store.exists():
         catalog = read_table(spark, data_dir, "model_versions").select("model_version", "family")
-        store.append({"versions": catalog.unionByName(winners.limit(0), allowMissingColumns=True)})
+        store.append({"versions": catalog.to(StructType.fromDDL(_VERSION_SCHEMA))})
     held = store.read("versions")
     next_version = (held.agg(F.max("model_version")).first()[0] or 0) + 1
     new = with_rank(winners.join(held, "search_id", "anti"), [], ["search_id"], "place")

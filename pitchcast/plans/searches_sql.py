@@ -29,9 +29,8 @@ best AS (
     FROM validated JOIN counts USING (trial_id) WHERE holdout = 'test'
     QUALIFY row_number() OVER ({_RIVALS}, trial_id) = 1
 )
-SELECT *, f1_score > 0
-    AND row_number() OVER (PARTITION BY search_id ORDER BY f1_score DESC, family DESC) = 1 AS is_winner
-FROM best
+SELECT *, f1_score > 0 AND row_number() OVER by_test = 1 AS is_winner
+FROM best WINDOW by_test AS (PARTITION BY search_id ORDER BY f1_score DESC, family DESC)
 """
 
 PENDING_SEARCH_FITS = f"""
@@ -45,7 +44,8 @@ WITH grid AS (
 ),
 wanted AS (
     SELECT *, unnest(['fold0', 'fold1', 'fold2']) AS holdout FROM (
-        SELECT *, unnest((SELECT list(DISTINCT search_id) FROM search_trials)) AS search_id FROM grid
+        SELECT *, unnest((SELECT list(DISTINCT search_id) FROM search_trials)) AS search_id
+        FROM grid
     )
 ),
 begun AS (
@@ -85,7 +85,8 @@ FROM runs
 REGISTER_WINNERS = f"""
 SELECT coalesce({NEWEST}, 0) + row_number() OVER (ORDER BY search_id) AS model_version,
        family, search_id, trial_id, f1_score,
-       'Register best model: ' || family || ', F1=' || {fixed_point("f1_score", 4)} AS commit_message
+       'Register best model: ' || family || ', F1='
+           || {fixed_point("f1_score", 4)} AS commit_message
 FROM ({FAMILY_LEADERBOARD}) WHERE is_winner
 UNION ALL
 SELECT model_version, family, NULL, NULL, NULL, NULL FROM model_versions

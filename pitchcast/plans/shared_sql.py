@@ -178,7 +178,8 @@ paths AS (
     FROM vectors JOIN model_trees USING (model_version)
     UNION ALL
     SELECT id, vector, model_version, tree_no,
-           if(vector[feature_index + 1] <= threshold, left_child, right_child), tree_nodes.leaf_value
+           if(vector[feature_index + 1] <= threshold, left_child, right_child),
+           tree_nodes.leaf_value
     FROM paths JOIN tree_nodes USING (model_version, tree_no, node)
 ),
 leaves AS (SELECT id, model_version, tree_no, leaf_value FROM paths WHERE node IS NULL),

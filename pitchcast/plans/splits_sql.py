@@ -8,7 +8,8 @@ labelled AS (
 
 _DEALT = f"""{_LABELLED},
 dealt AS (
-    SELECT prod_taken, ((row_number() OVER (ORDER BY prod_taken) - 1) % 3)::INT AS fold FROM labelled
+    SELECT prod_taken, ((row_number() OVER (ORDER BY prod_taken) - 1) % 3)::INT AS fold
+    FROM labelled
 )"""
 
 SPLIT_SHAPES = f"""

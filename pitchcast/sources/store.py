@@ -8,7 +8,7 @@ together, and nothing is ever overwritten or deleted. One job at a time may writ
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -47,7 +47,7 @@ class Routed:
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished step, in a folder named ``<number>-<mode>-<token digest>-<attempt>``."""
+    """One step, in a folder named ``<number>-<mode>-<token digest>-<attempt>``."""
 
     spark: SparkSession
     path: str
@@ -69,6 +69,9 @@ class Commit:
         """What the writer noted about the step."""
         return self._marker["details"]
 
+    def is_finished(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/{_MARKER}")
+
     def has_token(self, token: str) -> bool:
         return self.name.split("-")[2] == _digest(token)
 
@@ -102,26 +105,25 @@ class Store:
 
     def current(self) -> list[Commit]:
         """The commits that make up the present content: those from the last replacement on."""
-        markers = files.find(self.spark, self.path, f"*/{_MARKER}")
-        history = [Commit(self.spark, marker.rsplit("/", 1)[0]) for marker in markers]
-        start = max((place for place, commit in enumerate(history) if commit.replaces), default=0)
-        return history[start:]
+        return list(self._newest_first())[::-1]
 
     def exists(self) -> bool:
-        return bool(self.current())
+        return any(self._newest_first())
 
     def find(self, token: str) -> Commit | None:
         """The current commit that stands for ``token``, if there is one."""
-        return next((commit for commit in self.current() if commit.has_token(token)), None)
+        return next(self._newest_first(token), None)
 
     def latest(self) -> Commit:
-        return self._required()[-1]
+        """The newest commit. It is an error if there is none."""
+        if commit := next(self._newest_first(), None):
+            return commit
+        raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
 
     def read(self, table: str) -> DataFrame:
         """The present content of one Parquet table."""
-        commits = self._required()
-        paths = [commit.location(table) for commit in commits]
-        return self.spark.read.schema(commits[-1].schema(table)).parquet(*paths)
+        reader = self.spark.read.schema(self.latest().schema(table))
+        return reader.parquet(*(commit.location(table) for commit in self.current()))
 
     def append(
         self, *outputs: Tables | Routed, token: str | None = None, details: dict | None = None
@@ -135,18 +137,22 @@ class Store:
         """Make ``outputs`` the whole content."""
         return self._commit("replace", outputs, token, details)
 
-    def _required(self) -> list[Commit]:
-        commits = self.current()
-        if not commits:
-            raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
-        return commits
+    def _newest_first(self, token: str | None = None) -> Iterator[Commit]:
+        """The current commits, or those under ``token``. Markers are looked up only as needed."""
+        for path in reversed(files.find(self.spark, self.path, "[0-9]*-*-*-*")):
+            commit = Commit(self.spark, path)
+            is_wanted = token is None or commit.has_token(token)
+            if is_wanted and commit.is_finished():
+                yield commit
+            if commit.replaces and commit.is_finished():
+                return
 
     def _commit(
         self, mode: str, outputs: Sequence[Tables | Routed], token: str | None, details: dict | None
     ) -> Commit:
         if token is not None and (done := self.find(token)):
             return done
-        number = max((commit.number for commit in self.current()), default=0) + 1
+        number = self.latest().number + 1 if self.exists() else 1
         name = f"{number:08d}-{mode}-{_digest(token or '')}-{uuid.uuid4().hex[:8]}"
         commit = Commit(self.spark, f"{self.path}/{name}")
         marker = {"token": token, "details": details or {}, "schemas": _write(commit, outputs)}

@@ -68,6 +68,7 @@ def stream_encoder_refresh(
     counts = table.read()
     modes = counts.groupBy("feature").agg(most_frequent("class_value").alias("mode"))
     is_mode = (F.col("class_value") == F.col("mode")).alias("is_mode")
+    # There is one mode per text feature, so the broadcast does not grow with the leads.
     encoders = assign_codes(counts).join(F.broadcast(modes), "feature")
     published = workspace.store("encoders").replace(
         {"encoders": encoders.select(*_CLASS, "n_rows", "code", is_mode)},

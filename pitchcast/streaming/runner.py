@@ -106,7 +106,9 @@ class _SeenKeys:
         day = utc_day(self.event_time)
         return rows.agg(F.min(day), F.max(day)).first()
 
-    def only_new(self, rows: DataFrame, batch_no: int, first_day: date, last_day: date) -> DataFrame:
+    def only_new(
+        self, rows: DataFrame, batch_no: int, first_day: date, last_day: date
+    ) -> DataFrame:
         """The rows that no earlier micro-batch had. A stopped attempt at this one doesn't count."""
         if not files.exists(rows.sparkSession, self.path):
             return rows

@@ -101,7 +101,7 @@ def _requests() -> list[dict]:
     numbers = [18.0, 70.0, 17.5, 70.5, 30.5, math.nan, math.inf, -math.inf]
     forms = [{}, {"passport": -0.0}, {"monthly_income": 5000.25}]
     forms += [{"age": age} for age in numbers] + [{"gender": text} for text in TEXTS]
-    forms += [{"requested_at": version["registered_at"]} for version in sample_rows("model_versions")]
+    forms += [{"requested_at": row["registered_at"]} for row in sample_rows("model_versions")]
     requests = [
         {"request_id": no, "requested_at": at(20), "customer_id": no % 4 or None, **form}
         for no, form in enumerate(forms)

@@ -29,7 +29,8 @@ def test_csv_files_become_typed_records(spark, tmp_path):
 
     assert main(["read_raw_csv", f"--data-dir={data_dir}", f"--result-dir={result_dir}"]) == 0
     found = spark.read.parquet(str(result_dir)).orderBy("line_no")
-    assert found.select("line_no", "customer_id", "prod_taken", "age", "type_of_contact").collect() == [
+    found = found.select("line_no", "customer_id", "prod_taken", "age", "type_of_contact")
+    assert found.collect() == [
         (no, no, no % 2, None if no == 1 else no, "Self Enquiry") for no in range(1, 400)
     ]
 

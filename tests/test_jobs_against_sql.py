@@ -5,12 +5,14 @@ import importlib.util
 import pytest
 
 from pitchcast.cli import find_jobs
+from pitchcast.errors import JobError
 from tests.awkward_rows import awkward_tables
 from tests.support import LARGE_DATA_PLANS, assert_matches_sql, make_tables, settings
 
 JOBS = find_jobs()
 # A statement's name may end in one of these to say which column it leaves out.
 OPEN_COLUMNS = {"": "", "_WITHOUT_HASH": "content_hash", "_WITHOUT_SPLIT": "split"}
+NEED_ROWS = ["read_raw_csv", "fill_missing", "prepare_dataset", "prepare_registered_dataset"]
 
 
 def find_statements() -> dict[str, tuple[str, str]]:
@@ -32,6 +34,11 @@ def data_dir(tmp_path_factory):
     return make_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return make_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables(), ()))
+
+
 def check(spark, data_dir, name):
     statement, open_column = STATEMENTS[name]
     assert_matches_sql(JOBS[name](spark, data_dir).drop(open_column), data_dir, statement)
@@ -42,6 +49,17 @@ def test_job_matches_its_statement(spark, data_dir, name):
     check(spark, data_dir, name)
 
 
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in NEED_ROWS])
+def test_job_copes_with_empty_tables(spark, empty_dir, name):
+    check(spark, empty_dir, name)
+
+
+@pytest.mark.parametrize("name", NEED_ROWS)
+def test_job_that_needs_rows_says_so(spark, empty_dir, name):
+    with pytest.raises(JobError):
+        JOBS[name](spark, empty_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -53,7 +53,7 @@ def test_only_a_newer_file_replaces_the_current_one(spark, tmp_path, output_dir)
     for no, (upload_id, day, lines, content) in enumerate(steps):
         folder = str(tmp_path / str(no))
         send(folder, upload_id, day, lines)
-        dataset.merge(read_table(spark, folder, "uploads"), read_table(spark, folder, "upload_lines"))
+        dataset.merge(*(read_table(spark, folder, name) for name in ("uploads", "upload_lines")))
         assert sorted(row.line_text for row in dataset.read().collect()) == list(content)
 
 

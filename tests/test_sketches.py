@@ -21,8 +21,9 @@ from tests.support import add_file, sample_dir
 def data_dir(tmp_path_factory):
     """Leads with more occupations than a sketch tracks, and several features without a value."""
     draw, folder = random.Random(4), tmp_path_factory.mktemp("long_tail")
+    weights = {"": 9, "Salaried": 60, "Cook": 2.4, "Pilot": 0.6, None: 9}
     for part in range(4):
-        common = draw.choices(["", "Salaried", "Cook", "Pilot", None], [9, 60, 2.4, 0.6, 9], k=10_000)
+        common = draw.choices(list(weights), weights.values(), k=10_000)
         occupations = common + [f"trade {part} {no}" for no in range(10_000)]
         leads = [
             {

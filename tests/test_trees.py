@@ -54,5 +54,6 @@ def test_sums_equal_those_of_single_rows(n_rows):
     cuts = [Cut(), Cut(3), Cut(8, max_depth=4), Cut(5, max_depth=4), Cut(min_samples_split=5)]
     found = sum_leaves(trees, np.array(rows, float), cuts)
     for row, sums in zip(rows, found):
-        leaves = [[follow(t, row, cut) for no, t in enumerate(forest) if no < cut.n_trees] for cut in cuts]
-        assert sums.tolist() == [np.cumsum(each)[-1] for each in leaves]
+        for cut, total in zip(cuts, sums, strict=True):
+            leaves = [follow(nodes, row, cut) for nodes in forest[: min(cut.n_trees, len(forest))]]
+            assert total == np.cumsum(leaves)[-1]
