@@ -67,13 +67,13 @@ class Ensemble:
         """One row per input row and cut, with ``cut_no``, ``score`` and ``prediction``."""
         summed = self._with_sums(rows, inputs, cuts)
         spread = summed.select(*rows.columns, F.posexplode("_sums").alias("cut_no", "score"))
-        weight = F.lit(self.tree_weight)
+        weight, even_chance = F.lit(self.tree_weight), 0.0
         if self.family == FOREST:
             # A forest averages, so fewer trees weigh more.
             weights = [1 / min(cut.n_trees, self.n_trees) for cut in cuts]
-            weight = constant(weights, "array<double>")[F.col("cut_no")]
+            weight, even_chance = constant(weights, "array<double>")[F.col("cut_no")], 0.5
         scored = spread.withColumn("score", self.base_score + weight * F.col("score"))
-        return scored.withColumn("prediction", predict(self._probability(F.col("score"))))
+        return scored.withColumn("prediction", (F.col("score") > even_chance).cast("int"))
 
     def score_by_size(self, rows: DataFrame, inputs: Column | None = None) -> DataFrame:
         """``score_cuts`` for the first ``n_trees`` trees, from one to all."""

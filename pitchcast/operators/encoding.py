@@ -52,12 +52,11 @@ class Encoders:
 
     ``table`` holds every entry and may be of any size. ``common`` holds each feature's most
     frequent entries, most frequent first; they are looked up in a literal map. Only the features
-    in ``long_tailed`` have further entries, and only those need a join.
+    in ``long_tailed`` may have further entries, and only those need a join.
     """
 
     table: DataFrame
     common: dict[str, dict[str, int]]
-    long_tailed: tuple[str, ...] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Encoders":
@@ -71,29 +70,33 @@ class Encoders:
         common = {feature: {} for feature in features}
         for entry in sorted(leaders, key=lambda entry: entry.place):
             common[entry.feature][entry.class_value] = entry.code
-        full = tuple(feature for feature in features if len(common[feature]) == N_COMMON_VALUES)
-        return cls(table, common, full)
+        return cls(table, common)
 
     @classmethod
     def from_classes(cls, spark: SparkSession, classes: Mapping[str, Sequence[str]]) -> "Encoders":
         """Encoders whose codes are the places in the given lists."""
-        codes = {
-            feature: {value: code for code, value in enumerate(values)}
+        entries = [
+            (feature, value, code, None)
             for feature, values in classes.items()
-        }
-        entries = [(name, *entry, None) for name, known in codes.items() for entry in known.items()]
-        return cls(small_table(spark, entries, ENCODER_SCHEMA), codes)
+            for code, value in enumerate(values)
+        ]
+        common = {name: dict(zip(known, range(N_COMMON_VALUES))) for name, known in classes.items()}
+        return cls(small_table(spark, entries, ENCODER_SCHEMA), common)
 
     @property
     def features(self) -> tuple[str, ...]:
         return tuple(self.common)
 
+    @property
+    def long_tailed(self) -> tuple[str, ...]:
+        return tuple(name for name, known in self.common.items() if len(known) >= N_COMMON_VALUES)
+
     def modes(self) -> dict[str, str | None]:
         """The most frequent value of each feature in the rows that were fitted."""
         return {feature: next(iter(known), None) for feature, known in self.common.items()}
 
     def restricted_to(self, choices: Mapping[str, Sequence[str]]) -> "Encoders":
-        """Encoders that never join, for rows known to hold nothing but ``choices``."""
+        """Encoders without their long tails, for rows known to hold nothing but ``choices``."""
         if not self.long_tailed:
             return self
         offered = constant(dict(choices), "map<string, array<string>>")[F.col("feature")]

@@ -17,6 +17,7 @@ from pitchcast.sources.store import Commit, Routed, Store
 from pitchcast.sources.tables import small_table
 
 _FILL_SCHEMA = "feature string, fill_number double, fill_text string"
+_MANIFEST_SCHEMA = "artifact string, n_rows bigint, n_features int"
 
 _log = logging.getLogger(__name__)
 
@@ -73,14 +74,15 @@ class Prepared:
         columns = [name for name in self.rows.columns if name != "split"]
         splits = Routed(self.rows, F.col("split"), dict.fromkeys(SPLITS, columns))
         fitted = self.preprocessor.tables()
-        names = [(name,) for name in (*SPLITS, *fitted)]
-        manifest = small_table(store.spark, names, "artifact string").withColumns(
+        shapes = [(split, size, len(FEATURES)) for split, size in self.sizes.items()]
+        listed = [*shapes, *((name, None, None) for name in fitted)]
+        manifest = small_table(store.spark, listed, _MANIFEST_SCHEMA).withColumns(
             {"commit_message": publication_message(F.col("artifact")), "published_at": F.now()}
         )
         details = {"key": list(self.key), "fills": self.preprocessor.fills, "sizes": self.sizes}
         commit = store.replace(splits, fitted, {"manifest": manifest}, token=token, details=details)
-        for split, size in self.sizes.items():
-            _log.info("%s: %d rows, %d features in %s", split, size, len(FEATURES), commit.path)
+        for shape in shapes:
+            _log.info("%s: %d rows of %d features in %s", *shape, commit.path)
         return Prepared(_read_splits(commit, self.key), self.key, self.preprocessor, self.sizes)
 
     @classmethod

@@ -15,7 +15,7 @@ from pitchcast.functions.cells import (
 from pitchcast.operators.encoding import assign_codes
 from pitchcast.operators.imputation import grouped_medians, most_frequent
 from pitchcast.operators.joins import lookup_join
-from pitchcast.operators.records import RECORD_KEY, cells_of
+from pitchcast.operators.records import RECORD_KEY, cells_of, headers_of
 from pitchcast.schema import LABEL
 from pitchcast.session import checkpoint
 from pitchcast.sources.store import Workspace
@@ -61,40 +61,45 @@ def prepare_by_inferred_types(
     Gaps in numbers take the column's median, and gaps in text its mode. Text becomes its rank, and
     booleans 0 or 1. The encoders of all uploads are stored in ``upload_encoders``.
     """
-    cell = F.col("cell")
-    cells = cells_of(read_table(spark, data_dir, "upload_lines")).where(~_is_dropped())
-    cells = cells.select(*RECORD_KEY, "column_name", unless_marker(cell).alias("cell"))
-    counts = cells.groupBy(*_COLUMN, "cell").agg(F.count("*").alias("n_rows"))
-    counts = checkpoint(counts.withColumn("number", to_number(cell)))
-    columns = grouped_medians(counts, _COLUMN, "number", _inferred_type())
-    values = lookup_join(counts, columns, _COLUMN)
-
-    is_text = F.col("inferred_type") == "text"
-    classes = assign_codes(values.where(is_text).withColumnRenamed("cell", "class_value"), _COLUMN)
+    lines = read_table(spark, data_dir, "upload_lines")
+    counts = _kept_cells(lines).groupBy(*_COLUMN, "cell").agg(F.count("*").alias("n_rows"))
+    counts = checkpoint(counts.withColumn("number", to_number(F.col("cell"))))
+    mode = most_frequent("cell").alias("mode")
+    columns = checkpoint(grouped_medians(counts, _COLUMN, "number", _inferred_type(), mode))
+
+    text_columns = columns.where(F.col("inferred_type") == "text").select(*_COLUMN)
+    classes = lookup_join(counts, text_columns, _COLUMN).withColumnRenamed("cell", "class_value")
     store = Workspace.open(spark, output_dir).store("upload_encoders")
-    encoders = store.replace({"encoders": classes}).read("encoders")
-
-    # Empty text is itself a missing marker, so it is free to be the join key of all gaps.
-    key = {"cell": F.coalesce(cell, F.lit(""))}
-    numbers = _numbers_of(values.where(~is_text), encoders).withColumns(key)
-    coded = lookup_join(cells.withColumns(key), numbers, [*_COLUMN, "cell"])
-    was_missing = (cell == "").alias("was_missing")
-    return coded.select(*RECORD_KEY, "column_name", "coded_value", was_missing)
-
-
-def _numbers_of(other_values: DataFrame, encoders: DataFrame) -> DataFrame:
-    """The ``coded_value`` of each distinct ``cell`` of each column, the null cell included."""
-    as_boolean = F.col("cell").isin(*TRUE_WORDS).cast("double")
-    number = F.when(F.col("inferred_type") == "boolean", as_boolean)
-    number = number.otherwise(F.coalesce("number", "median"))
-    modes = encoders.groupBy(*_COLUMN).agg(most_frequent("class_value", "code").alias("code"))
-    return (
-        other_values.select(*_COLUMN, "cell", number.alias("coded_value"))
-        .union(encoders.select(*_COLUMN, "class_value", "code"))
-        .union(modes.select(*_COLUMN, F.lit(None), "code"))
+    encoders = store.replace({"encoders": assign_codes(classes, _COLUMN)}).read("encoders")
+    return _code_cells(lines, columns, encoders)
+
+
+def _code_cells(lines: DataFrame, columns: DataFrame, encoders: DataFrame) -> DataFrame:
+    """Types and fill values travel with the header, so only text cells have to meet a table."""
+    fitted = F.struct("column_name", F.struct("inferred_type", "median", "mode"))
+    by_name = F.map_from_entries(F.collect_list(fitted)).alias("by_name")
+    headers = headers_of(lines).join(columns.groupBy("upload_id").agg(by_name), "upload_id")
+    cells = _kept_cells(lines, headers).withColumn("fitted", F.col("by_name")[F.col("column_name")])
+    place = [*RECORD_KEY, "column_name", F.isnull("cell").alias("was_missing")]
+    inferred_type = F.col("fitted.inferred_type")
+
+    truth = F.when(inferred_type == "boolean", F.col("cell").isin(*TRUE_WORDS).cast("double"))
+    number = F.coalesce(truth, F.col("cell").try_cast("double"), "fitted.median")
+    numbers = cells.where(inferred_type != "text").select(*place, number.alias("code"))
+    class_value = F.coalesce("cell", "fitted.mode").alias("class_value")
+    texts = cells.where(inferred_type == "text").select(*place, class_value)
+    codes = lookup_join(texts, encoders.drop("n_rows"), [*_COLUMN, "class_value"])
+    return numbers.unionByName(codes.drop("class_value")).select(
+        *RECORD_KEY, "column_name", F.col("code").alias("coded_value"), "was_missing"
     )
 
 
+def _kept_cells(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The cells of the columns that are not dropped; null where missing."""
+    cells = cells_of(lines, headers).where(~_is_dropped())
+    return cells.withColumn("cell", unless_marker(F.col("cell")))
+
+
 def _is_dropped() -> Column:
     name = F.col("column_name")
     return name.isin("", "customer_id") | name.startswith("Unnamed")

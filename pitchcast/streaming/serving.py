@@ -41,7 +41,7 @@ def score_messages_stream(
 
     def save(rows: DataFrame, token: str) -> None:
         destination = F.when(is_scored, "scored").otherwise("quarantine")
-        store.append(Routed(rows, destination, tables), token=token)
+        store.append(Routed(rows, destination, tables), token=token, details=scorer.model.details)
 
     StreamJob(workspace, "message_scores").run_without_repeats(
         stream_table(spark, data_dir, "request_messages"), "message_id", "sent_at", score, save
