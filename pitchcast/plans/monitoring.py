@@ -7,9 +7,9 @@ from pitchcast.errors import MissingInputError
 from pitchcast.functions.common import stacked
 from pitchcast.functions.metrics import COUNTS, confusion, f1_score, log_loss, scores
 from pitchcast.models.catalog import Catalog
+from pitchcast.models.scorer import Scorer, latest_per_customer, once_per_request
 from pitchcast.operators.encoding import text_values
 from pitchcast.operators.form import Form
-from pitchcast.operators.scoring import Scorer, latest_per_customer, once_per_request
 from pitchcast.schema import BOOSTING, LABEL, TEXT_FEATURES
 from pitchcast.sources.tables import read_table, small_table
 

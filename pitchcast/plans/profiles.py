@@ -14,13 +14,15 @@ from pitchcast.schema import FEATURES, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from pitchcast.sources.tables import read_table, small_table
 
 # The rank of an estimated median is off by at most one in this many rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 # Relative standard deviation of a distinct count.
 DISTINCT_ERROR = 0.01
 # A value is frequent from this share of its feature's rows. The sketch is off by less than 0.1% of
 # the rows, so all values from 1% are found and none under 0.5%.
 FREQUENT_SHARE = 0.0075
 _TRACKED_VALUES = 4096
+# One task merges the sketches of a feature, so their number must not grow with the table.
+_MAX_SKETCHES = 8_000
 _FINDINGS = ["missing", *REASONS, "allowed"]
 
 
@@ -94,12 +96,12 @@ def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for name in NUMERIC_FEATURES
     )
-    return read_table(spark, data_dir, "leads").select(estimates)
+    return _leads_to_sketch(spark, data_dir).select(estimates)
 
 
 def approx_distinct_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many classes each encoder would have, without shuffling the values."""
-    values = text_values(read_table(spark, data_dir, "leads"), TEXT_FEATURES)
+    values = text_values(_leads_to_sketch(spark, data_dir), TEXT_FEATURES)
     estimates = values.groupBy("feature").agg(
         F.count("class_value").alias("n_values"),
         F.approx_count_distinct("class_value", DISTINCT_ERROR).alias("approx_classes"),
@@ -120,7 +122,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_frequency = Window.partitionBy("feature").orderBy(F.desc("approx_rows"), "class_value")
     return (
-        read_table(spark, data_dir, "leads")
+        _leads_to_sketch(spark, data_dir)
         .select(sketches)
         .select("feature", "n_values", F.inline("leaders").alias("class_value", "approx_rows"))
         .where(F.isnotnull("class_value"))
@@ -130,6 +132,10 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _leads_to_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "leads").coalesce(_MAX_SKETCHES)
+
+
 def _for_every(features: Sequence[str], summary: DataFrame) -> DataFrame:
     """Add a row of zeros for each of ``features`` that ``summary`` lacks."""
     names = small_table(summary.sparkSession, [(name,) for name in features], "feature string")

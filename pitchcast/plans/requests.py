@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from pitchcast.functions.common import constant, count_true, stacked
 from pitchcast.models.catalog import Catalog
+from pitchcast.models.scorer import is_valid
 from pitchcast.operators.encoding import code_of, is_unseen
 from pitchcast.operators.form import Form
 from pitchcast.operators.imputation import is_missing
-from pitchcast.operators.scoring import is_valid
 from pitchcast.schema import FEATURES, TEXT_FEATURES
 from pitchcast.session import concurrently
 from pitchcast.sources.store import Routed, Workspace

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pitchcast.functions.common import comparable, constant
 from pitchcast.functions.wording import percent_text, verdict
 from pitchcast.models.catalog import Catalog
-from pitchcast.operators.form import Form
-from pitchcast.operators.scoring import (
+from pitchcast.models.scorer import (
     Scorer,
     is_valid,
     latest_per_customer,
     once_per_request,
     score_with_live_version,
 )
+from pitchcast.operators.form import Form
 from pitchcast.operators.windows import top_per_group
 from pitchcast.schema import FEATURES
 from pitchcast.sources.keyed_table import KeyedTable

@@ -7,11 +7,11 @@ from pitchcast.functions.common import any_of
 from pitchcast.functions.metrics import COUNTS, scores
 from pitchcast.functions.times import utc_day, utc_hour
 from pitchcast.models.catalog import Catalog
+from pitchcast.models.scorer import Scorer, is_valid
 from pitchcast.operators.encoding import is_unseen
 from pitchcast.operators.form import Form
 from pitchcast.operators.imputation import is_missing
 from pitchcast.operators.messages import parse_messages
-from pitchcast.operators.scoring import Scorer, is_valid
 from pitchcast.operators.trials import holdout_counts
 from pitchcast.operators.windows import latest_per_group, sum_per_group
 from pitchcast.schema import FEATURES, TEXT_FEATURES

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.models.grid import Setting, boosting
-from pitchcast.operators.scoring import Scorer, latest_per_customer
+from pitchcast.models.scorer import Scorer, latest_per_customer
 from pitchcast.plans.preparation import prepare_leads
 from pitchcast.plans.training import fit_model
 from pitchcast.sources.keyed_table import KeyedTable

@@ -11,7 +11,7 @@ from pitchcast.schema import FEATURES, TEXT_FEATURES
 from tests.support import at, lines_of, sample_rows
 
 # In code point order. Ordering by UTF-16 units would swap the last two.
-TEXTS = ["", " ", "B", "NA", "a", "a\n", "é", "x" * 5000, "é", "～", "\U0001f600"]
+TEXTS = ["", " ", "B", "NA", "a", "a\n", "e\u0301", "x" * 5000, "\u00e9", "\uff5e", "\U0001f600"]
 
 FILES = {
     1: ["prod_taken,age"],
@@ -26,7 +26,7 @@ FILES = {
         "2,30,a,1,1,false,5,5",
         "1,30,a,1234567890123456789,1,false,6,6",
         "1,30,a, 1,1,false,7,7",
-        '1,٣,"' + 'say ""hi"", ' * 3000 + '",1,1,false,8,8',
+        '1,\u0663,"' + 'say ""hi"", ' * 3000 + '",1,1,false,8,8',
         "1,30,a,1,1,false,9,9,one too many",
         "1,30,a,1,1,false,9,9,",
     ],

@@ -18,7 +18,7 @@ def test_csv_files_become_typed_records(spark, tmp_path):
     folder, data_dir, result_dir = (tmp_path / name for name in ("csv", "tables", "result"))
     folder.mkdir()
     records = [f"{no},{no},{no % 2},{'NA' if no == 1 else no},Self Enquiry" for no in range(1, 400)]
-    header = "﻿CustomerID,Unnamed: 0,ProdTaken,Age,TypeofContact"
+    header = "\ufeffCustomerID,Unnamed: 0,ProdTaken,Age,TypeofContact"
     (folder / "sales.csv").write_text("\r\n".join([header, *records]), encoding="utf-8")
     (folder / "notes.txt").write_text("not a table")
 
