@@ -6,6 +6,7 @@ from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.errors import MissingInputError
+from pitchcast.functions.common import constant
 from pitchcast.models.ensemble import Ensemble
 from pitchcast.models.model import Model
 from pitchcast.operators.encoding import Encoders
@@ -39,15 +40,23 @@ class Catalog:
         return self.versions[-1]
 
     def require_a_model(self) -> None:
+        """Fail if the catalog is empty."""
         if not self.entries:
             raise MissingInputError(f"No model is registered in {self.data_dir}.")
 
     def feature_names(self, version: int) -> list[str]:
+        """A version's inputs, in its own order."""
         return self.entries[version].feature_names
 
     def registered_at(self, version: int) -> Column:
+        """The instant at which a version was registered, untouched by any time zone."""
         return F.timestamp_micros(F.lit(self.entries[version].registered_micros))
 
+    def family_of(self, version: Column) -> Column:
+        """The model family of each row's version."""
+        families = {each: entry.family for each, entry in self.entries.items()}
+        return constant(families, "map<string, string>")[version.cast("string")]
+
     def live_at(self, instant: Column) -> Column:
         """The highest version that was registered by ``instant``; null before the first."""
         live = [F.when(self.registered_at(each) <= instant, each) for each in self.versions[::-1]]
@@ -76,6 +85,7 @@ class Catalog:
         return Model(ensemble, self.encoders(version), version)
 
     def models(self, versions: list[int]) -> list[Model]:
+        """Several versions, loaded side by side."""
         return map_concurrently(self.spark, self.model, versions)
 
 

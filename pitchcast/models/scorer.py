@@ -43,6 +43,7 @@ class Scorer:
 
     @cached_property
     def form_model(self) -> Model:
+        """The model for requests that the form has accepted."""
         return self.model.for_form(self.form)
 
     def score_valid(self, requests: DataFrame) -> DataFrame:

@@ -60,10 +60,12 @@ class Encoders:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Encoders":
+        """Encoders for the distinct non-null values in ``rows``."""
         return cls.from_table(checkpoint(assign_codes(value_counts(rows, features))), features)
 
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str]) -> "Encoders":
+        """Encoders from a table of entries. Only the most frequent ones are fetched."""
         entries = table.where(F.col("feature").isin(*features))
         order = [F.desc("n_rows"), "class_value"]
         leaders = top_per_group(entries, ["feature"], order, N_COMMON_VALUES).collect()

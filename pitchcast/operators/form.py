@@ -58,6 +58,7 @@ class Form:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Form":
+        """The form in ``form_fields``, which must have a field for every feature."""
         rows = collect_settings(read_table(spark, data_dir, "form_fields"), "form_fields")
         if absent := [name for name in FEATURES if name not in {row.feature for row in rows}]:
             raise MissingInputError(f"The form has no field for {', '.join(absent)}.")

@@ -38,16 +38,17 @@ def evaluate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for version in catalog.versions
     )
-    counts = leads.select(LABEL, answers).groupBy("model_version")
-    counts = counts.agg(*_confusion(), F.count_if("has_unseen").alias("n_with_unseen"))
-    # The window holds one row per version.
-    place = F.row_number().over(Window.orderBy(f1_score().desc(), "model_version"))
+    # A blank answer per version counts as nothing, but gives it a row even if there are no leads.
+    blanks = small_table(spark, [(each,) for each in catalog.versions], "model_version bigint")
+    family = catalog.family_of(F.col("model_version")).alias("family")
+    place_among_versions = F.row_number().over(Window.orderBy(f1_score().desc(), "model_version"))
     return (
-        read_table(spark, data_dir, "model_versions")
-        .join(counts, "model_version", "left")
-        .fillna(0)
-        .withColumn("is_best", (place == 1) & (f1_score() > 0))
-        .select("model_version", "family", *COUNTS, *scores(), "n_with_unseen", "is_best")
+        leads.select(LABEL, answers)
+        .unionByName(blanks, allowMissingColumns=True)
+        .groupBy("model_version")
+        .agg(*_confusion(), F.count_if("has_unseen").alias("n_with_unseen"))
+        .withColumn("is_best", (place_among_versions == 1) & (f1_score() > 0))
+        .select("model_version", family, *COUNTS, *scores(), "n_with_unseen", "is_best")
     )
 
 

@@ -7,7 +7,7 @@ default it serves the newest model of the catalog.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchcast.functions.common import comparable, constant
+from pitchcast.functions.common import comparable
 from pitchcast.functions.wording import percent_text, verdict
 from pitchcast.models.catalog import Catalog
 from pitchcast.models.scorer import (
@@ -61,8 +61,7 @@ def score_with_version_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the valid requests, each with the model version that was live when it was made."""
     catalog = Catalog.load(spark, data_dir)
     requests = Form.load(spark, data_dir).valid(read_table(spark, data_dir, "score_requests"))
-    families = {version: entry.family for version, entry in catalog.entries.items()}
-    family = constant(families, "map<string, string>")[F.col("model_version").cast("string")]
+    family = catalog.family_of(F.col("model_version"))
     return once_per_request(score_with_live_version(catalog, requests), *_SCORES).select(
         "request_id", "model_version", family.alias("family"), "probability", "prediction"
     )

@@ -32,5 +32,6 @@ class KeyedTable:
         self.store.append({"rows": self.merge(changes)}, token=token)
 
     def read(self) -> DataFrame:
+        """The present content, one row per key."""
         rows = self.store.read("rows")
         return self.merge(rows) if len(self.store.current()) > 1 else rows
