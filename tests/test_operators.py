@@ -12,6 +12,7 @@ from pitchcast.errors import UnusableDataError
 from pitchcast.operators.encoding import N_COMMON_VALUES, Encoders
 from pitchcast.operators.imputation import filled, grouped_medians, medians
 from pitchcast.operators.joins import lookup_join
+from pitchcast.operators.messages import parse_messages
 from pitchcast.operators.windows import with_previous, with_totals
 from pitchcast.sources.tables import small_table
 from tests.awkward_rows import TEXTS
@@ -109,3 +110,18 @@ def test_encoders_rank_by_code_point_and_send_unseen_text_to_zero(spark, either_
     expected = {text: (code, []) for code, text in enumerate(sorted(known))}
     expected |= dict.fromkeys(["new", None], (0, ["occupation"]))
     assert {row.text: (row.occupation, row.unseen) for row in coded.collect()} == expected
+
+
+def test_a_long_list_of_classes_keeps_its_codes(spark, either_plan):
+    classes = [f"trade {no:03d}" for no in range(2 * N_COMMON_VALUES)]
+    rows = small_table(spark, enumerate(classes), "place int, occupation string")
+    coded = Encoders.from_classes(spark, {"occupation": classes}).encode(rows).collect()
+    assert sorted(coded) == [(place, place, []) for place in range(len(classes))]
+
+
+def test_payloads_must_be_standard_json(spark):
+    # Made-up payloads; all but the last break the standard on purpose.
+    payloads = ['{"age": NaN}', '{"age": 1,}', '{"gender": "a\nb"}', "{age: 1}", '{"age": 1}']
+    messages = small_table(spark, [(payload,) for payload in payloads], "payload string")
+    parsed = parse_messages(messages).select("is_object", "age").collect()
+    assert parsed == [(False, None)] * 4 + [(True, 1.0)]
