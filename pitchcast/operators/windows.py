@@ -5,7 +5,7 @@ A plain window sorts each group in one task. Here the groups are measured first.
 the other slices contribute is joined in. Only the groups at the two ends of a slice reach into
 other slices, so that broadcast has at most two rows per slice.
 
-Group columns must not be null, and ``order`` must be unique within a group.
+Null is a group like any other. Rows that tie in ``order`` are taken in any order.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ def with_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column
 ) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows, and ``total``, that of them all."""
-    rows, parts = _slice_large_groups(rows, group, order)
+    rows, parts = _slice_large_groups(checkpoint(rows), group, order)
     before = F.coalesce(F.sum(weight).over(_earlier(parts, order)), F.lit(0))
     total = F.sum(weight).over(Window.partitionBy(*parts))
     if _SLICE not in parts:
@@ -39,7 +39,7 @@ def with_totals(
         .where(F.col("_other") > 0)
     )
     sums = {"before": before + F.zeroifnull("_earlier"), "total": total + F.zeroifnull("_other")}
-    joined = rows.join(F.broadcast(elsewhere), parts, "left")
+    joined = _join_slices(rows, elsewhere, parts)
     return joined.withColumns(sums).drop(_SLICE, "_earlier", "_other")
 
 
@@ -51,7 +51,10 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str], name:
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
-    """Add the value that ``column`` has one row earlier in the group; null in the first row."""
+    """Add the value that ``column`` has one row earlier in the group; null in the first row.
+
+    ``rows`` is read more than once, so checkpoint it if it is costly.
+    """
     rows, parts = _slice_large_groups(rows, group, order)
     value = F.struct(column)
     nearby = F.lag(value).over(Window.partitionBy(*parts).orderBy(*order))
@@ -65,7 +68,7 @@ def with_previous(
         .select(*parts, F.lag("_last").over(slices).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    joined = rows.join(F.broadcast(carried), parts, "left")
+    joined = _join_slices(rows, carried, parts)
     return joined.withColumn(name, F.coalesce(nearby, "_carried")[column]).drop(_SLICE, "_carried")
 
 
@@ -104,11 +107,17 @@ def _earlier(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _join_slices(rows: DataFrame, edges: DataFrame, parts: Sequence[str]) -> DataFrame:
+    # Structs are equal also where their fields are null.
+    key = F.struct(*parts)
+    edges = edges.withColumn("_part", key).drop(*parts)
+    return rows.withColumn("_part", key).join(F.broadcast(edges), "_part", "left").drop("_part")
+
+
 def _slice_large_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, list[str]]:
     """The rows, and the columns that divide them into parts which fit a task."""
-    rows = checkpoint(rows)
     too_large = F.col("count") > limit(rows.sparkSession, "taskRows")
     if rows.groupBy(*group).count().where(too_large).isEmpty():
         return rows, list(group)

@@ -1,15 +1,19 @@
 """The Spark session, the size limits read from it, and the shared folder for intermediate data."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchcast.errors import JobError
+from pitchcast.sources import files
 
 # Where operators change from their small-data plan to their large-data plan. Each is overridden
 # by the session setting ``spark.pitchcast.<name>``. Only ``treeLeaves`` bears on results.
@@ -23,6 +27,7 @@ DEFAULT_LIMITS = {
     "treeLeaves": 100_000,
 }
 _MAX_THREADS = 32
+_LIBRARY_ARCHIVE = "pitchcast-library.zip"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -83,6 +88,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reread(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: compact, of known size, and read column by column."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, even where it is not installed."""
+    context = spark.sparkContext
+    if any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    path = f"{new_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply ``action`` to each item from its own thread, so that their Spark jobs overlap."""
     pool = ThreadPoolExecutor(_MAX_THREADS)

@@ -39,9 +39,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(".draft")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if not file_system.rename(draft, location):
         raise OSError(f"Could not create {path}")

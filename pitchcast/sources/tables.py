@@ -18,7 +18,7 @@ MAX_SETTINGS_ROWS = 10_000
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
     keep_code_compilable(spark)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_existing_path(spark, data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(existing_path(spark, data_dir, name))
 
 
 def read_required(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,7 +32,7 @@ def read_required(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, in micro-batches of bounded size."""
     keep_code_compilable(spark)
-    _existing_path(spark, data_dir, name)
+    existing_path(spark, data_dir, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     reader = reader.option("maxBytesPerTrigger", limit(spark, "batchBytes"))
     # The file source refuses the path of a single file, but takes a glob that matches one.
@@ -48,7 +48,8 @@ def append_new(rows: DataFrame, data_dir: str, name: str, key: Sequence[str]) ->
     new.to(StructType.fromDDL(TABLE_SCHEMAS[name])).write.parquet(path, mode="append")
 
 
-def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of an input table that must be there."""
     path = f"{data_dir}/{name}.parquet"
     if not files.exists(spark, path):
         raise MissingInputError(f"Input table '{name}' is absent: {path} was not found.")
