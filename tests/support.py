@@ -11,6 +11,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchcast.models.grid import boosting, forest
@@ -30,6 +31,8 @@ SMALL_GRID = (forest(3, 2), forest(6, 4, 5), boosting(2, 3), boosting(4, 3))
 
 
 def sample_dir(scale: str = "sf0.001") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", returncode=4)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -94,10 +97,9 @@ def f1_of(rows: pd.DataFrame, prediction: str = "prediction") -> float:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(table)
+            connection.read_parquet(str(files)).to_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
