@@ -7,7 +7,7 @@ much farther from that centroid than the language's own texts of such a length w
 """
 
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,8 @@ _N_BUCKETS = 1 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # A text of this many distinct n-grams is expected at 1 / sqrt(2) of a long text's cosine.
 _HALF_SHAPE_NGRAMS = 400
-_EXAMPLES_PER_CENTROID, _KMEANS_STEPS, _SAMPLE_MARGIN = 20, 10, 2
+_EXAMPLES_PER_CENTROID, _SEED_CANDIDATES, _KMEANS_STEPS = 20, 32, 10
+_SAMPLE_MARGIN = 2
 _PREDICTION = "struct<lang_pred string, score double, rejected boolean>"
 
 
@@ -123,9 +124,9 @@ def fit_language_model(
     draw = F.xxhash64("text") / 2.0**64 + 0.5
     drawn = examples.join(F.broadcast(shares), "lang").where(draw < F.col("share")).distinct()
     sample = top_per_group(drawn, ["lang"], [draw, "text"], examples_per_language)
-    cluster = partial(_cluster, idf=idf, n_centroids=centroids_per_language)
     fitted = sample.groupBy("lang").applyInArrow(
-        lambda table: cluster(table), "lang string, centroid array<float>, cohesion double"
+        lambda table: _cluster(table, idf, centroids_per_language),
+        "lang string, centroid array<float>, cohesion double",
     )
     table = fitted.toArrow().sort_by("lang")
     centroids = table["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, _N_BUCKETS)
@@ -152,7 +153,7 @@ def _inverse_document_frequencies(examples: DataFrame) -> np.ndarray:
 
 
 def _cluster(examples: pa.Table, idf: np.ndarray, n_centroids: int) -> pa.Table:
-    """Spherical k-means over one language's examples, from an even split."""
+    """Spherical k-means over one language's examples."""
     texts = batches.as_bytes(examples.sort_by("place")["text"].combine_chunks())
     parts = [_ngram_counts(texts[part]) for part in batches.slices(texts)]
     vectors = _SparseRows(
@@ -160,7 +161,7 @@ def _cluster(examples: pa.Table, idf: np.ndarray, n_centroids: int) -> pa.Table:
         np.concatenate([part.buckets for part in parts]),
         np.concatenate([part.values for part in parts]),
     ).unit_tf_idf(idf)
-    nearest = np.arange(len(texts)) % np.clip(len(texts) // _EXAMPLES_PER_CENTROID, 1, n_centroids)
+    nearest = _nearest_seed(vectors, np.clip(len(texts) // _EXAMPLES_PER_CENTROID, 1, n_centroids))
     for _ in range(_KMEANS_STEPS):
         centroids = vectors.unit_sums(nearest)
         cosines = vectors.times(centroids)
@@ -175,6 +176,17 @@ def _cluster(examples: pa.Table, idf: np.ndarray, n_centroids: int) -> pa.Table:
     )
 
 
+def _nearest_seed(vectors: _SparseRows, n_seeds: int) -> np.ndarray:
+    """A first clustering. Each seed is the one of the first rows that brings all rows closest."""
+    rows = np.arange(len(vectors.sizes))
+    cosines = vectors.times(vectors.unit_sums(np.minimum(rows, _SEED_CANDIDATES)))
+    cosines, closest, seeds = cosines[:, :_SEED_CANDIDATES], np.zeros((len(rows), 1)), []
+    for _ in range(n_seeds):
+        seeds.append(np.maximum(cosines, closest).sum(axis=0).argmax())
+        closest = cosines[:, seeds].max(axis=1, keepdims=True)
+    return cosines[:, seeds].argmax(axis=1)
+
+
 @cache
 def _letter_table() -> np.ndarray:
     """A scrambled, non-zero code for each letter, and 0 for all other characters."""
