@@ -168,16 +168,16 @@ def _verify(passages: DataFrame, templates: DataFrame, min_containment: float) -
     """The passages that contain enough of their template, each as a ``match``."""
     wanted = templates.withColumn("shingles", F.array_distinct("shingles"))
     compared = passages.join(F.broadcast(wanted), "template")
-    compared = compared.withColumn("shared", F.array_intersect("passage", "shingles"))
-    n_shared, n_wanted = F.size("shared"), F.size("shingles")
+    n_shared, n_wanted = F.size(F.array_intersect("passage", "shingles")), F.size("shingles")
     containment = F.try_divide(n_shared, n_wanted)
-    first, last = (
-        F.array_position("passage", F.try_element_at("shared", F.lit(end))) for end in (1, -1)
+    n_before, n_after = (
+        F.array_position(passage, F.get(F.array_intersect(passage, "shingles"), 0)) - 1
+        for passage in (F.col("passage"), F.reverse("passage"))
     )
     match = F.struct(
         (n_wanted - 2 * n_shared).alias("cost"),
-        (F.col("first") + first - 1).alias("first_word"),
-        (last - first + SHINGLE_WORDS).alias("n_words"),
+        (F.col("first") + n_before).alias("first_word"),
+        (F.size("passage") - n_before - n_after + SHINGLE_WORDS - 1).alias("n_words"),
         containment.alias("containment"),
         "license",
     )
