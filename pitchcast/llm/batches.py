@@ -92,21 +92,29 @@ def character_table(character_class: str) -> np.ndarray:
     return table
 
 
-def word_breaks(data: np.ndarray) -> np.ndarray:
-    """Where UTF-8 bytes have a space that directly follows something other than white space."""
+def word_breaks(data: np.ndarray, marks: bytes = b"") -> np.ndarray:
+    """For each position in UTF-8 bytes and for their end, whether a new word begins there.
+
+    One begins at a space after anything but white space, and at one of ``marks`` after a to z.
+    """
+    is_break = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[1:] == SPACE) + 1
-    last_two = data[np.maximum(spaces - 2, 0)].astype(np.uint16) << 8 | data[spaces - 1]
-    return spaces[~_ends_white_space()[last_two]]
+    last_two = data.take(spaces - 2, mode="clip").astype(np.intp) << 8 | data.take(spaces - 1)
+    is_break[spaces] = ~_ends_white_space().take(last_two)
+    follows_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    for mark in marks:
+        is_break[1:-1] |= follows_letter & (data[1:] == mark)
+    return is_break
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def split_words(texts: pa.Array, marks: bytes = b"") -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts at ``word_breaks``: all words, and the offsets of each text's words among them.
 
     No byte is lost: a word keeps the white space before it.
     """
     data, offsets = unpack(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[word_breaks(data)] = is_cut[offsets] = True
+    is_cut = word_breaks(data, marks)
+    is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return pack(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 

@@ -11,6 +11,8 @@ from pitchcast.llm import batches
 WORD_END = -1
 _SPACE_MARK = "▁"
 _N_BYTES = 256
+_SHARED_BYTES = 12
+_WORDS_PER_STEP = 1 << 14
 # Changed by every common normalisation, and not spelled by any vocabulary without bytes.
 _LOSSLESS_PROBE = " A  ﬁ\t\U000e0041\n"
 
@@ -88,8 +90,31 @@ def _trie(pieces: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
     return children, piece_at
 
 
+def _distinct_endings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Number the endings of the words from short to long; equal short ones share a number.
+
+    Returns a position and the length of each numbered ending, and the number at each position.
+    """
+    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data), dtype=np.int32)
+    room = room.astype(np.min_scalar_type(room.max(initial=0)))
+    by_room = np.argsort(room, kind="stable")
+    ends = np.searchsorted(room.take(by_room), np.arange(1, _SHARED_BYTES + 1), "right")
+    *levels, longer = np.split(by_room, ends)
+    node_at, positions, n_nodes = np.zeros(len(data) + 1, np.int32), [], 0
+    for level in levels:
+        keys = node_at.take(level + 1).astype(np.int64) * _N_BYTES + data.take(level)
+        endings = pa.array(keys).dictionary_encode()
+        numbers, examples = endings.indices.to_numpy(), np.empty(len(endings.dictionary), np.intp)
+        node_at[level], examples[numbers] = n_nodes + numbers, level
+        positions.append(examples)
+        n_nodes += len(examples)
+    node_at[longer] = n_nodes + np.arange(len(longer))
+    position = np.concatenate([*positions, longer])
+    return position, room.take(position), node_at
+
+
 class Lattice:
-    """The segmentations of some distinct words. A node is a byte, and an edge is a piece.
+    """The segmentations of some distinct words. A node is the rest of a word, an edge a piece.
 
     The edges of node n are ``first[n]`` up to ``first[n + 1]``. An edge's ``log_prob`` is its
     chance at its node when a segmentation's chance is proportional to the product of its pieces'
@@ -98,17 +123,12 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array, alpha: float):
         data, offsets = batches.unpack(words)
-        room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data), dtype=np.int32)
-        room = room.astype(np.min_scalar_type(room.max(initial=0)))
-        # Nodes are numbered by their distance from the word's end, so edges lead to lower numbers.
-        position = np.argsort(room, kind="stable")
-        room, node_at = room[position], np.empty(len(data) + 1, np.int32)
-        node_at[position] = np.arange(len(data))
+        position, room, node_at = _distinct_endings(data, offsets)
         self.word_start = node_at[offsets[:-1]]
         node_at[offsets] = WORD_END
 
         found = vocabulary.matches(data, position, room)
-        n_edges = np.zeros(len(data), np.int32)
+        n_edges = np.zeros(len(position), np.int32)
         for nodes, _ in found:
             n_edges[nodes] += 1
         bare = np.flatnonzero(n_edges == 0)
@@ -149,18 +169,25 @@ class Lattice:
     def draw(self, words: np.ndarray, starts: np.ndarray, uniform: np.ndarray) -> np.ndarray:
         """Sample a path through each of ``words``, which begin at the byte positions ``starts``.
 
-        ``uniform`` has a random number per byte. Returns per byte the edge that begins there, or -1.
+        ``uniform`` has a random number per byte. Returns per byte the edge that starts there, or -1.
         """
-        taken, node = np.full(len(uniform), -1, np.int32), self.word_start.take(words)
-        while len(node):
-            edge = self.first.take(node)
-            undecided, rest = np.arange(len(node)), uniform[starts] - self._share[edge]
-            while len(beyond := np.flatnonzero(rest >= 0)):
-                undecided = undecided[beyond]
-                edge[undecided] = following = edge[undecided] + 1
-                rest = rest[beyond] - self._share[following]
-            taken[starts] = edge
-            node = self.target[edge]
-            going_on = np.flatnonzero(node != WORD_END)
-            node, starts = node[going_on], starts[going_on] + self.length[edge[going_on]]
+        taken = np.full(len(uniform), -1, np.int32)
+        for first in range(0, len(words), _WORDS_PER_STEP):
+            some = slice(first, first + _WORDS_PER_STEP)
+            node, position = self.word_start.take(words[some]), starts[some]
+            while len(node):
+                taken[position] = edge = self._choose(node, uniform.take(position))
+                node, position = self.target.take(edge), position + self.length.take(edge)
+                going_on = np.flatnonzero(node != WORD_END)
+                node, position = node.take(going_on), position.take(going_on)
         return taken
+
+    def _choose(self, node: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+        """At each node, the first edge at which the shares add up to more than ``uniform``."""
+        edge = tried = self.first.take(node)
+        undecided, rest = np.arange(len(node)), uniform - self._share.take(tried)
+        while len(beyond := np.flatnonzero(rest >= 0)):
+            undecided, tried = undecided.take(beyond), tried.take(beyond) + 1
+            edge[undecided] = tried
+            rest = rest.take(beyond) - self._share.take(tried)
+        return edge

@@ -29,7 +29,6 @@ from pitchcast.session import ship_library
 N_SAMPLES = 2
 ALPHA = 0.5
 _SLICE_BYTES = 2 << 20
-_NO_EDGES = np.empty(0, np.intp)
 _SCHEMA = (
     "doc_id long, sample_no int, ids array<int>, log_prob double, log_inclusion double, "
     "decodes_to_text boolean"
@@ -108,20 +107,21 @@ def sample_batch(
     starts = batches.offsets_of(pc.binary_length(words.dictionary).to_numpy()[word_nos])[:-1]
 
     offsets = batches.unpack(texts)[1]
+    sizes = np.diff(offsets)
     randoms = [np.random.default_rng(seed) for seed in rows["seed"].to_numpy().view(np.uint64)]
     draws = np.empty((n_samples, offsets[-1]), np.int32)
     for draw in draws:
-        uniform = [random.random(size, np.float32) for random, size in zip(randoms, np.diff(offsets))]
+        uniform = [random.random(size, np.float32) for random, size in zip(randoms, sizes)]
         draw[:] = lattice.draw(word_nos, starts, np.concatenate(uniform))
 
     found = [
         (row, sample_no, *sample)
         for row, (random, own) in enumerate(zip(randoms, np.hsplit(draws, offsets[1:-1])))
-        for sample_no, sample in enumerate(_search(lattice, own, random))
+        for sample_no, sample in enumerate(_Search(lattice, random).run(own))
     ]
     row_nos, sample_nos, paths, log_probs, log_inclusions = map(list, zip(*found))
     ends = batches.offsets_of([len(path) for path in paths])
-    ids = pa.ListArray.from_arrays(ends, lattice.piece[np.concatenate(paths)])
+    ids = pa.ListArray.from_arrays(ends, np.concatenate(list(map(lattice.piece.take, paths))))
     return pa.record_batch(
         {
             "doc_id": rows["doc_id"].take(row_nos),
@@ -135,68 +135,77 @@ def sample_batch(
 
 
 class _Paths(NamedTuple):
-    """The paths that follow ``prefix`` with one of ``choices``; all paths if there are none."""
+    """The paths that follow ``route`` for ``shared`` steps and, if it goes on, leave it later."""
 
     negated_best: float
     arrival: int
-    prefix: np.ndarray
-    choices: list[int]
-
-
-def _search(
-    lattice: Lattice, draws: np.ndarray, random: np.random.Generator
-) -> list[tuple[np.ndarray, float, float]]:
-    """The best perturbed paths of one text, one per draw, with log probability and inclusion."""
-    arrivals, found = count(), []
-    agenda = [_Paths(-random.gumbel(), next(arrivals), _NO_EDGES, [])]
-    while agenda and len(found) < len(draws):
-        negated_best, _, prefix, choices = heapq.heappop(agenda)
-        # Which path of a set has its best value is independent of that value: a plain sample.
-        path = _complete(lattice, prefix, choices, draws[len(found)], random)
-        steps = lattice.log_prob[path]
-        found.append((path, float(steps.sum())))
-
-        # The other paths of the set are divided by the step at which they leave this one.
-        fork = len(prefix)
-        with np.errstate(divide="ignore"):
-            leaving = np.log(-np.expm1(steps[fork:]))
-        if choices:
-            others = [edge for edge in choices if edge != path[fork]]
-            leaving[0] = np.logaddexp.reduce(lattice.log_prob[others])
-        mass = (steps.cumsum() - steps)[fork:] + leaving
-        perturbed = mass - np.log(random.standard_exponential(len(mass)))
-        for _ in range(min(len(draws) - len(found) + 1, len(mass))):
-            step = perturbed.argmax()
-            if perturbed[step] == -math.inf:
-                break
-            taken = path[fork + step]
-            edges = choices if choices and not step else lattice.siblings(taken)
-            # Truncated, so that no subset outranks the set that it came from.
-            negated = np.logaddexp(negated_best, -perturbed[step])
-            untaken = [edge for edge in edges if edge != taken]
-            heapq.heappush(agenda, _Paths(negated, next(arrivals), path[: fork + step], untaken))
-            perturbed[step] = -math.inf
-    runner_up = -agenda[0].negated_best if agenda else -math.inf
-    return [(path, log_prob, _log_inclusion(log_prob - runner_up)) for path, log_prob in found]
-
-
-def _complete(
-    lattice: Lattice,
-    prefix: np.ndarray,
-    choices: Sequence[int],
-    draw: np.ndarray,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """Sample one of ``choices`` and the rest of its word; later words are as in ``draw``."""
-    word = []
-    while choices:
-        edge = max(choices, key=lambda choice: lattice.log_prob[choice] + random.gumbel())
-        word.append(edge)
-        node = lattice.target[edge]
-        choices = () if node == WORD_END else lattice.edges_at(node)
-    head = np.concatenate([prefix, np.array(word, np.intp)])
-    tail = draw[lattice.length[head].sum() :]
-    return np.concatenate([head, tail.compress(tail >= 0)])
+    route: np.ndarray
+    log_probs: np.ndarray
+    shared: int
+
+
+class _Search:
+    """The perturbed A* search through the lattice of one text."""
+
+    def __init__(self, lattice: Lattice, random: np.random.Generator):
+        self._lattice, self._random = lattice, random
+        self._agenda: list[_Paths] = []
+        self._arrivals = count()
+
+    def run(self, draws: np.ndarray) -> list[tuple[np.ndarray, float, float]]:
+        """The best paths, one per draw, each with its log probability and log inclusion."""
+        found = []
+        self._add(-math.inf, np.empty(0, np.int32), np.empty(0), 0)
+        while self._agenda and len(found) < len(draws):
+            best = heapq.heappop(self._agenda)
+            # Which path of a set has its best value is independent of that value: a plain sample.
+            route = self._branch_off(best) if best.shared < len(best.route) else best.route
+            path = self._complete(route, draws[len(found)])
+            log_probs = self._lattice.log_prob.take(path)
+            found.append((path, float(log_probs.sum())))
+            if len(route) < len(path):
+                self._add(best.negated_best, path, log_probs, len(route))
+        runner_up = -self._agenda[0].negated_best if self._agenda else -math.inf
+        return [(path, log_prob, _log_inclusion(log_prob - runner_up)) for path, log_prob in found]
+
+    def _add(self, parent: float, route: np.ndarray, log_probs: np.ndarray, shared: int) -> None:
+        """Put a set on the agenda, its value truncated by that of the set which it came from."""
+        chance = -math.expm1(log_probs[shared:].sum()) if shared < len(route) else 1.0
+        if chance > 0:
+            perturbed = self._random.gumbel(log_probs[:shared].sum() + math.log(chance))
+            negated, arrival = np.logaddexp(parent, -perturbed), next(self._arrivals)
+            heapq.heappush(self._agenda, _Paths(negated, arrival, route, log_probs, shared))
+
+    def _branch_off(self, paths: _Paths) -> np.ndarray:
+        """Sample where and how to leave the route. The other ways go on the agenda."""
+        parent, _, route, log_probs, shared = paths
+        staying = log_probs[shared:].cumsum()
+        bar = math.log1p(self._random.random() * math.expm1(staying[-1]))
+        step = shared + ((staying < bar) | (staying == staying[-1])).argmax()
+        if shared < step:
+            self._add(parent, route[:step], log_probs[:step], shared)
+        if step + 1 < len(route):
+            self._add(parent, route, log_probs, step + 1)
+        untaken = [edge for edge in self._lattice.siblings(route[step]) if edge != route[step]]
+        chosen, *others = (np.append(route[:step], edge) for edge in self._by_chance(untaken))
+        for other in others:
+            self._add(parent, other, self._lattice.log_prob.take(other), len(other))
+        return chosen
+
+    def _complete(self, route: np.ndarray, draw: np.ndarray) -> np.ndarray:
+        """Sample the rest of the route's last word; the later words are as in ``draw``."""
+        lattice, word = self._lattice, []
+        node = lattice.target[route[-1]] if len(route) else WORD_END
+        while node != WORD_END:
+            word.append(self._by_chance(lattice.edges_at(node))[0])
+            node = lattice.target[word[-1]]
+        head = np.concatenate([route, np.array(word, np.intp)])
+        tail = draw[lattice.length.take(head).sum() :]
+        return np.concatenate([head, tail.compress(tail >= 0)])
+
+    def _by_chance(self, edges: Sequence[int]) -> list[int]:
+        """The edges in a random order, in which each comes first with its own probability."""
+        return sorted(edges, key=lambda edge: -self._random.gumbel(self._lattice.log_prob[edge]))
 
 
 def _log_inclusion(lead: float) -> float:

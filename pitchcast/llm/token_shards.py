@@ -34,6 +34,7 @@ ORC_OPTIONS = {
 MEMO_BYTES = 48 << 20
 _TOKENS_SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS_SCHEMA = "shard int, shard_start long"
+_MARKS = b".,"
 _SLICE_BYTES = 8 << 20
 _WORDS_PER_TEXT, _BYTES_PER_CALL = 64, 1 << 18
 
@@ -148,14 +149,14 @@ class WordEncoder(TextEncoder):
                 for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
             )
             and all(
-                all("!" <= character <= "~" for character in token["content"])
-                and not (token["lstrip"] or token["rstrip"])
+                set(token["content"].encode()) <= set(range(ord("!"), 0x7F)) - set(_MARKS)
+                and not (token["lstrip"] or token["rstrip"] or token["single_word"])
                 for token in parts["added_tokens"]
             )
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, first_word = batches.split_words(pa.array(batches.as_strings(texts), pa.binary()))
+        words, first_word = batches.split_words(texts, _MARKS)
         place = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
         is_new = place < 0
         if is_new.any():
@@ -171,9 +172,9 @@ class WordEncoder(TextEncoder):
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_word]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode words as running text where they would be cut apart again, and divide the ids."""
-        data, offsets = batches.unpack(words)
-        is_joined = np.isin(offsets, batches.word_breaks(data))
+        """Encode words as running text where it breaks between them, and divide the ids."""
+        data, offsets = batches.unpack(pa.array(batches.as_strings(words), pa.binary()))
+        is_joined = batches.word_breaks(data, _MARKS)[offsets]
         is_joined[::_WORDS_PER_TEXT] = False
         ids, _ = super().encode(batches.pack(data, offsets[~is_joined]))
         starts = batches.offsets_of(self._token_bytes[ids])
