@@ -1,4 +1,4 @@
-"""The command line. Every job is a subcommand, and its text and number parameters are options."""
+"""The command line. Every job is a subcommand, and its plain parameters are options."""
 
 import argparse
 import importlib
@@ -6,7 +6,8 @@ import inspect
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,14 +17,21 @@ from pitchcast.session import build_session
 
 _OPTION_TYPES = {str: str, str | None: str, int: int}
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in ``plans`` and ``streaming`` that start from a session."""
-    modules = [
+
+def find_jobs() -> Jobs:
+    """The jobs in ``plans`` and ``streaming``."""
+    return jobs_of(
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+        if not found.name.endswith("_sql")
+    )
+
+
+def jobs_of(modules: Iterable[ModuleType]) -> Jobs:
+    """The public functions of some modules that start from a session."""
     return {
         name: function
         for module in modules
@@ -34,9 +42,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> int:
     """Run one job, and show or write its result. Returns the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or find_jobs()).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("pitchcast").setLevel(logging.INFO)
@@ -52,18 +60,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pitchcast")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.annotation in _OPTION_TYPES:
+            option = "--" + parameter.name.replace("_", "-")
+            if parameter.annotation is bool:
+                command.add_argument(option, action="store_true")
+            elif parameter.annotation in _OPTION_TYPES:
                 command.add_argument(
-                    "--" + parameter.name.replace("_", "-"),
+                    option,
                     type=_OPTION_TYPES[parameter.annotation],
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,
