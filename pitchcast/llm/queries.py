@@ -1,17 +1,16 @@
 """The corpus operators as jobs over the tables of a folder."""
 
-import os
 import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchcast.errors import MissingInputError
 from pitchcast.llm.batches import Batches, map_batches
 from pitchcast.llm.chat import format_turns
 from pitchcast.llm.decontamination import contamination_report, find_leaks
+from pitchcast.llm.inputs import BYTE_TOKENIZER, PIECE_MODEL, read_corpus_table, tokenizer_file
 from pitchcast.llm.language import fit_language_model
 from pitchcast.llm.licenses import scan_licenses
 from pitchcast.llm.line_dedup import remove_repeated_runs
@@ -21,10 +20,7 @@ from pitchcast.llm.simhash import near_duplicate_groups
 from pitchcast.llm.token_shards import read_token_shards, write_token_shards
 from pitchcast.llm.top_k import top_inner_products
 from pitchcast.session import new_folder
-from pitchcast.sources.tables import existing_path
 
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 QUANTISATION_STEPS = 256
 QUERY_EVERY = 50
@@ -32,26 +28,13 @@ N_NEIGHBOURS = 5
 MIN_QUALITY = 0.5
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder, with whatever columns it has."""
-    return spark.read.parquet(existing_path(spark, data_dir, name))
-
-
-def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """The path of a vocabulary file; the folder defaults to the variable ``TOKENIZER_DIR``."""
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise MissingInputError(f"Set TOKENIZER_DIR to the folder that holds {name}.")
-    return os.path.join(folder, name)
-
-
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all the others.
 
     Components are rounded down to multiples of 1/256, which makes the scores exact integers.
     """
 
-    def quantised(component):
+    def quantised(component: Column) -> Column:
         scaled = component.cast("double") * QUANTISATION_STEPS
         return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
 
