@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.llm.decontamination import drop_contaminated, find_leaks
+from pitchcast.llm.inputs import PIECE_MODEL, read_corpus_table, tokenizer_file
 from pitchcast.llm.language import fit_language_model
 from pitchcast.llm.line_dedup import remove_repeated_runs
-from pitchcast.llm.queries import PIECE_MODEL, read_corpus_table, tokenizer_file
 from pitchcast.llm.segmentation import sample_segmentations
 from pitchcast.llm.simhash import drop_near_duplicates
 from pitchcast.session import write_and_reread
