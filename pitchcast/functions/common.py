@@ -37,8 +37,16 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def constant(value: list | tuple | dict, data_type: str) -> Column:
-    """An array or map literal, sent to the JVM in one piece and folded by the optimizer."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    """An array, or a map with text keys, sent to the JVM in one piece and folded by the optimizer.
+
+    A value that does not fit ``data_type`` fails the query.
+    """
+    if not isinstance(value, dict):
+        return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+    # Keys travel as JSON values, since the parser limits the length of JSON names.
+    value_type = data_type.partition(",")[2].removesuffix(">")
+    keys = constant([str(key) for key in value], "array<string>")
+    return F.map_from_arrays(keys, constant(list(value.values()), f"array<{value_type}>"))
 
 
 def computed_once(value: Column) -> Column:
