@@ -1,19 +1,31 @@
 """JSON payloads become typed inputs."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.cells import to_number
-from pitchcast.functions.common import computed_once, constant
+from pitchcast.functions.common import computed_once
 from pitchcast.schema import FEATURES, TEXT_FEATURES
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "pitchcast_end_of_payload"
 # The text that Spark gives for a JSON number beyond the range of a double.
-_OVERFLOWS = {'"Infinity"': math.inf, '"-Infinity"': -math.inf}
+_OVERFLOWS = ('"Infinity"', '"-Infinity"')
+# Spark's parser refuses keys of over 50,000 bytes, which this many characters never reach.
+MAX_KEY_CHARS = 12_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_NEXT_STRING = (
+    rf'\G([^"]*+"{_CHARACTER}{{0,{MAX_KEY_CHARS}}}+)'
+    rf'(?:{_CHARACTER}*+(")(?=\s*+:)|({_CHARACTER}*+"))'
+)
+
+
+def with_short_keys(payload: Column) -> Column:
+    """JSON text with every key cut to ``MAX_KEY_CHARS``, and otherwise unchanged."""
+    shortened = F.regexp_replace(payload, _NEXT_STRING, "$1$2$3")
+    return F.when(F.octet_length(payload) > MAX_KEY_CHARS, shortened).otherwise(payload)
 
 
 def parse_messages(
@@ -29,12 +41,14 @@ def parse_messages(
     defaults = defaults or {}
     # As a variant, text keeps its JSON type. Numbers need none, as they read the same quoted.
     types = [f"{name} {'variant' if name in TEXT_FEATURES else 'string'}" for name in features]
-    schema = f"array<struct<{', '.join([*types, f'{_END} int'])}>>"
+    schema = f"array<struct<{', '.join([*types, f'{_END} string'])}>>"
     # Spark stops after the first value and would overlook text that follows it. So the payload is
-    # parsed as the first element of an array whose second must be an end mark.
-    wrapped = F.concat(F.lit("["), F.col("payload"), F.lit(f',{{"{_END}":1}}]'))
+    # parsed as the first element of an array whose second must be an end mark. The mark is the
+    # payload's own hash, which the payload cannot contain.
+    payload, mark = with_short_keys(F.col("payload")), F.md5("payload")
+    wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]'))
     rows = messages.withColumn("_parsed", computed_once(F.from_json(wrapped, schema, _STRICT_JSON)))
-    is_complete = (F.size("_parsed") == 2) & F.get("_parsed", 1)[_END].isNotNull()
+    is_complete = (F.size("_parsed") == 2) & (F.get("_parsed", 1)[_END] == mark)
     rows = rows.withColumn("_fields", F.when(is_complete, F.get("_parsed", 0)))
     values = [_feature(name, defaults.get(name)).alias(name) for name in features]
     return rows.select(*messages.columns, F.isnotnull("_fields").alias("is_object"), *values)
@@ -47,5 +61,6 @@ def _feature(name: str, default: float | str | None) -> Column:
         value = F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
     else:
         is_omitted = field.isNull()
-        value = F.coalesce(to_number(field), constant(_OVERFLOWS, "map<string, double>")[field])
+        reread = F.from_json(with_short_keys(F.col("payload")), f"{name} double")[name]
+        value = F.when(field.isin(*_OVERFLOWS), reread).otherwise(to_number(field))
     return value if default is None else F.when(is_omitted, default).otherwise(value)
