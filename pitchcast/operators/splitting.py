@@ -88,6 +88,14 @@ class Strata:
         left = {label: sum(sizes) - sizes[fold] for label, sizes in self.fold_sizes().items()}
         return Strata({label: size for label, size in left.items() if size}, self.majority)
 
+    def at_most(self, n_rows: int) -> "Strata":
+        """The same shares among at most ``n_rows`` rows; no label is left without one."""
+        if self.total <= n_rows:
+            return self
+        spare = max(n_rows - len(self.sizes), 0)
+        sizes = {label: 1 + spare * size // self.total for label, size in self.sizes.items()}
+        return Strata(sizes, self.majority)
+
     def balanced_weights(self) -> dict[int, float]:
         """Row weights that give every label the same total."""
         return {label: self.total / (len(self.sizes) * size) for label, size in self.sizes.items()}
@@ -99,6 +107,14 @@ def random_split(rows: DataFrame, strata: Strata, key: Sequence[str], seed: int)
     return F.when(block == 0, "train").otherwise("test")
 
 
+def random_sample(
+    rows: DataFrame, strata: Strata, wanted: Strata, key: Sequence[str], seed: int
+) -> Column:
+    """True for exactly the ``wanted`` rows per label, drawn by a seeded hash of the unique key."""
+    sizes = {label: (size, strata.sizes[label] - size) for label, size in wanted.sizes.items()}
+    return _blocks(rows, strata, sizes, _draw(key, seed), key) == 0
+
+
 def stable_split(key: Sequence[str], seed: int) -> Column:
     """'train' or 'test' from the key alone: quotas are approximate, but no row changes sides."""
     return F.when(F.pmod(_draw(key, seed), ROWS_PER_TEST_ROW) == 0, "test").otherwise("train")

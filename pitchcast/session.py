@@ -16,7 +16,7 @@ from pitchcast.errors import JobError
 from pitchcast.sources import files
 
 # Where operators change from their small-data plan to their large-data plan. Each is overridden
-# by the session setting ``spark.pitchcast.<name>``. Only ``treeLeaves`` bears on results.
+# by the session setting ``spark.pitchcast.<name>``. Only ``forestRows`` bears on results.
 DEFAULT_LIMITS = {
     "broadcastBytes": 32 << 20,
     "broadcastNodes": 2_000_000,
@@ -24,7 +24,8 @@ DEFAULT_LIMITS = {
     "taskRows": 2_000_000,
     "batchBytes": 256 << 30,
     "parallelFits": 18,
-    "treeLeaves": 100_000,
+    "heldNodes": 24_000_000,
+    "forestRows": 1_000_000,
 }
 _MAX_THREADS = 32
 _LIBRARY_ARCHIVE = "pitchcast-library.zip"
@@ -34,6 +35,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # HotSpot only interprets longer methods. Checks of all 18 features in one stage reach this
+    # size, and then run three times slower than when Spark splits them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -45,16 +49,6 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def keep_code_compilable(spark: SparkSession) -> None:
-    """Have Spark split generated code that the JVM would not compile, unless told otherwise.
-
-    HotSpot only interprets methods over 8,000 bytes. Checks of all 18 features in one stage reach
-    that size, and then run three times slower.
-    """
-    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
-        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
-
-
 def limit(spark: SparkSession, name: str) -> int:
     """The session's value for one of ``DEFAULT_LIMITS``."""
     return int(spark.conf.get(f"spark.pitchcast.{name}", str(DEFAULT_LIMITS[name])))
