@@ -16,7 +16,7 @@ from pitchcast.functions.common import constant
 from pitchcast.functions.metrics import predict
 from pitchcast.models.trees import Cut, Tree, sum_leaves
 from pitchcast.schema import FOREST
-from pitchcast.session import checkpoint, limit
+from pitchcast.session import limit
 from pitchcast.sources.tables import collect_settings
 
 # The tree code travels with each task, so executors do not need this package installed.
@@ -27,8 +27,8 @@ class Ensemble:
     """Trees over ``feature_names``, one row (``tree_no``, ``nodes``) each.
 
     A row's score is ``base_score + tree_weight * (sum of its leaves)``: a probability in a forest,
-    log odds in a boosted model. An ensemble within ``broadcastNodes`` is broadcast once and scores
-    without a shuffle. A larger one is applied part by part, so that it is nowhere held whole.
+    log odds in a boosted model. The trees are fetched and broadcast once, ``broadcastNodes`` nodes
+    at a time, and rows are scored in one pass where they lie.
     """
 
     def __init__(
@@ -88,30 +88,17 @@ class Ensemble:
 
     def _with_sums(self, rows: DataFrame, inputs: Column | None, cuts: Sequence[Cut]) -> DataFrame:
         inputs = (F.array(*self.feature_names) if inputs is None else inputs).cast("array<double>")
-        if len(self._parts) == 1:
-            return rows.withColumn("_sums", _leaf_sums(self._whole, inputs, cuts))
-        rows = rows.withColumn("_sums", F.array_repeat(F.lit(0.0), len(cuts)))
-        for part in self._parts:
-            trees = self._broadcast(part)
-            sums = F.zip_with("_sums", "_part", lambda so_far, more: so_far + more)
-            added = rows.withColumn("_part", _leaf_sums(trees, inputs, cuts))
-            rows = checkpoint(added.withColumn("_sums", sums).drop("_part"))
-            trees.destroy()
-        return rows
+        return rows.withColumn("_sums", _leaf_sums(self._parts, inputs, cuts))
 
     @cached_property
-    def _parts(self) -> list[list[int]]:
-        """Runs of tree numbers, each of at most ``broadcastNodes`` nodes plus one tree."""
+    def _parts(self) -> list[Broadcast]:
+        """Runs of trees, each of at most ``broadcastNodes`` nodes plus one tree."""
         budget = limit(self.trees.sparkSession, "broadcastNodes")
         parts, n_nodes = defaultdict(list), 0
         for tree_no, size in self._tree_sizes.items():
             parts[n_nodes // budget].append(tree_no)
             n_nodes += size
-        return list(parts.values())
-
-    @cached_property
-    def _whole(self) -> Broadcast:
-        return self._broadcast(self._parts[0])
+        return [self._broadcast(part) for part in parts.values()]
 
     def _broadcast(self, part: Sequence[int]) -> Broadcast:
         table = self.trees.where(F.col("tree_no").between(part[0], part[-1])).toArrow()
@@ -120,7 +107,7 @@ class Ensemble:
         return self.trees.sparkSession.sparkContext.broadcast(trees)
 
 
-def _leaf_sums(trees: Broadcast, inputs: Column, cuts: Sequence[Cut]) -> Column:
+def _leaf_sums(parts: Sequence[Broadcast], inputs: Column, cuts: Sequence[Cut]) -> Column:
     """An array with the sum of each cut; it is empty where ``inputs`` is null."""
 
     @F.arrow_udf("array<double>")
@@ -130,7 +117,7 @@ def _leaf_sums(trees: Broadcast, inputs: Column, cuts: Sequence[Cut]) -> Column:
         if not is_given.any():
             return pa.ListArray.from_arrays(offsets, np.empty(0))
         matrix = batch.flatten().to_numpy(zero_copy_only=False).reshape(is_given.sum(), -1)
-        sums = sum_leaves([Tree(**fields) for fields in trees.value], matrix, cuts)
+        sums = sum_leaves([Tree(**fields) for part in parts for fields in part.value], matrix, cuts)
         return pa.ListArray.from_arrays(offsets, sums.ravel())
 
     # Spark takes quadratic time to write a run of null arrays to Arrow, but not of empty ones.
