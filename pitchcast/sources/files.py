@@ -17,13 +17,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The place of ``path`` within its file system, without scheme or host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths in ``folder`` that match a glob pattern."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made, with all that is in it."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it is there."""
     file_system, location = _locate(spark, path)

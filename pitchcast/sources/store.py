@@ -1,13 +1,17 @@
 """Output folders that change in whole steps.
 
 Each step writes its tables to a new numbered subfolder, and a marker file last. Readers see marked
-subfolders only, so a stopped job leaves nothing half-written, tables that belong together change
-together, and nothing is ever overwritten or deleted. One job at a time may write to a folder.
+subfolders only, so a stopped job leaves nothing half-written, and tables that belong together
+change together. One job at a time may write to a folder.
+
+Once a replacement is complete, the steps before it are no longer read. Those that this run of the
+program wrote are then deleted. Nothing that was in the folder before the run is ever touched.
 """
 
 import hashlib
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -21,6 +25,8 @@ from pitchcast.sources import files
 
 _MARKER = "_commit.json"
 _TABLE = "table"
+# By store, the subfolders that this process has made there.
+_own_folders: dict[str, list[str]] = defaultdict(list)
 
 # By name: rows to write as Parquet, or a function that writes another format to the given path.
 Tables = Mapping[str, DataFrame | Callable[[str], None]]
@@ -105,18 +111,18 @@ class Store:
 
     def current(self) -> list[Commit]:
         """The commits that make up the present content: those from the last replacement on."""
-        return list(self._newest_first())[::-1]
+        return list(_newest_first(self._listing()))[::-1]
 
     def exists(self) -> bool:
-        return any(self._newest_first())
+        return any(_newest_first(self._listing()))
 
     def find(self, token: str) -> Commit | None:
         """The current commit that stands for ``token``, if there is one."""
-        return next(self._newest_first(token), None)
+        return next(_newest_first(self._listing(), token), None)
 
     def latest(self) -> Commit:
         """The newest commit. It is an error if there is none."""
-        if commit := next(self._newest_first(), None):
+        if commit := next(_newest_first(self._listing()), None):
             return commit
         raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
 
@@ -137,26 +143,24 @@ class Store:
         """Make ``outputs`` the whole content."""
         return self._commit("replace", outputs, token, details)
 
-    def _newest_first(self, token: str | None = None) -> Iterator[Commit]:
-        """The current commits, or those under ``token``. Markers are looked up only as needed."""
-        for path in reversed(files.find(self.spark, self.path, "[0-9]*-*-*-*")):
-            commit = Commit(self.spark, path)
-            is_wanted = token is None or commit.has_token(token)
-            if is_wanted and commit.is_finished():
-                yield commit
-            if commit.replaces and commit.is_finished():
-                return
+    def _listing(self) -> list[Commit]:
+        paths = files.find(self.spark, self.path, "[0-9]*-*-*-*")
+        return [Commit(self.spark, path) for path in paths]
 
     def _commit(
         self, mode: str, outputs: Sequence[Tables | Routed], token: str | None, details: dict | None
     ) -> Commit:
-        if token is not None and (done := self.find(token)):
+        listing = self._listing()
+        if token is not None and (done := next(_newest_first(listing, token), None)):
             return done
-        number = self.latest().number + 1 if self.exists() else 1
+        number = next((commit.number for commit in _newest_first(listing)), 0) + 1
         name = f"{number:08d}-{mode}-{_digest(token or '')}-{uuid.uuid4().hex[:8]}"
-        commit = Commit(self.spark, f"{self.path}/{name}")
+        commit, own = Commit(self.spark, f"{self.path}/{name}"), _own_folders[self.path]
+        own.append(commit.path)
         marker = {"token": token, "details": details or {}, "schemas": _write(commit, outputs)}
         files.write_text(self.spark, f"{commit.path}/{_MARKER}", json.dumps(marker))
+        while commit.replaces and len(own) > 1:
+            files.remove_folder(self.spark, own.pop(0))
         return commit
 
 
@@ -176,6 +180,16 @@ class Workspace:
         return Store(self.spark, f"{self.path}/{name}")
 
 
+def _newest_first(listing: Sequence[Commit], token: str | None = None) -> Iterator[Commit]:
+    """The current commits, or those under ``token``. Markers are looked up only as needed."""
+    for commit in reversed(listing):
+        is_wanted = token is None or commit.has_token(token)
+        if is_wanted and commit.is_finished():
+            yield commit
+        if commit.replaces and commit.is_finished():
+            return
+
+
 def _write(commit: Commit, outputs: Sequence[Tables | Routed]) -> dict[str, dict]:
     """Write all outputs side by side, and return the schemas of the Parquet tables among them."""
     writes, schemas = [], {}
