@@ -1,5 +1,7 @@
 """Registering files, releasing a model from them, and deploying it."""
 
+from pathlib import Path
+
 import pytest
 
 from pitchcast.errors import MissingInputError
@@ -41,6 +43,18 @@ def test_version_numbers_stay_as_uploads_keep_coming(spark, tmp_path, output_dir
     assert sorted(VersionedDataset(raw).current_lines().collect()) == [(3, 0, "age"), (3, 1, "2")]
 
 
+def test_a_resumed_store_compares_each_upload_with_the_one_before_in_time(spark, tmp_path, output_dir):
+    send(tmp_path, 1, 5, ["a"])
+    register_dataset(spark, str(tmp_path), output_dir)
+    for upload in [(2, 1, ["b"]), (3, 6, ["a"]), (4, 2, ["b"]), (5, 7, ["b"])]:
+        send(tmp_path, *upload)
+    resumed, at_once = (
+        sorted(register_dataset(spark, str(tmp_path), folder).collect()) for folder in (output_dir, None)
+    )
+    assert [row.status for row in resumed] == [row.status for row in at_once]
+    assert [row.dataset_version for row in resumed] == [1, 2, 1, 2, 3]
+
+
 def test_only_a_newer_file_replaces_the_current_one(spark, tmp_path, output_dir):
     dataset = CurrentDataset(Store(spark, output_dir), max_pending=2)
     steps = [
@@ -89,10 +103,13 @@ def test_a_stage_says_what_it_lacks(spark, output_dir):
 def test_a_deployment_replaces_the_one_before(spark, tmp_path, output_dir):
     older = [row for row in sample_rows("model_versions") if row["model_version"] == 1]
     release.deploy_latest_model(spark, sample_dir(), output_dir)
+    foreign = Path(output_dir) / "deployment" / "notes.txt"
+    foreign.write_text("not the job's")
     data_dir = make_tables(tmp_path, model_versions=older)
     described = release.deploy_latest_model(spark, data_dir, output_dir).orderBy("feature_index")
     assert [row.feature for row in described.collect()] == older[0]["feature_names"]
     assert Store(spark, f"{output_dir}/deployment").read("trees").count() == 100
+    assert sorted(path.name[:9] for path in foreign.parent.iterdir()) == ["00000002-", "notes.txt"]
 
 
 @pytest.mark.parametrize("job", [release.deploy_latest_model, score_requests_batch])
