@@ -1,4 +1,4 @@
-"""The models of earlier campaigns, from the tables ``model_versions`` and ``model_trees``."""
+"""All model versions: those in ``model_versions`` and ``model_trees``, and those of a registry."""
 
 from dataclasses import dataclass
 
@@ -9,9 +9,11 @@ from pitchcast.errors import MissingInputError
 from pitchcast.functions.common import constant
 from pitchcast.models.ensemble import Ensemble
 from pitchcast.models.model import Model
+from pitchcast.models.registry import Registry
 from pitchcast.operators.encoding import Encoders
 from pitchcast.schema import TEXT_FEATURES
 from pitchcast.session import map_concurrently
+from pitchcast.sources.store import Commit, Store
 from pitchcast.sources.tables import collect_settings, read_table
 
 
@@ -22,13 +24,20 @@ class Catalog:
     spark: SparkSession
     data_dir: str
     entries: dict[int, Row]
+    commits: dict[int, Commit]
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "Catalog":
+    def load(cls, spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> "Catalog":
+        """The versions in the tables, and any further ones that training put in ``registry_dir``."""
         table = read_table(spark, data_dir, "model_versions")
         table = table.withColumn("registered_micros", F.unix_micros("registered_at"))
-        rows = sorted(collect_settings(table, "model_versions"), key=lambda row: row.model_version)
-        return cls(spark, data_dir, {row.model_version: row for row in rows})
+        entries = {row.model_version: row for row in collect_settings(table, "model_versions")}
+        stored = Registry(Store(spark, registry_dir)).commits() if registry_dir else {}
+        commits = {version: stored[version] for version in stored.keys() - entries.keys()}
+        for version, commit in commits.items():
+            micros = commit.details["registered_micros"]
+            entries[version] = Row(**commit.details["ensemble"], registered_micros=micros)
+        return cls(spark, data_dir, dict(sorted(entries.items())), commits)
 
     @property
     def versions(self) -> list[int]:
@@ -63,7 +72,12 @@ class Catalog:
         return F.coalesce(*live, F.lit(None)).cast("bigint")
 
     def classes(self, version: int) -> dict[str, list[str]]:
-        """The values that a version knows for each text feature, in training order."""
+        """The values that a version knows for each text feature, in training order.
+
+        A registry's encoders may be of any size, so only their most frequent values are listed.
+        """
+        if version in self.commits:
+            return {name: sorted(known) for name, known in self.encoders(version).common.items()}
         entry = self.entries[version]
         known = {each.feature: each.classes for each in entry.encoders if each.classes is not None}
         needed = [name for name in entry.feature_names if name in TEXT_FEATURES]
@@ -72,10 +86,14 @@ class Catalog:
         return {name: known[name] for name in TEXT_FEATURES if name in known}
 
     def encoders(self, version: int) -> Encoders:
+        if version in self.commits:
+            return self.model(version).encoders
         return Encoders.from_classes(self.spark, self.classes(version))
 
     def model(self, version: int) -> Model:
         """A version, ready to score. It is an error if its trees or encoders are absent."""
+        if version in self.commits:
+            return Model.load(self.commits[version])
         entry = self.entries[version]
         trees = read_table(self.spark, self.data_dir, "model_trees")
         trees = trees.where(F.col("model_version") == version).select("tree_no", "nodes")
@@ -88,8 +106,12 @@ class Catalog:
         """Several versions, loaded side by side."""
         return map_concurrently(self.spark, self.model, versions)
 
+    def copy_to(self, registry: Registry, version: int) -> None:
+        """Put a version into a registry, with its number and time."""
+        registry.adopt(self.model(version), self.entries[version].registered_micros)
+
 
-def newest_model(spark: SparkSession, data_dir: str) -> Model:
+def newest_model(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> Model:
     """The highest version in the catalog."""
-    catalog = Catalog.load(spark, data_dir)
+    catalog = Catalog.load(spark, data_dir, registry_dir)
     return catalog.model(catalog.newest)

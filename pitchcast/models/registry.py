@@ -1,12 +1,13 @@
 """The registry of trained models, and deployment from it."""
 
+import time
 from dataclasses import dataclass, replace
 
 from pyspark.sql import functions as F
 
 from pitchcast.functions.wording import registration_message
 from pitchcast.models.model import Model
-from pitchcast.sources.store import Store
+from pitchcast.sources.store import Commit, Store
 from pitchcast.sources.tables import small_table
 
 _ENTRY_SCHEMA = "model_version bigint, family string, f1_score double"
@@ -22,26 +23,48 @@ class Registry:
     store: Store
     earlier_version: int = 0
 
+    def commits(self) -> dict[int, Commit]:
+        """The stored versions by rising number."""
+        return {commit.details["model_version"]: commit for commit in self.store.current()}
+
+    def version_from(self, token: str) -> int | None:
+        """The highest version that stems from the training ``token``, if any does."""
+        commits = self.commits()
+        own = [version for version in commits if commits[version].details["training"] == token]
+        return max(own, default=None)
+
     def register(self, model: Model, f1_score: float, token: str) -> int:
         """Add a model and return its version.
 
         ``token`` names the training that gave the model. Nothing is added if the newest version
         stems from the same training; going back to an older one makes a new version.
         """
-        newest = self.store.latest().details if self.store.exists() else {}
+        newest = self._newest_details()
         if newest.get("training") == token:
             return newest["model_version"]
         version = max(self.earlier_version, newest.get("model_version", 0)) + 1
-        entry = (version, model.ensemble.family, f1_score)
-        message = registration_message(F.col("family"), F.col("f1_score"))
-        versions = small_table(self.store.spark, [entry], _ENTRY_SCHEMA).withColumns(
-            {"commit_message": message, "registered_at": F.now()}
-        )
-        details = {**replace(model, version=version).details, "training": token}
-        self.store.append({"versions": versions}, model.tables, details=details)
+        self._add(replace(model, version=version), time.time_ns() // 1000, f1_score, token)
         return version
 
+    def adopt(self, model: Model, registered_micros: int) -> None:
+        """Add a model under the number that it has, unless the registry is that far already."""
+        newest = self._newest_details()
+        if not newest or model.version > newest["model_version"]:
+            self._add(model, registered_micros, None, None)
+
     def deploy_newest(self, deployment: Store) -> Model:
         """Replace the deployment by the newest version, and load it from there."""
         newest = self.store.latest()
         return Model.load(Model.load(newest).save(deployment, token=newest.name))
+
+    def _newest_details(self) -> dict:
+        return self.store.latest().details if self.store.exists() else {}
+
+    def _add(self, model: Model, micros: int, f1_score: float | None, token: str | None) -> None:
+        entry = (model.version, model.ensemble.family, f1_score)
+        message = registration_message(F.col("family"), F.col("f1_score"))
+        versions = small_table(self.store.spark, [entry], _ENTRY_SCHEMA).withColumns(
+            {"commit_message": message, "registered_at": F.timestamp_micros(F.lit(micros))}
+        )
+        details = {**model.details, "training": token, "registered_micros": micros}
+        self.store.append({"versions": versions}, model.tables, details=details)

@@ -2,6 +2,7 @@
 
 Every job takes a session and the folder of the input tables, and returns a DataFrame. A job that
 stores something also takes ``output_dir``; without it, the job writes to a new folder under
-``spark.checkpoint.dir``. Each ``*_sql`` module states its neighbour's results in DuckDB SQL, and
-the tests compare the two.
+``spark.checkpoint.dir``. A job with ``registry_dir`` sees the models that training registered there
+as well as those in the tables. Each ``*_sql`` module states its neighbour's results in DuckDB SQL,
+and the tests compare the two.
 """

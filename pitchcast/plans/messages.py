@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchcast.functions.common import constant
 from pitchcast.models.catalog import Catalog
-from pitchcast.operators.messages import parse_messages
+from pitchcast.operators.messages import parse_messages, with_short_keys
 from pitchcast.schema import FEATURES
 from pitchcast.sources.tables import read_table
 
@@ -16,16 +16,19 @@ def align_message_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.where("is_object").select("message_id", *FEATURES).distinct()
 
 
-def feature_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_order_check(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """Tell whether each JSON object has the keys that the newest model expects, in its order."""
-    catalog = Catalog.load(spark, data_dir)
+    catalog = Catalog.load(spark, data_dir, registry_dir)
     expected = constant(catalog.feature_names(catalog.newest), "array<string>")
+    keys = F.json_object_keys(with_short_keys(F.col("payload")))
     in_order = F.array_intersect("keys", expected) == F.array_intersect(expected, "keys")
     is_complete = (F.size("missing_features") == 0) & (F.size("extra_keys") == 0)
     return (
         parse_messages(read_table(spark, data_dir, "request_messages"), features=())
         .where("is_object")
-        .withColumn("keys", F.array_remove(F.json_object_keys("payload"), "customer_id"))
+        .withColumn("keys", F.array_remove(keys, "customer_id"))
         .select(
             "message_id",
             F.array_except(expected, "keys").alias("missing_features"),

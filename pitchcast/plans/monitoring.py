@@ -23,9 +23,11 @@ _DISAGREEMENT_SCHEMA = (
 )
 
 
-def evaluate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_model_versions(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """Evaluate every model of the catalog on the labelled leads, in one scan of them."""
-    catalog, form = Catalog.load(spark, data_dir), Form.load(spark, data_dir)
+    catalog, form = Catalog.load(spark, data_dir, registry_dir), Form.load(spark, data_dir)
     catalog.require_a_model()
     leads = _labelled_leads(spark, data_dir)
     for model in catalog.models(catalog.versions):
@@ -60,9 +62,11 @@ def segment_metrics(spark: SparkSession, data_dir: str, model_dir: str | None =
     return values.groupBy("feature", segment).agg(*_confusion()).select("*", *scores())
 
 
-def tree_count_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_count_effect(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """Measure the newest boosted model after each of its trees, to see how many scoring needs."""
-    catalog, form = Catalog.load(spark, data_dir), Form.load(spark, data_dir)
+    catalog, form = Catalog.load(spark, data_dir, registry_dir), Form.load(spark, data_dir)
     boosted = [version for version, entry in catalog.entries.items() if entry.family == BOOSTING]
     if not boosted:
         raise MissingInputError(f"No {BOOSTING} model is registered in {data_dir}.")
@@ -76,9 +80,11 @@ def tree_count_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def version_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_disagreement(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """Count per product how the verdicts of the newest version and the one before it combine."""
-    catalog = Catalog.load(spark, data_dir)
+    catalog = Catalog.load(spark, data_dir, registry_dir)
     if len(catalog.versions) < 2:
         return small_table(spark, [], _DISAGREEMENT_SCHEMA)
     old, new = catalog.models(catalog.versions[-2:])

@@ -46,17 +46,21 @@ def quarantine_requests(
     return refused.where(F.isnotnull("reason"))
 
 
-def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_requests(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """Turn every request into the numbers that the newest model takes, flagging unseen text."""
-    form, catalog = _form_and_catalog(spark, data_dir)
+    form, catalog = _form_and_catalog(spark, data_dir, registry_dir)
     requests = _distinct_inputs(spark, data_dir)
     requests = requests.withColumn("n_defaults", count_true(map(is_missing, FEATURES)))
     return catalog.encoders(catalog.newest).encode(form.with_defaults(requests))
 
 
-def request_input_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_input_summary(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """List each value that a valid request sends to the newest model, and where it came from."""
-    form, catalog = _form_and_catalog(spark, data_dir)
+    form, catalog = _form_and_catalog(spark, data_dir, registry_dir)
     omitted = F.struct(*(is_missing(name).alias(name) for name in FEATURES))
     requests = form.valid(_distinct_inputs(spark, data_dir).withColumn("omitted", omitted))
 
@@ -71,9 +75,11 @@ def request_input_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.encoders(catalog.newest).with_codes(requests).select("request_id", inputs)
 
 
-def unseen_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def unseen_values(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """Report the text in requests that the newest model never saw, beside the values it knows."""
-    form, catalog = _form_and_catalog(spark, data_dir)
+    form, catalog = _form_and_catalog(spark, data_dir, registry_dir)
     requests = form.with_defaults(read_table(spark, data_dir, "score_requests"))
     encoders = catalog.encoders(catalog.newest)
     choices = constant(form.choices, _LISTS_BY_FEATURE)[F.col("feature")]
@@ -94,9 +100,11 @@ def unseen_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _form_and_catalog(spark: SparkSession, data_dir: str) -> list:
+def _form_and_catalog(spark: SparkSession, data_dir: str, registry_dir: str | None) -> list:
     return concurrently(
-        spark, lambda: Form.load(spark, data_dir), lambda: Catalog.load(spark, data_dir)
+        spark,
+        lambda: Form.load(spark, data_dir),
+        lambda: Catalog.load(spark, data_dir, registry_dir),
     )
 
 

@@ -57,9 +57,11 @@ def score_requests_batch(
     return both.select(*request, *_ANSWER)
 
 
-def score_with_version_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_version_at_time(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """Replay the valid requests, each with the model version that was live when it was made."""
-    catalog = Catalog.load(spark, data_dir)
+    catalog = Catalog.load(spark, data_dir, registry_dir)
     requests = Form.load(spark, data_dir).valid(read_table(spark, data_dir, "score_requests"))
     family = catalog.family_of(F.col("model_version"))
     return once_per_request(score_with_live_version(catalog, requests), *_SCORES).select(

@@ -46,10 +46,12 @@ def add_file(folder: Path | str, table: str, rows: Iterable[Mapping]) -> None:
     files.mkdir(parents=True, exist_ok=True)
     no = len(list(files.iterdir()))
     schema = pq.read_schema(f"{sample_dir()}/{table}.parquet")
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), files / f"part-{no}.parquet")
-    # A stream takes files by their time of change.
+    draft = files / "_draft"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
+    # A stream takes files by their time of change, and as soon as they have their name.
     changed_at = datetime(2025, 4, 1, tzinfo=UTC).timestamp() + no
-    os.utime(files / f"part-{no}.parquet", (changed_at, changed_at))
+    os.utime(draft, (changed_at, changed_at))
+    draft.rename(files / f"part-{no}.parquet")
 
 
 def make_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -89,6 +91,10 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def held_out(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows[rows.split == "test"]
+
+
 def f1_of(rows: pd.DataFrame, prediction: str = "prediction") -> float:
     hits = (rows[prediction] * rows.prod_taken).sum()
     return 2 * hits / (rows[prediction].sum() + rows.prod_taken.sum())
