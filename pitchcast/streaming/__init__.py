@@ -1,5 +1,5 @@
 """The Structured Streaming jobs.
 
 A job consumes the files that have arrived in its input table and returns its output table. Run
-again with the same ``output_dir``, it continues where it stopped.
+again with the same ``output_dir``, it continues where it stopped. ``serve_requests`` keeps running.
 """

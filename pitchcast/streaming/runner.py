@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pitchcast.functions.times import utc_day
 from pitchcast.session import checkpoint, concurrently
@@ -15,18 +15,24 @@ from pitchcast.sources.store import Workspace
 # Takes the rows of a micro-batch and its token. Spark repeats an unfinished micro-batch with the
 # same rows, and a commit under the same token does nothing.
 Sink = Callable[[DataFrame, str], object]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A named stream. Its progress is kept in its workspace, beside the tables that it writes."""
+    """A named stream. Its progress is kept in its workspace, beside the tables that it writes.
+
+    It ends once all that has arrived is done. With ``poll_seconds`` it keeps running instead, and
+    looks for new rows that often.
+    """
 
     workspace: Workspace
     name: str
+    poll_seconds: float | None = None
 
     def run(self, stream: DataFrame, sink: Sink) -> None:
         """Hand everything that has arrived to ``sink``, one micro-batch at a time."""
-        self._consume(stream, "append", lambda rows, no: sink(rows, self._token(no)))
+        wait_for(self._start(stream, "append", lambda rows, no: sink(rows, self._token(no))))
 
     def run_aggregate(self, totals: DataFrame, sink: Sink) -> None:
         """Hand ``sink`` the totals that each micro-batch changes.
@@ -34,37 +40,35 @@ class StreamJob:
         Spark saves its state only while a micro-batch is computed, so that happens even if the
         sink has the rows already.
         """
-        self._consume(totals, "update", lambda rows, no: sink(checkpoint(rows), self._token(no)))
+        wait_for(
+            self._start(totals, "update", lambda rows, no: sink(checkpoint(rows), self._token(no)))
+        )
 
     def run_without_repeats(
-        self,
-        stream: DataFrame,
-        key: str,
-        event_time: str,
-        transform: Callable[[DataFrame], DataFrame],
-        sink: Sink,
+        self, stream: DataFrame, key: str, event_time: str, transform: Transform, sink: Sink
     ) -> None:
         """Like ``run``, but each ``key`` reaches ``sink`` once, however late its copies arrive.
 
         ``transform`` works row by row and keeps ``key`` and ``event_time``. It runs first, so that
         only what the sink needs is shuffled.
         """
-        seen = _SeenKeys(f"{self._folder}/seen", key, event_time)
+        wait_for(self.start_without_repeats(stream, key, event_time, transform, sink))
+
+    def start_without_repeats(
+        self, stream: DataFrame, key: str, event_time: str, transform: Transform, sink: Sink
+    ) -> StreamingQuery:
+        """``run_without_repeats``, without waiting for the end."""
+        seen = SeenKeys(f"{self._folder}/seen", key, event_time)
 
         def process(batch: DataFrame, no: int) -> None:
-            rows = checkpoint(transform(batch).dropDuplicates([key]))
-            first_day, last_day = seen.days_of(rows)
-            if last_day is None:
-                sink(rows, self._token(no))
-                return
-            new = seen.only_new(rows, no, first_day, last_day)
+            new = checkpoint(transform(batch).dropDuplicates([key]))
+            if (earlier := seen.before(no, new)) is not None:
+                new = checkpoint(new.join(earlier, key, "anti"))
             concurrently(
-                new.sparkSession,
-                lambda: seen.add(new, no, last_day),
-                lambda: sink(new, self._token(no)),
+                new.sparkSession, lambda: seen.add(no, new), lambda: sink(new, self._token(no))
             )
 
-        self._consume(stream, "append", process)
+        return self._start(stream, "append", process)
 
     @property
     def _folder(self) -> str:
@@ -73,54 +77,51 @@ class StreamJob:
     def _token(self, batch_no: int) -> str:
         return f"{self.name}/{batch_no}"
 
-    def _consume(
+    def _start(
         self, stream: DataFrame, output_mode: str, process: Callable[[DataFrame, int], object]
-    ) -> None:
-        query = (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self._folder}/checkpoint")
-            .trigger(availableNow=True)
-            .foreachBatch(process)
-            .start()
-        )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    ) -> StreamingQuery:
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
+        writer = writer.option("checkpointLocation", f"{self._folder}/checkpoint")
+        if self.poll_seconds is None:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{self.poll_seconds} seconds").start()
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Block until a stream ends or fails. An interruption stops it."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @dataclass(frozen=True)
-class _SeenKeys:
-    """The keys that have passed, as a table with a folder per micro-batch.
+class SeenKeys:
+    """The keys that have passed, as a table with a folder per day of their event time.
 
     A watermark would drop late rows, and streaming state without one grows for ever and sends all
-    copies of a key to one task. Copies share their event time, so a micro-batch needs only those
-    stored keys that fall on its own days.
+    copies of a key to one task. Copies share their event time, so a micro-batch lists and reads
+    only the days that it has rows of, however old the stream is.
     """
 
     path: str
     key: str
     event_time: str
 
-    def days_of(self, rows: DataFrame) -> tuple[date | None, date | None]:
-        day = utc_day(self.event_time)
-        return rows.agg(F.min(day), F.max(day)).first()
-
-    def only_new(
-        self, rows: DataFrame, batch_no: int, first_day: date, last_day: date
-    ) -> DataFrame:
-        """The rows that no earlier micro-batch had. A stopped attempt at this one doesn't count."""
-        if not files.exists(rows.sparkSession, self.path):
-            return rows
-        schema = f"{self.key} bigint, day date, last_day date, batch_no bigint"
-        earlier = (
-            rows.sparkSession.read.schema(schema)
-            .parquet(self.path)
-            .where((F.col("batch_no") < batch_no) & (F.col("last_day") >= first_day))
-            .where(F.col("day").between(first_day, last_day))
-        )
-        return checkpoint(rows.join(earlier, self.key, "anti"))
+    def before(self, batch_no: int, rows: DataFrame) -> DataFrame | None:
+        """The keys of earlier micro-batches on the days of ``rows``; None if those days are new.
 
-    def add(self, rows: DataFrame, batch_no: int, last_day: date) -> None:
-        keys = rows.select(self.key, utc_day(self.event_time).alias("day"))
-        keys.write.parquet(f"{self.path}/last_day={last_day}/batch_no={batch_no}", mode="append")
+        What a stopped attempt at this micro-batch has left does not count.
+        """
+        spark, days = rows.sparkSession, rows.select(utc_day(self.event_time)).distinct().collect()
+        folders = [f"{self.path}/day={day}" for (day,) in days]
+        if not (folders := [folder for folder in folders if files.exists(spark, folder)]):
+            return None
+        stored = spark.read.schema(f"{self.key} bigint, batch_no bigint").parquet(*folders)
+        return stored.where(F.col("batch_no") < batch_no)
+
+    def add(self, batch_no: int, rows: DataFrame) -> None:
+        """Note the keys of a micro-batch."""
+        marks = {"day": utc_day(self.event_time), "batch_no": F.lit(batch_no).cast("bigint")}
+        keys = rows.withColumns(marks).select(self.key, *marks).hint("rebalance", "day")
+        keys.write.partitionBy("day").parquet(self.path, mode="append")

@@ -1,21 +1,28 @@
-"""Scoring requests as they arrive. The model is loaded once; a new one takes a restart."""
+"""Scoring requests as they arrive. Each model is loaded once."""
+
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pitchcast.models.grid import Setting, boosting
-from pitchcast.models.scorer import Scorer, latest_per_customer
+from pitchcast.models.model import Model
+from pitchcast.models.scorer import Scorer, is_valid, latest_per_customer
+from pitchcast.operators.form import Form
 from pitchcast.plans.preparation import prepare_leads
 from pitchcast.plans.training import fit_model
+from pitchcast.schema import FEATURES
 from pitchcast.sources.keyed_table import KeyedTable
-from pitchcast.sources.store import Routed, Workspace
+from pitchcast.sources.store import Commit, Routed, Workspace
 from pitchcast.sources.tables import stream_table
-from pitchcast.streaming.runner import StreamJob
+from pitchcast.streaming.runner import StreamJob, wait_for
 
 SERVED_BOOSTING = boosting(n_estimators=100, max_depth=3)
 _MESSAGE = ("message_id", "status", "violations")
 _ANSWER = ("model_version", "probability", "prediction", "verdict")
 _SCORES = ("probability", "prediction")
+_REQUEST = ("request_id", "model_version", "status")
 
 
 def score_messages_stream(
@@ -98,3 +105,60 @@ def stream_latest_customer_score(
         table.upsert,
     )
     return table.read()
+
+
+def serve_requests(
+    spark: SparkSession, data_dir: str, output_dir: str, poll_seconds: int = 5
+) -> DataFrame:
+    """Keep scoring requests with the newest model in ``registry``, until the stream is stopped."""
+    workspace = Workspace.open(spark, output_dir)
+    requests = stream_table(spark, data_dir, "score_requests")
+    wait_for(start_serving(workspace, requests, Form.load(spark, data_dir), poll_seconds))
+    return served_answers(workspace)
+
+
+def start_serving(
+    workspace: Workspace, requests: DataFrame, form: Form, poll_seconds: float
+) -> StreamingQuery:
+    """Start a stream that stays running, and takes up each version that ``registry`` gains.
+
+    ``answers`` gets the tables ``scored`` and ``quarantine``, which can be read meanwhile. A request
+    is answered once, by the version that was newest when its first copy arrived.
+    """
+    registry, answers = workspace.store("registry"), workspace.store("answers")
+    tables = {
+        "scored": [*_REQUEST, "requested_at", "n_unseen", *_SCORES],
+        "quarantine": [*_REQUEST, "requested_at", "violations", "inputs"],
+    }
+
+    @lru_cache(maxsize=1)
+    def scorer(version: Commit) -> Scorer:
+        return Scorer(form, Model.load(version))
+
+    def score(batch: DataFrame) -> DataFrame:
+        live = scorer(registry.latest())
+        answered = live.score_all(batch).withColumns(
+            {
+                "model_version": F.lit(live.model.version).cast("bigint"),
+                "status": F.when(is_valid(), "scored").otherwise("invalid"),
+                "n_unseen": F.array_size("unseen"),
+                "inputs": F.when(~is_valid(), F.struct(*FEATURES)),
+            }
+        )
+        return answered.select(*tables["scored"], "violations", "inputs")
+
+    def save(rows: DataFrame, token: str) -> None:
+        destination = F.when(is_valid(), "scored").otherwise("quarantine")
+        answers.append(Routed(rows, destination, tables), token=token)
+
+    # Loading the first model now reports an empty registry to the caller, not inside the stream.
+    scorer(registry.latest())
+    job = StreamJob(workspace, "answers", poll_seconds)
+    return job.start_without_repeats(requests, "request_id", "requested_at", score, save)
+
+
+def served_answers(workspace: Workspace) -> DataFrame:
+    """One row for each request that has been answered so far, 'scored' or 'invalid'."""
+    scored, refused = map(workspace.store("answers").read, ("scored", "quarantine"))
+    both = scored.unionByName(refused, allowMissingColumns=True)
+    return both.select(*_REQUEST, "n_unseen", *_SCORES)

@@ -5,15 +5,23 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pitchcast.errors import MissingInputError
+from pitchcast.models.catalog import Catalog
 from pitchcast.models.grid import boosting
+from pitchcast.models.model import Model
+from pitchcast.models.registry import Registry
+from pitchcast.operators.form import Form
 from pitchcast.plans.training import saved_model_scores
 from pitchcast.sources import files
-from pitchcast.sources.store import Store
+from pitchcast.sources.store import Store, Workspace
+from pitchcast.sources.tables import small_table, stream_table
 from pitchcast.streaming import ingest, ingest_sql, reports, reports_sql, serving, serving_sql
+from pitchcast.streaming.runner import SeenKeys
 from tests.support import (
     ONE_FILE_PER_BATCH,
     add_file,
     assert_matches_sql,
+    at,
     make_tables,
     sample_dir,
     sample_rows,
@@ -93,3 +101,55 @@ def test_a_fresh_model_is_reused_and_scores_as_in_a_batch(spark, tmp_path, outpu
     assert Store(spark, f"{output_dir}/model").latest().number == 1
     in_batch = saved_model_scores(spark, sample_dir(), setting=setting)
     assert sorted(streamed.collect()) == sorted(in_batch.collect())
+
+
+def test_a_late_row_reads_only_the_keys_of_its_own_day(spark, output_dir):
+    def rows(*days):
+        return small_table(spark, [(day, at(day, 23)) for day in days], "id long, sent timestamp")
+
+    seen = SeenKeys(output_dir, "id", "sent")
+    seen.add(0, rows(*range(1, 9)))
+    seen.add(1, rows(9))
+    earlier = seen.before(1, rows(1, 8, 9, 10))
+    assert {path.split("/")[-2][-2:] for path in earlier.inputFiles()} == {"01", "08", "09"}
+    assert sorted(row.id for row in earlier.collect()) == [1, 8]
+    assert seen.before(2, rows(20)) is None
+
+
+def test_serving_stays_running_takes_up_new_versions_and_resumes(spark, tmp_path, monkeypatch):
+    workspace, catalog = Workspace.open(spark), Catalog.load(spark, sample_dir())
+    registry, data_dir = Registry(workspace.store("registry")), str(tmp_path)
+    first, second, third = shuffled_parts("score_requests", 3)
+    loaded, load = [], Model.load
+    monkeypatch.setattr(Model, "load", lambda commit: loaded.append(commit) or load(commit))
+
+    def start():
+        requests = stream_table(spark, data_dir, "score_requests")
+        return serving.start_serving(workspace, requests, Form.load(spark, sample_dir()), 0.1)
+
+    def deliver(query, rows):
+        add_file(data_dir, "score_requests", rows)
+        # The first wait may end on a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+    add_file(data_dir, "score_requests", [])
+    with pytest.raises(MissingInputError, match="registry"):
+        start()
+    catalog.copy_to(registry, 1)
+    query = start()
+    try:
+        deliver(query, first)
+        catalog.copy_to(registry, 4)
+        deliver(query, second[:300])
+        deliver(query, second[300:])
+        assert query.isActive and len(loaded) == 2
+        query.stop()
+        catalog.copy_to(registry, 5)
+        deliver(query := start(), first + third)
+    finally:
+        query.stop()
+    arrivals = [(third, 5), (second, 4), (first, 1)]
+    expected = {row["request_id"]: version for rows, version in arrivals for row in rows}
+    answers = serving.served_answers(workspace).select("request_id", "model_version")
+    assert sorted(answers.collect()) == sorted(expected.items())
