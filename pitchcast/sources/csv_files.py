@@ -9,10 +9,12 @@ from pyspark.sql.types import StructType
 from pitchcast.errors import MissingInputError
 from pitchcast.functions.cells import split_cells
 from pitchcast.functions.common import constant
+from pitchcast.operators.joins import lookup_join
 from pitchcast.operators.records import RECORD_COLUMNS
-from pitchcast.operators.windows import with_rank
-from pitchcast.session import checkpoint
+from pitchcast.operators.windows import with_totals
+from pitchcast.session import write_and_reread
 from pitchcast.sources import files
+from pitchcast.sources.tables import small_table
 
 # Index columns left by an export; '_c0' is what Spark calls a column with an empty name.
 _UNNAMED = re.compile(r"Unnamed|_c\d+$")
@@ -25,31 +27,64 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return texts.select(*(texts[name].cast(schema[name].dataType) for name in named))
 
 
-def read_as_uploads(spark: SparkSession, path: str, message: str) -> tuple[DataFrame, DataFrame]:
-    """A CSV file, or all those below a folder, as rows for ``uploads`` and ``upload_lines``.
+def read_as_uploads(
+    spark: SparkSession, path: str, message: str, pattern: str = "*.csv"
+) -> tuple[DataFrame, DataFrame]:
+    """The files at any depth of a folder, or one file, as rows for ``uploads`` and ``upload_lines``.
 
-    A file is identified by its path and the time of its last change. Large files are read in
-    blocks by several tasks. Header names that differ from the usual ones only in case and
-    underscores, such as 'MonthlyIncome', get the usual spelling.
+    A file counts if its name matches ``pattern``, also if it is empty; names that start with a dot
+    or an underscore are hidden. It is identified by its path within the folder and the time of its
+    last change. LF, CRLF and CR end a line, and a leading byte order mark is dropped. Large files
+    are read in blocks by several tasks.
     """
     if not files.exists(spark, path):
         raise MissingInputError(f"No CSV files at {path}: the path was not found.")
-    text = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV,csv.gz}")
+    text = spark.read.text(files.literal(path), recursiveFileLookup=True, pathGlobFilter=pattern)
+    root = files.absolute_path(spark, path).rstrip("/")
     located = text.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_path").alias("url"),
         F.col("_metadata.file_modification_time").alias("uploaded_at"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
-    numbered = with_rank(located, ["file_path"], ["block", "place"], "line_no")
-    numbered = checkpoint(numbered.withColumn("upload_id", F.xxhash64("file_path", "uploaded_at")))
-    uploads = numbered.select(
-        "upload_id", "file_path", F.lit(message).alias("commit_message"), "uploaded_at"
+    located = write_and_reread(located, "csv-lines")
+    blocks = located.groupBy("url", "uploaded_at", "block").agg(
+        F.min("place").alias("first"), F.count("*").alias("n_lines")
     )
+    blocks = with_totals(blocks, ["url"], ["block"], F.col("n_lines"))
+    blocks = blocks.withColumn("file_path", _relative_path(F.col("url"), root))
+    upload_id = F.xxhash64("file_path", "uploaded_at").alias("upload_id")
+
+    # A task reads a block in one go, so a line's number is its place plus a shift per block.
+    shift = (F.col("before") - F.col("first")).alias("shift")
+    lines = lookup_join(located, blocks.select("url", "block", upload_id, shift), ["url", "block"])
+    line_no = (F.col("place") + F.col("shift")).cast("int").alias("line_no")
+
+    # Spark lists empty files but does not scan them, so they count as sent just now.
+    listed = small_table(spark, zip(text.inputFiles()), "url string")
+    listed = listed.select(_relative_path(F.col("url"), root).alias("file_path"))
+    uploads = listed.join(blocks.where("before = 0"), "file_path", "left").select(
+        upload_id,
+        "file_path",
+        F.lit(message).alias("commit_message"),
+        F.coalesce("uploaded_at", F.now()).alias("uploaded_at"),
+    )
+    return uploads, lines.select("upload_id", line_no, "line_text")
+
+
+def with_usual_headers(lines: DataFrame) -> DataFrame:
+    """Respell header names that differ from the usual only in case and underscores: 'CityTier'."""
     line_text = F.when(F.col("line_no") == 0, _usual_header()).otherwise(F.col("line_text"))
-    lines = numbered.select("upload_id", F.col("line_no").cast("int"), line_text.alias("line_text"))
-    return uploads.distinct(), lines
+    return lines.withColumn("line_text", line_text)
+
+
+def _relative_path(url: Column, root: str) -> Column:
+    """The place below ``root`` that a file's URL names, or the file's name if it is the root."""
+    encoded = F.regexp_replace(url, "^[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    below = F.substr(path, F.lit(len(root) + 2))
+    return F.when(path == root, F.substring_index(path, "/", -1)).otherwise(below)
 
 
 def _usual_header() -> Column:

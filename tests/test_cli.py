@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql.types import StructType
 
 from pitchcast.cli import main
+from pitchcast.errors import MissingInputError
+from pitchcast.plans.uploads import import_csv_files
 from pitchcast.sources.csv_files import read_export
 from pitchcast.sources.tables import read_table
 from tests.support import settings
@@ -24,7 +26,8 @@ def test_csv_files_become_typed_records(spark, tmp_path):
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         for _ in range(2):
-            assert main(["import_csv_files", f"--data-dir={data_dir}", f"--csv-path={folder}"]) == 0
+            options = [f"--data-dir={data_dir}", f"--csv-path={folder}", "--respell-headers"]
+            assert main(["import_csv_files", *options]) == 0
     assert read_table(spark, str(data_dir), "uploads").count() == 1
 
     assert main(["read_raw_csv", f"--data-dir={data_dir}", f"--result-dir={result_dir}"]) == 0
@@ -35,6 +38,29 @@ def test_csv_files_become_typed_records(spark, tmp_path):
     ]
 
 
+def test_paths_and_lines_are_imported_as_they_are(spark, tmp_path):
+    folder = tmp_path / "in [1] %20"
+    contents = {
+        "k=v/a+b %20 [x].csv": "\ufeffAge\r\r\n\ufeff1\u2028\x85\n\nlast",
+        "empty.csv": "",
+        "mark.csv": "\ufeff",
+        "old.csv.bak": "skipped",
+    }
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    found = import_csv_files(spark, str(tmp_path / "tables"), str(folder)).collect()
+    lines = enumerate(["Age", "", "\ufeff1\u2028\x85", "", "last"])
+    assert sorted((row.file_path, row.line_no, row.line_text) for row in found) == [
+        ("empty.csv", -1, None),
+        *(("k=v/a+b %20 [x].csv", *line) for line in lines),
+        ("mark.csv", -1, None),
+    ]
+    assert len({row.upload_id for row in found}) == 3
+    with pytest.raises(MissingInputError, match="not found"):
+        import_csv_files(spark, str(tmp_path / "tables"), str(tmp_path / "absent"))
+
+
 def test_an_export_is_read_without_its_unnamed_columns(spark, tmp_path):
     (tmp_path / "X_train.csv").write_text(",Unnamed: 0,age\n0,0,41.5\n")
     rows = read_export(spark, str(tmp_path / "X_train.csv"), StructType.fromDDL("age double"))
