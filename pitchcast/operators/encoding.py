@@ -97,6 +97,12 @@ class Encoders:
         """The most frequent value of each feature in the rows that were fitted."""
         return {feature: next(iter(known), None) for feature, known in self.common.items()}
 
+    def renamed(self, names: Mapping[str, str]) -> "Encoders":
+        """The same dictionaries under other feature names."""
+        feature = constant(dict(names), "map<string, string>")[F.col("feature")]
+        common = {names[name]: known for name, known in self.common.items()}
+        return Encoders(self.table.withColumn("feature", feature), common)
+
     def restricted_to(self, choices: Mapping[str, Sequence[str]]) -> "Encoders":
         """Encoders without their long tails, for rows known to hold nothing but ``choices``."""
         if not self.long_tailed:

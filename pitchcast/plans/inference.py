@@ -1,8 +1,9 @@
-"""Raw files whose columns are not known beforehand: their types, gaps and preparation."""
+"""Raw files whose columns are not known beforehand: their types, gaps, preparation and use."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchcast.errors import MissingInputError
 from pitchcast.functions.cells import (
     FALSE_WORDS,
     TRUE_WORDS,
@@ -12,13 +13,21 @@ from pitchcast.functions.cells import (
     to_number,
     unless_marker,
 )
+from pitchcast.functions.common import constant
+from pitchcast.models.fitting import Examples, fit
+from pitchcast.models.grid import Setting
+from pitchcast.models.model import Model
 from pitchcast.operators.encoding import assign_codes
 from pitchcast.operators.imputation import grouped_medians, most_frequent
+from pitchcast.operators.inferred import InferredFeatures, is_dropped
 from pitchcast.operators.joins import lookup_join
-from pitchcast.operators.records import RECORD_KEY, cells_of, headers_of
+from pitchcast.operators.records import RECORD_KEY, cells_of, headers_of, is_sound, parse_records
+from pitchcast.operators.splitting import EXPERIMENT_SEED, SPLITS, Strata, random_split
+from pitchcast.plans.training import BEST_BOOSTING
 from pitchcast.schema import LABEL
-from pitchcast.session import checkpoint
-from pitchcast.sources.store import Workspace
+from pitchcast.session import checkpoint, write_and_reread
+from pitchcast.sources.datasets import latest_lines
+from pitchcast.sources.store import Commit, Routed, Workspace
 from pitchcast.sources.tables import read_table
 
 _COLUMN = ("upload_id", "column_name")
@@ -29,7 +38,7 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = cells_of(read_table(spark, data_dir, "upload_lines"))
     inferred_type = F.col("inferred_type")
     treatment = (
-        F.when(_is_dropped(), "drop")
+        F.when(is_dropped(F.col("column_name")), "drop")
         .when(F.col("column_name") == LABEL, "label")
         .when(inferred_type == "boolean", "keep")
         .when(inferred_type == "text", "encode")
@@ -74,6 +83,51 @@ def prepare_by_inferred_types(
     return _code_cells(lines, columns, encoders)
 
 
+def train_on_inferred_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    setting: Setting = BEST_BOOSTING,
+) -> DataFrame:
+    """Train on all columns that the current labelled files have, and score their records.
+
+    ``processed`` gets the train and test sets and the encoders. ``model`` gets the model with its
+    own feature list, kinds and fill values; the scores come from the copy that loads from there.
+    """
+    workspace = Workspace.open(spark, output_dir)
+    lines = latest_lines(*(read_table(spark, data_dir, name) for name in ("uploads", "upload_lines")))
+    headers = checkpoint(headers_of(lines).where(F.array_contains("names", LABEL)))
+    records = parse_records(lines, headers).where(is_sound())
+    records = write_and_reread(records.select(*RECORD_KEY, "line_text", LABEL), "records")
+    strata = Strata.of(records)
+    if not strata.total:
+        raise MissingInputError(f"No current file has a {LABEL} column and a sound record.")
+    split = random_split(records, strata, RECORD_KEY, EXPERIMENT_SEED)
+    records = records.withColumns({"split": split, LABEL: strata.label})
+
+    features = InferredFeatures.fit(records, headers)
+    described = {"kinds": features.kinds, "fills": features.fills}
+    columns = dict.fromkeys(SPLITS, [*RECORD_KEY, LABEL, "inputs"])
+    sets = Routed(features.with_inputs(records, headers), F.col("split"), columns)
+    encoders = {"encoders": features.encoders.table}
+    train = workspace.store("processed").replace(sets, encoders, details=described).read("train")
+    inputs = {name: F.col("inputs")[no] for no, name in enumerate(features.kinds)}
+    model = Model(fit(Examples.of(train, RECORD_KEY, inputs=inputs), setting), features.encoders)
+    saved = workspace.store("model").replace(model.tables, details=model.details | described)
+    return score_records(saved, records, headers).select(
+        *RECORD_KEY, LABEL, "feature_names", "inputs", "split", "probability", "prediction"
+    )
+
+
+def score_records(saved: Commit, records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Score lines of any files with a model from ``train_on_inferred_columns``."""
+    model = Model.load(saved)
+    features = InferredFeatures(saved.details["kinds"], saved.details["fills"], model.encoders)
+    names = constant(model.ensemble.feature_names, "array<string>")
+    aligned = features.with_inputs(records, headers).withColumn("feature_names", names)
+    return model.ensemble.score(aligned, F.col("inputs"))
+
+
 def _code_cells(lines: DataFrame, columns: DataFrame, encoders: DataFrame) -> DataFrame:
     """Types and fill values travel with the header, so only text cells have to meet a table."""
     fitted = F.struct("column_name", F.struct("inferred_type", "median", "mode"))
@@ -96,15 +150,10 @@ def _code_cells(lines: DataFrame, columns: DataFrame, encoders: DataFrame) -> Da
 
 def _kept_cells(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The cells of the columns that are not dropped; null where missing."""
-    cells = cells_of(lines, headers).where(~_is_dropped())
+    cells = cells_of(lines, headers).where(~is_dropped(F.col("column_name")))
     return cells.withColumn("cell", unless_marker(F.col("cell")))
 
 
-def _is_dropped() -> Column:
-    name = F.col("column_name")
-    return name.isin("", "customer_id") | name.startswith("Unnamed")
-
-
 def _inferred_type() -> Column:
     """An aggregate over a column's cells, in which missing ones are null."""
     cell = F.col("cell")
