@@ -112,11 +112,11 @@ def fit_language_model(
     most ``examples_per_language`` of its distinct texts, picked by their hash. An empty table gives
     a model that knows no language.
     """
-    examples = examples.select("lang", "text").where(F.col("lang").isNotNull())
-    sizes = examples.groupBy("lang").count().take(MAX_CENTROIDS + 1)
+    is_usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    examples = examples.select("lang", "text").where(is_usable)
+    sizes = examples.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_CENTROIDS + 1)
     if len(sizes) * centroids_per_language > MAX_CENTROIDS:
         raise UnusableDataError(f"The languages need more than {MAX_CENTROIDS} centroids.")
-    examples = examples.where(F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(examples)
 
     shares = [(lang, _SAMPLE_MARGIN * examples_per_language / size) for lang, size in sizes]
