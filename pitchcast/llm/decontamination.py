@@ -31,7 +31,7 @@ ERROR_RATE = 0.2
 MIN_WORDS = 5
 BLOCK_BYTES = 4 << 20
 # Kana and ideographs are written without spaces, so each counts as a word.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 _LEAK = pa.schema(
     {
@@ -153,9 +153,9 @@ class _PieceIndex:
             item_id, pattern, budget = self._items[item_no]
             spans = _merged((at - budget, at + len(pattern) + budget) for at in sorted(starts))
             distance, last_word = min(
-                (distance, position)
+                (distance, start + step)
                 for start, stop in spans
-                for position, distance in enumerate(end_distances(pattern, words[start:stop]), start)
+                for step, distance in enumerate(end_distances(pattern, words[start:stop]))
             )
             if distance <= budget:
                 yield {"item_id": item_id, "distance": distance, "last_word": last_word}

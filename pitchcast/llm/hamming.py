@@ -52,7 +52,8 @@ def near_links(fingerprints: DataFrame, radius: int, max_bucket: int = MAX_BUCKE
 
 def _divide(entries: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Replace each entry by one for every narrower set of free bits."""
-    narrower = constant({mask: _narrower(mask, radius) for mask in masks}, "map<string,array<long>>")
+    by_mask = {mask: _narrower(mask, radius) for mask in masks}
+    narrower = constant(by_mask, "map<string, array<long>>")
     free = F.explode(narrower[F.col("free").cast("string")]).alias("free")
     fixed = F.col("fingerprint").bitwiseAND(F.bitwise_not("free"))
     return entries.select("fingerprint", free).withColumn("fixed", fixed)

@@ -169,7 +169,7 @@ class Lattice:
     def draw(self, words: np.ndarray, starts: np.ndarray, uniform: np.ndarray) -> np.ndarray:
         """Sample a path through each of ``words``, which begin at the byte positions ``starts``.
 
-        ``uniform`` has a random number per byte. Returns per byte the edge that starts there, or -1.
+        ``uniform`` has a random number per byte. Returns the edge that starts at each byte, or -1.
         """
         taken = np.full(len(uniform), -1, np.int32)
         for first in range(0, len(words), _WORDS_PER_STEP):

@@ -30,6 +30,7 @@ LONG_TEMPLATE = 4 * WINDOW
 # Template text per scan of the documents, which bounds the broadcast index.
 PASS_CHARS = 200_000
 _MAX_ROWS, _MAX_HASHES = 3, 96
+_TEMPLATE_SCHEMA = "template int, license string, text string"
 
 
 class Banding(NamedTuple):
@@ -92,7 +93,7 @@ def scan_licenses(
         n_chars += len(template.text or "")
     matches = []
     for rows in passes.values():
-        known = _with_shingles(small_table(spark, rows, "template int, license string, text string"))
+        known = _with_shingles(small_table(spark, rows, _TEMPLATE_SCHEMA))
         passages = _candidate_passages(probes, _index(known, short, long), min_containment)
         matches.append(_verify(passages, known, min_containment))
     return _best_per_license(reduce(DataFrame.unionByName, matches))

@@ -93,7 +93,9 @@ def _without_lines(text: Column, runs: Column) -> Column:
         starts = F.array_prepend(runs["stop"], 0)
         stops = F.array_append(runs["start"], F.size(lines))
         kept = F.zip_with(
-            starts, stops, lambda start, stop: F.slice(lines, start + 1, F.greatest(stop, start) - start)
+            starts,
+            stops,
+            lambda start, stop: F.slice(lines, start + 1, F.greatest(stop, start) - start),
         )
         return F.array_join(F.flatten(kept), "\n")
 

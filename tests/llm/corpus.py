@@ -43,7 +43,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9005, prose(2, 40)),
         (9005, prose(3, 40)),
         (None, prose(4, 40)),
-        (-7, "Ünï 梦 🙂 ▁ İ  x  y\x00 <|endoftext|> end. "),
+        (-7, "Ünï 梦 🙂 ▁ İ\u00a0 x\u2028 y\x00 <|endoftext|> end. "),
     ]
 
 

@@ -32,7 +32,9 @@ def test_every_stage_takes_effect(spark, data_dir):
         70: f"{native(70)} {native(500, 25)}",
         None: native(80),
     }
-    rows = [(no, text, None if no == 42 else "xx", None, len(text or "")) for no, text in texts.items()]
+    rows = [
+        (no, text, None if no == 42 else "xx", None, len(text or "")) for no, text in texts.items()
+    ]
     docs = documents(spark, [*rows, rows[2]], SCHEMA)
     columns, ids, gone = docs.dtypes, set(texts), {}
     *filters, (_, encode) = corpus_pipeline.STAGES

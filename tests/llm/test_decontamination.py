@@ -51,7 +51,8 @@ def test_every_passage_within_the_budget_is_found_in_blocks(spark):
         leaks = [(no, *best) for no, best in enumerate(closest) if best[0] <= len(items[no]) // 5]
         rows.append((doc_id, " ".join(words)))
         expected.append((doc_id, bool(leaks), leaks))
-    docs, benchmark = documents(spark, rows), documents(spark, enumerate(map(" ".join, items)), ITEMS)
+    docs = documents(spark, rows)
+    benchmark = documents(spark, enumerate(map(" ".join, items)), ITEMS)
     report = contamination_report(docs, find_leaks(docs, benchmark, block_bytes=300))
     assert sorted(report.collect()) == expected
     assert len({row[1] for row in expected}) == 2

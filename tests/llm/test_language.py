@@ -28,7 +28,8 @@ def is_held_out(row):
 
 def test_held_out_documents_get_their_language_without_their_label(spark, tmp_path):
     docs = sample_rows("documents", "sf0.01")
-    add_file(tmp_path, "documents", [row | {"lang": "xx"} if is_held_out(row) else row for row in docs])
+    mislabelled = [row | {"lang": "xx"} if is_held_out(row) else row for row in docs]
+    add_file(tmp_path, "documents", mislabelled)
     found = {row.doc_id: row for row in identify_languages(spark, str(tmp_path)).collect()}
     assert all(found[row["doc_id"]].held_out == is_held_out(row) for row in docs)
     assert all(0 <= row.score <= 1 and row.lang_pred != "xx" for row in found.values())

@@ -36,7 +36,8 @@ def test_each_wording_is_found_as_itself_at_every_alignment(spark):
         for no, (each, shift) in cases
     ]
     assert sorted(scan_licenses(documents(spark, rows)).collect()) == [
-        (no, each.license, 1.0, shift * 5, len(shingles(each.text)) + 2) for no, (each, shift) in cases
+        (no, each.license, 1.0, shift * 5, len(shingles(each.text)) + 2)
+        for no, (each, shift) in cases
     ]
 
 
@@ -70,7 +71,8 @@ def test_odd_rows_ties_and_empty_tables(spark):
 
 def test_the_job_finds_every_notice_without_python(spark, capsys):
     found = document_licenses(spark, sample_dir("sf0.01"))
-    texts = {row["doc_id"]: set(shingles(row["text"])) for row in sample_rows("documents", "sf0.01")}
+    docs = sample_rows("documents", "sf0.01")
+    texts = {row["doc_id"]: set(shingles(row["text"])) for row in docs}
     assert sorted(row[:2] for row in found.collect()) == sorted(
         (doc_id, template.license)
         for template in TEMPLATES

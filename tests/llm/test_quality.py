@@ -37,17 +37,19 @@ def test_held_out_documents_are_told_apart(spark, tmp_path):
 
 
 def test_a_balanced_corpus_gives_the_analysis_of_variance(spark):
-    draw, hosts, paths, n = random.Random(1), {"a": 0.3, "b": 0.5, "c": 0.7}, {"x": -0.1, "y": 0.1}, 5
+    hosts, paths = {"a": 0.3, "b": 0.5, "c": 0.7}, {"x": -0.1, "y": 0.1}
+    draw, n = random.Random(1), 5
     scores = {
         (host, path): [rate + shift + draw.uniform(-0.15, 0.15) for _ in range(n)]
         for host, rate in hosts.items()
         for path, shift in paths.items()
     }
     means = {host: [fmean(scores[host, path]) for path in paths] for host in hosts}
-    within, of_path_means = fmean(map(variance, scores.values())), fmean(map(variance, means.values()))
+    within = fmean(map(variance, scores.values()))
+    of_path_means = fmean(map(variance, means.values()))
     between_paths = of_path_means - within / n
     between_hosts = variance(map(fmean, means.values())) - of_path_means / len(paths)
-    overall, own, rest = fmean(map(fmean, means.values())), scores["a", "x"][0], scores["a", "x"][1:]
+    overall, (own, *rest) = fmean(map(fmean, means.values())), scores["a", "x"]
     host_prior = fmean(
         [overall, fmean(rest), means["a"][1]],
         [1 / between_hosts, 1 / (between_paths + within / (n - 1)), 1 / of_path_means],
@@ -83,7 +85,7 @@ def test_urls_give_hosts_and_folders(spark):
 def test_odd_rows_and_labels_get_a_score(spark):
     docs = documents(spark, odd_rows())
     labels = [(9005, 1), (9005, 1), (9004, 1), (-7, 0), (9001, 1), (None, 0), (9002, None)]
-    classifier = fit_quality_classifier(docs, small_table(spark, labels, "doc_id long, quality int"))
+    classifier = fit_quality_classifier(docs, documents(spark, labels, "doc_id long, quality int"))
     scored = score_quality(docs, classifier, F.col("host"), F.lit(None)).collect()
     assert in_any_order((row.doc_id, 0 < row.quality < 1) for row in scored) == in_any_order(
         (doc_id, bool((text or "").strip())) for doc_id, text in odd_rows()

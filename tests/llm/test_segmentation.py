@@ -60,7 +60,8 @@ def test_enough_samples_are_all_segmentations_once(processor, vocabulary, text):
     expected = probabilities(processor, vocabulary, text, 0.5)
     found = samples(vocabulary, text, 1, len(expected) + 3, 0.5)
     assert len(found) == len(expected)
-    assert {tuple(row["ids"]): math.exp(row["log_prob"]) for row in found} == pytest.approx(expected)
+    chances = {tuple(row["ids"]): math.exp(row["log_prob"]) for row in found}
+    assert chances == pytest.approx(expected)
     assert {row["log_inclusion"] for row in found} == {0}
 
 
@@ -102,7 +103,7 @@ def test_decoding_odd_ids(spark, model_path, processor):
     plain = processor.encode(" Grüße 🙂")
     lists = [None, [], [processor.bos_id(), *plain, None], [processor.piece_to_id("<0xFF>")]]
     table = small_table(spark, zip(lists), "ids array<int>").select(decode("ids", model_path))
-    assert [row[0] for row in table.collect()] == ["", "", " Grüße 🙂", "�"]
+    assert [row[0] for row in table.collect()] == ["", "", " Grüße 🙂", "\ufffd"]
 
 
 def test_the_job_gives_distinct_samples_that_the_model_decodes(spark, processor):

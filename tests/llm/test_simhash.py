@@ -84,7 +84,7 @@ def test_chains_and_stars_reach_their_smallest_node(spark):
 def test_the_job_groups_as_all_pairs_do(spark, tmp_path):
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
     long = prose(1, 3000)
-    odd = [None, "", " \n", "A b", "a\x0bB", "É", "é", "a b c d", long, f"{long} more"]
+    odd = [None, "", " \n", "A b", "a\x0bB", "É", "é", "a\u00a0b c d", long, f"{long} more"]
     texts |= dict(enumerate(odd, 1000))
     add_file(tmp_path, "documents", [{"doc_id": no, "text": text} for no, text in texts.items()])
     prints = {doc_id: simhash(text) for doc_id, text in texts.items()}

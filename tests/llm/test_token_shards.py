@@ -33,7 +33,7 @@ def encoding_with(name):
 def test_remembered_words_encode_as_whole_texts_do():
     definition = Path(tokenizer_file(BYTE_TOKENIZER)).read_text("utf-8")
     encoder, encode = WordEncoder(definition, memo_bytes=4000), encoding_with(BYTE_TOKENIZER)
-    parts = [*"  \n\t.,'sé梦🙂7A \u0085 　\x1c", "the", "'ll", "<|endoftext|>"]
+    parts = [*"  \n\t.,'sé梦🙂7A\u00a0\u0085\u2028\u3000\x1c", "the", "'ll", "<|endoftext|>"]
     draw = random.Random(1)
     for _ in range(20):
         texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(200)]
