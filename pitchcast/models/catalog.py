@@ -28,7 +28,7 @@ class Catalog:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> "Catalog":
-        """The versions in the tables, and any further ones that training put in ``registry_dir``."""
+        """The versions in the tables, and any others that training put in ``registry_dir``."""
         table = read_table(spark, data_dir, "model_versions")
         table = table.withColumn("registered_micros", F.unix_micros("registered_at"))
         entries = {row.model_version: row for row in collect_settings(table, "model_versions")}

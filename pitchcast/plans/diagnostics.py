@@ -40,8 +40,10 @@ def feature_importance(
         "model_inputs", lambda x, no: F.when(no == F.col("feature_no"), F.col("value")).otherwise(x)
     )
     changed = ratio(F.count_if(F.col("prediction") != F.col("unshuffled")), F.count("*"))
-    effects = ensemble.score(varied, inputs).groupBy("feature_no").agg(*counts, changed.alias("share"))
-    features = small_table(spark, enumerate(ensemble.feature_names), "feature_no int, feature string")
+    by_feature = ensemble.score(varied, inputs).groupBy("feature_no")
+    effects = by_feature.agg(*counts, changed.alias("share"))
+    numbered = enumerate(ensemble.feature_names)
+    features = small_table(spark, numbered, "feature_no int, feature string")
     return features.join(effects, "feature_no", "left").select(
         "feature",
         F.lit(base_f1).alias("base_f1"),

@@ -95,7 +95,8 @@ def train_on_inferred_columns(
     own feature list, kinds and fill values; the scores come from the copy that loads from there.
     """
     workspace = Workspace.open(spark, output_dir)
-    lines = latest_lines(*(read_table(spark, data_dir, name) for name in ("uploads", "upload_lines")))
+    uploads = read_table(spark, data_dir, "uploads")
+    lines = latest_lines(uploads, read_table(spark, data_dir, "upload_lines"))
     headers = checkpoint(headers_of(lines).where(F.array_contains("names", LABEL)))
     records = parse_records(lines, headers).where(is_sound())
     records = write_and_reread(records.select(*RECORD_KEY, "line_text", LABEL), "records")

@@ -30,7 +30,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def read_as_uploads(
     spark: SparkSession, path: str, message: str, pattern: str = "*.csv"
 ) -> tuple[DataFrame, DataFrame]:
-    """The files at any depth of a folder, or one file, as rows for ``uploads`` and ``upload_lines``.
+    """One file, or those at any depth of a folder, as rows for ``uploads`` and ``upload_lines``.
 
     A file counts if its name matches ``pattern``, also if it is empty; names that start with a dot
     or an underscore are hidden. It is identified by its path within the folder and the time of its

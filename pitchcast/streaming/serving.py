@@ -122,8 +122,8 @@ def start_serving(
 ) -> StreamingQuery:
     """Start a stream that stays running, and takes up each version that ``registry`` gains.
 
-    ``answers`` gets the tables ``scored`` and ``quarantine``, which can be read meanwhile. A request
-    is answered once, by the version that was newest when its first copy arrived.
+    ``answers`` gets the tables ``scored`` and ``quarantine``, which can be read meanwhile. A
+    request is answered once, by the version that was newest when its first copy arrived.
     """
     registry, answers = workspace.store("registry"), workspace.store("answers")
     tables = {

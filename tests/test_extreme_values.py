@@ -16,7 +16,7 @@ from tests.support import make_tables, sample_rows
 def test_a_very_long_class_gets_its_rank(spark, tmp_path):
     leads = sample_rows("leads")
     leads[0]["designation"] = "M" * 60_000
-    given = {lead["lead_id"]: lead["designation"] for lead in leads if lead["designation"] is not None}
+    given = {row["lead_id"]: row["designation"] for row in leads if row["designation"] is not None}
     classes = sorted(set(given.values()))
     prepared = prepare_dataset(spark, make_tables(tmp_path, leads=leads))
     codes = dict(prepared.select("lead_id", "designation").collect())

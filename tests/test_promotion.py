@@ -39,8 +39,8 @@ def test_a_fresh_model_is_registered_only_if_it_is_better(
 def test_a_promoted_model_is_the_next_rival_and_known_to_other_jobs(spark, tmp_path, output_dir):
     data_dir, registry = tables_with_live_base_score(tmp_path, NEVER_BUYS), f"{output_dir}/registry"
     first, second = (
-        promotion.retrain_against_live(spark, data_dir, output_dir, setting).sort("lead_id").toPandas()
-        for setting in (forest(20, 6), boosting(1, 2))
+        promotion.retrain_against_live(spark, data_dir, output_dir, each).sort("lead_id").toPandas()
+        for each in (forest(20, 6), boosting(1, 2))
     )
     # A live model's gaps take the form's defaults rather than the fill values of its training.
     complete = pd.DataFrame(sample_rows("leads")).dropna().lead_id
@@ -56,7 +56,7 @@ def test_a_promoted_model_is_the_next_rival_and_known_to_other_jobs(spark, tmp_p
     assert deploy_latest_model(spark, data_dir, output_dir).first().model_version == 6
 
 
-def test_a_stopped_lifecycle_registers_each_candidate_once(spark, tmp_path, output_dir, monkeypatch):
+def test_a_stopped_lifecycle_registers_nothing_twice(spark, tmp_path, output_dir, monkeypatch):
     def run():
         candidates = [forest(20, 6), boosting(1, 2)]
         return promotion.registry_lifecycle(spark, data_dir, output_dir, candidates)
@@ -77,5 +77,6 @@ def test_a_stopped_lifecycle_registers_each_candidate_once(spark, tmp_path, outp
     )
     f1 = {model_no: f1_of(tested) for model_no, tested in held_out(rows).groupby("model_no")}
     logged = [commit.details for commit in Store(spark, f"{output_dir}/runs").current()]
-    assert [(run["live_f1_score"], run["f1_score"]) for run in logged] == [(0, f1[3]), (f1[3], f1[4])]
+    contests = [(run["live_f1_score"], run["f1_score"]) for run in logged]
+    assert contests == [(0, f1[3]), (f1[3], f1[4])]
     assert list(Registry(Store(spark, f"{output_dir}/registry")).commits()) == [4, 5, 6]

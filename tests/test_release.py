@@ -43,13 +43,14 @@ def test_version_numbers_stay_as_uploads_keep_coming(spark, tmp_path, output_dir
     assert sorted(VersionedDataset(raw).current_lines().collect()) == [(3, 0, "age"), (3, 1, "2")]
 
 
-def test_a_resumed_store_compares_each_upload_with_the_one_before_in_time(spark, tmp_path, output_dir):
+def test_a_resumed_store_compares_with_the_upload_before_in_time(spark, tmp_path, output_dir):
     send(tmp_path, 1, 5, ["a"])
     register_dataset(spark, str(tmp_path), output_dir)
     for upload in [(2, 1, ["b"]), (3, 6, ["a"]), (4, 2, ["b"]), (5, 7, ["b"])]:
         send(tmp_path, *upload)
     resumed, at_once = (
-        sorted(register_dataset(spark, str(tmp_path), folder).collect()) for folder in (output_dir, None)
+        sorted(register_dataset(spark, str(tmp_path), folder).collect())
+        for folder in (output_dir, None)
     )
     assert [row.status for row in resumed] == [row.status for row in at_once]
     assert [row.dataset_version for row in resumed] == [1, 2, 1, 2, 3]

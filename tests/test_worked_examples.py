@@ -12,6 +12,10 @@ from pitchcast.plans.searches import cv_results
 from tests.support import at, make_tables
 
 
+def leaf(probability):
+    return {"leaf_value": probability}
+
+
 def age_stumps(*versions):
     """Tables of one-tree forests, each given as (day, probability up to 40 years, and above)."""
     split = {"feature_index": 1, "threshold": 40.0, "left_child": 1, "right_child": 2}
@@ -23,7 +27,7 @@ def age_stumps(*versions):
             for no, (day, *_) in enumerate(versions, 1)
         ],
         "model_trees": [
-            {"model_version": no, "tree_no": 0, "nodes": [split, *({"leaf_value": p} for p in leaves)]}
+            {"model_version": no, "tree_no": 0, "nodes": [split, *map(leaf, leaves)]}
             for no, (_, *leaves) in enumerate(versions, 1)
         ],
     }
@@ -35,8 +39,10 @@ def requests(*rows):
 
 
 def test_a_request_meets_the_version_of_its_instant(spark, tmp_path):
-    sent = requests((1, at(1), 30), (2, at(2), 40), (3, at(4, 23), 41), (4, at(5), 41), (5, at(6), 9))
-    data_dir = make_tables(tmp_path, score_requests=sent * 2, **age_stumps((2, 0.1, 0.6), (5, 0, 0.5)))
+    sent = 2 * requests(
+        (1, at(1), 30), (2, at(2), 40), (3, at(4, 23), 41), (4, at(5), 41), (5, at(6), 9)
+    )
+    data_dir = make_tables(tmp_path, score_requests=sent, **age_stumps((2, 0.1, 0.6), (5, 0, 0.5)))
     assert sorted(score_with_version_at_time(spark, data_dir).drop("family").collect()) == [
         (1, None, None, None),
         (2, 1, 0.1, 0),
@@ -86,7 +92,7 @@ def test_a_run_shows_the_metric_that_was_logged_last(spark, tmp_path):
 
 def test_drift_of_numbers_and_of_text(spark, tmp_path):
     known = [(20, "Basic"), (30, "Basic"), (40, "King"), (50, "king"), (math.nan, None)]
-    leads = [{"lead_id": no, "age": age, "product_pitched": text} for no, (age, text) in enumerate(known)]
+    leads = [{"age": age, "product_pitched": product} for age, product in known]
     sent = requests(
         *[(1, at(31, 23), 40, None, "King")] * 3,
         (2, at(1), math.inf, None, ""),
