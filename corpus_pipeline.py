@@ -19,7 +19,7 @@ from pitchcast.session import write_and_reread
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' ``lang``, and drop the texts that are near none.
 
-    Null, empty and letterless texts go. A document with a null ``lang`` is judged like any other,
+    Null, empty and letterless texts go. A document with a null ``lang`` is treated like any other,
     and repeated rows stay or go together. If no document has a language, all are rejected.
     """
     return docs.where(~fit_language_model(docs).predict("text")["rejected"])
