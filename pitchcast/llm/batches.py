@@ -22,7 +22,13 @@ type Batches = Iterator[pa.RecordBatch]
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each partition through ``function``, which may use the modules of this package."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def tidily(batches: Batches) -> Batches:
+        for batch in batches:
+            _release_memory()
+            yield batch
+
+    return rows.mapInArrow(lambda batches: function(tidily(batches)), schema)
 
 
 def map_texts(
@@ -33,15 +39,23 @@ def map_texts(
 
     @F.arrow_udf(data_type)
     def of_texts(texts: pa.Array) -> pa.Array:
+        _release_memory()
         texts = as_bytes(texts)
         return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
 
     return of_texts(text)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would keep every stage's peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def as_bytes(texts: pa.Array) -> pa.Array:
     """Texts as UTF-8, with null as the empty text."""
-    return texts.cast(pa.binary()).fill_null(b"")
+    texts = texts.cast(pa.binary())
+    return texts.fill_null(b"") if texts.null_count else texts
 
 
 def as_strings(texts: pa.Array) -> list[str]:

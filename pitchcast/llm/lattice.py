@@ -49,9 +49,10 @@ class Vocabulary:
     ) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1: which of ``starts`` begin a piece that fits, and those pieces."""
         found, rows = [], np.arange(len(starts))
-        state = np.zeros(len(starts), np.int32)
+        state = np.zeros(len(starts), np.intp)
         while len(rows):
-            state = self._children.take(state * _N_BYTES + data.take(starts + len(found)))
+            step = state * _N_BYTES + data.take(starts + len(found))
+            state = self._children.take(step).astype(np.intp)
             piece = self._piece_at.take(state)
             hits = np.flatnonzero(piece >= 0)
             found.append((rows[hits], piece[hits]))
@@ -82,7 +83,7 @@ def _trie(pieces: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
     for piece in pieces.values():
         for length in range(1, len(piece) + 1):
             states.setdefault(piece[:length], len(states))
-    children = np.zeros(len(states) * _N_BYTES, np.int32)
+    children = np.zeros(len(states) * _N_BYTES, np.min_scalar_type(len(states)))
     steps = [states[prefix[:-1]] * _N_BYTES + prefix[-1] for prefix in states if prefix]
     children[steps] = np.arange(1, len(states))
     piece_at = np.full(len(states), -1, np.int32)

@@ -28,7 +28,6 @@ from pitchcast.session import ship_library
 
 N_SAMPLES = 2
 ALPHA = 0.5
-_SLICE_BYTES = 2 << 20
 _SCHEMA = (
     "doc_id long, sample_no int, ids array<int>, log_prob double, log_inclusion double, "
     "decodes_to_text boolean"
@@ -58,7 +57,7 @@ def sample_segmentations(
     def sample_partition(rows: Batches) -> Batches:
         vocabulary = _vocabulary(model.value)
         for batch in rows:
-            for part in batches.slices(batches.as_bytes(batch["text"]), _SLICE_BYTES):
+            for part in batches.slices(batches.as_bytes(batch["text"])):
                 yield sample_batch(vocabulary, batch[part], n_samples, alpha)
 
     doc_id = F.col("doc_id").cast("long")
