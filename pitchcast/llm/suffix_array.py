@@ -6,7 +6,6 @@ work is its length times the logarithm of its own length. Only distinct pairs of
 which makes a frequent prefix as cheap as a rare one.
 """
 
-import math
 from functools import reduce
 
 import numpy as np
@@ -18,6 +17,7 @@ from pitchcast.llm.batches import Batches, map_batches
 from pitchcast.session import write_and_reread
 
 _PAST_THE_END = -(2**63)
+_UNKNOWN_LCP = 2**31 - 1
 _PLACE = ["seq_id", "offset"]
 _REPEAT_SCHEMA = "seq_id long, offset int, length int"
 
@@ -116,8 +116,8 @@ def longest_earlier_repeats(suffixes: DataFrame) -> DataFrame:
     ``seq_id``, ``offset`` and ``length``, for lengths above 0.
 
     The array is searched in blocks, wherever its intervals begin and end. A suffix needs to look
-    beyond its block only if it is the earliest between itself and a block's edge. These few form
-    a sparse suffix array of their own, which is searched once more.
+    beyond its block only if it is the earliest there of an interval that is open at an edge. These
+    few, one per depth and edge, form a sparse suffix array, which is searched once more.
     """
     blocks = write_and_reread(suffixes, "lcp").repartitionByRange("rank")
     schema = f"{blocks.schema.toDDL()}, length int, at_edge boolean"
@@ -144,24 +144,22 @@ def _search_edges(edges: pa.Table) -> pa.Table:
 
 
 def _search(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Each suffix's longest earlier repeat within a block, and whether it reaches an edge."""
+    """Each suffix's longest earlier repeat within a block, and whether a longer may lie outside."""
     places = list(zip(*(block[name].to_pylist() for name in _PLACE)))
     lcp = block["lcp"].to_pylist()
-    above, open_above = _nearest_earlier(places, lcp)
-    below, open_below = _nearest_earlier(places[::-1], [math.inf, *lcp[:0:-1]])
-    return np.maximum(above, below[::-1]), open_above | open_below[::-1]
+    above = _nearest_earlier(places, lcp)
+    below = _nearest_earlier(places[::-1], [_UNKNOWN_LCP, *lcp[:0:-1]])
+    within, to_edge = np.maximum(above, below[:, ::-1])
+    return within, to_edge > within
 
 
-def _nearest_earlier(places: list[tuple], lcp: list[float]) -> tuple[np.ndarray, np.ndarray]:
-    """What each suffix shares with the nearest one above it that has an earlier place."""
-    lengths, is_open = np.zeros(len(places), np.int32), np.zeros(len(places), bool)
+def _nearest_earlier(places: list[tuple], lcp: list[int]) -> np.ndarray:
+    """What each suffix shares with the nearest earlier one above it, or else with the edge."""
+    within, to_edge = lengths = np.zeros((2, len(places)), np.int32)
     stack = []
     for row, (place, shared) in enumerate(zip(places, lcp)):
         while stack and stack[-1][0] > place:
             shared = min(shared, stack.pop()[1])
-        if stack:
-            lengths[row] = shared
-        else:
-            is_open[row] = shared > 0
+        (within if stack else to_edge)[row] = shared
         stack.append((place, shared))
-    return lengths, is_open
+    return lengths
