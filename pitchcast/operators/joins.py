@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from pitchcast.session import checkpoint, limit
 
@@ -40,14 +40,16 @@ def lookup_join(
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(sum(map(_value_bytes, table.schema)))).first()[0] or 0
+    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _value_bytes(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, StringType):
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        content = sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, StringType):
         content = F.octet_length(value)
-    elif isinstance(field.dataType, ArrayType):
+    elif isinstance(data_type, ArrayType):
         content = F.octet_length(value.cast("string")) + F.size(value) * _BYTES_PER_VALUE
     else:
         return F.lit(_BYTES_PER_VALUE)
@@ -74,6 +76,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
         marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    # Spark refuses to hash maps.
+    content = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
+    dealt = salted(rows, F.pmod(F.xxhash64(*content), n_salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
