@@ -1,6 +1,8 @@
 """The Spark session, the size limits read from it, and the shared folder for intermediate data."""
 
+import atexit
 import io
+import shutil
 import tempfile
 import uuid
 import zipfile
@@ -57,7 +59,8 @@ def limit(spark: SparkSession, name: str) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes
+    when the program ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -66,6 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise JobError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="pitchcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None or urlparse(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder
