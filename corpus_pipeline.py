@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before it kept. All but the last return the columns
 that they were given, whatever their names, and every stage turns an empty table into an empty one.
+Texts are read in full however long they are, and a null ``doc_id`` counts as the last one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
