@@ -120,7 +120,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
     of ``text`` and ``loss``, and ``error``, which is null if the turn may stand where it does. No
     row is dropped: a repeated one is formatted again and has an error. Turns are taken by number,
     null last, then by role and text. Rows with a null ``conv_id`` are one conversation. An empty
-    table gives no rows.
+    table gives no rows. No text is truncated, and other columns are ignored.
     """
     role, turn, before = F.col("role"), F.col("turn"), F.col("before")
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]

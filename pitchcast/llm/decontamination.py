@@ -64,7 +64,8 @@ def find_leaks(
     Items that are null or have fewer than ``min_words`` words would match ordinary prose, and are
     not searched for. Null and empty documents are clean, and so are all if the benchmark is empty.
     Repeated documents and items count once, and null ids are kept. ``block_bytes`` is the benchmark
-    text per scan; it does not affect the result.
+    text per scan; it does not affect the result. A text of any length is scanned in full, and other
+    columns are ignored.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and below 1.")
@@ -80,7 +81,10 @@ def find_leaks(
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """``doc_id``, ``contaminated`` and the ``leaks`` from ``find_leaks``, for every row."""
+    """``doc_id``, ``contaminated`` and the ``leaks`` from ``find_leaks``, for every row.
+
+    A clean row has an empty list, and a repeated row is reported again.
+    """
     marked = lookup_join(docs.select("doc_id", *document_key()), leaks, KEY, "left")
     return marked.select(
         "doc_id",

@@ -77,10 +77,10 @@ class LanguageModel:
     def predict(self, text: Column | str, min_closeness: float = MIN_CLOSENESS) -> Column:
         """A struct of ``lang_pred``, ``score`` (the cosine, from 0 to 1) and ``rejected``.
 
-        A text is rejected if its cosine is below ``min_closeness`` times the expected one; it
-        still shows the nearest language. Ties go to the language that sorts first. A text that is
-        null or has no letter is ``und`` with score 0 and rejected, and so is every text if the
-        model knows no language.
+        A text is rejected if its cosine is below ``min_closeness`` times the expected one; it still
+        shows the nearest language. Ties go to the language that sorts first. A text that is null or
+        has no letter is ``und`` with score 0 and rejected, and so is every text if the model knows
+        no language. A text of any length counts in full, and equal texts get equal answers.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
         return batches.map_texts(
@@ -110,7 +110,7 @@ def fit_language_model(
 
     Document frequencies are counted over all rows. The centroids of a language are fitted on at
     most ``examples_per_language`` of its distinct texts, picked by their hash. An empty table gives
-    a model that knows no language.
+    a model that knows no language. Other columns are ignored.
     """
     is_usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     examples = examples.select("lang", "text").where(is_usable)

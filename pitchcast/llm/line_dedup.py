@@ -1,7 +1,8 @@
 """Deleting later copies of repeated runs of lines, found with a suffix array over line ids.
 
 A line that occurs once cannot be part of a repeat, so the suffix array holds only the stretches
-of repeated lines between such lines. Until the last step, lines travel as 128-bit hashes.
+of repeated lines between such lines. Until the last step, lines travel as 128-bit hashes. A
+frequent line is counted map-side, and adaptive execution splits the joins that meet it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +28,7 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFra
     column of that name: the maximal runs as ``start`` and ``stop`` line numbers from 0, the stop
     excluded. A null text stays null, and a text that loses all lines becomes empty. Rows with the
     same id and text are one document and get the same result; null ids come last. An empty table
-    stays empty.
+    stays empty. Texts and runs may be of any length.
     """
     marked = lookup_join(keyed(docs), _later_copies(docs, min_chars), KEY, "left")
     text, runs = F.col("document.text"), F.col("runs")

@@ -78,7 +78,9 @@ def score_quality(
 ) -> DataFrame:
     """``shrink_to_sites`` applied to the classifier's verdict on every row, also a repeated one.
 
-    A null, empty or blank text has quality 0 and tells nothing about its site.
+    A null, empty or blank text has quality 0 and tells nothing about its site. Any other is read in
+    full, however long. Only ``doc_id``, ``text`` and what ``host`` and ``path`` refer to are used.
+    An empty table gives no rows.
     """
     log_odds = F.when(_has_content(), classifier.log_odds("text")).alias("log_odds")
     evidence = docs.select("doc_id", host.alias("host"), path.alias("path"), log_odds)

@@ -51,6 +51,7 @@ def sample_segmentations(
     A row's random numbers follow from ``seed`` and its id alone, so partitioning and retries change
     nothing, and repeated rows get the same samples. A null id is a key like any other. A null or
     empty text has one segmentation, without ids. An empty table gives no rows. Nothing is shuffled.
+    A text of any length is sampled as a whole, and other columns are ignored.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 

@@ -37,8 +37,9 @@ def near_duplicate_groups(
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row, also a repeated one.
 
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the
-    smallest id that links lead to; it is null only if all these ids are. Texts without words have
-    one fingerprint, and so one component. An empty table gives no rows.
+    smallest id that links lead to; it is null only if all these ids are. Null and blank texts have
+    one fingerprint, and so one component. An empty table gives no rows. A text of any length counts
+    in full, and other columns are ignored.
     """
     members = _with_leaders(docs, shingle_words, radius)
     return members.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -47,7 +48,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``: that with the smallest id."""
+    """Exactly one row of each of the ``near_duplicate_groups``: that with the smallest id.
+
+    A null id comes last. The row keeps all its columns, whatever their names.
+    """
     is_leader = F.struct(*KEY, "doc_id") == F.col("leader")
     counted = _with_leaders(docs, shingle_words, radius).groupBy(KEY)
     counted = counted.agg(F.count_if(is_leader).alias("n_leading"))

@@ -48,10 +48,10 @@ def write_token_shards(
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids to ``folder``, which must be new.
 
-    ``tokenizer_path`` is a JSON file of the tokenizers library; no special tokens are added. A
-    null or empty text gives ``end_id`` alone. Every row is written, also a repeated one; rows that
-    share an id are ordered by a hash of their text, and null ids come last. An empty table gives
-    a folder that reads back as empty.
+    ``tokenizer_path`` is a JSON file of the tokenizers library; no special tokens are added. A null
+    or empty text gives ``end_id`` alone. Every row is written, also a repeated one; rows that share
+    an id are ordered by a hash of their text, and null ids come last. An empty table gives a folder
+    that reads back as empty. No text is truncated, and other columns are ignored.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))

@@ -47,6 +47,7 @@ def top_inner_products(
     Rows with a null id, a null vector or a null or non-finite component take no part. A short
     vector counts as padded with zeros. A repeated query row is asked once, different queries with
     one id share a ranking, and each repeated item row takes a rank. An empty table gives no rows.
+    Other columns are ignored.
     """
     element_types = [table.schema["vector"].dataType.elementType for table in (queries, items)]
     number = "long" if all(isinstance(each, IntegralType) for each in element_types) else "double"

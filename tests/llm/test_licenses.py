@@ -80,4 +80,7 @@ def test_the_job_finds_every_notice_without_python(spark, capsys):
         if own.issuperset(shingles(template.text))
     )
     found.explain()
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
+    stage = re.search(r"(\*\(\d+\)) BroadcastHashJoin \[key", plan)[1]
+    assert plan.count(f"{stage} Generate") == 2
