@@ -30,6 +30,7 @@ LONG_TEMPLATE = 4 * WINDOW
 # Template text per scan of the documents, which bounds the broadcast index.
 PASS_CHARS = 200_000
 _MAX_ROWS, _MAX_HASHES = 3, 96
+_SEEDS_PER_BAND = 1 << _MAX_ROWS.bit_length()
 _TEMPLATE_SCHEMA = "template int, license string, text string"
 
 
@@ -79,7 +80,8 @@ def scan_licenses(
     licenses match one passage, only the closest counts; equally close ones all do.
 
     Null and empty texts and an empty table give no rows, and repeated rows are reported once. A
-    null id is reported as it is. Templates of fewer than three words never match.
+    null id is reported as it is. Templates of fewer than three words never match. A text of any
+    length is scanned in full, and other columns are ignored.
     """
     spark = docs.sparkSession
     similarities = least_similarities(min_containment)
@@ -116,30 +118,35 @@ def _with_shingles(texts: DataFrame) -> DataFrame:
 
 
 def _band_keys(texts: DataFrame, stride: int, short: Banding, long: Banding) -> DataFrame:
-    """One row per window, which begins at ``start``, and ``band``, with the band's ``key``.
+    """One row per window, which begins at ``start``, and band: its ``key``, and ``is_short``.
 
-    Windows and bands are rows rather than arrays, so that all hashing is in generated code.
+    Windows and bands are rows rather than arrays, so that all hashing is in one generated loop.
+    Whole-stage code generation must be on, or each of these rows would copy the text's shingles.
     """
     size = F.size("shingles")
     last_start = F.greatest(size - WINDOW + stride - 1, F.lit(0))
     starts = F.when(size > 0, F.sequence(F.lit(0), last_start, F.lit(stride)))
+    places = (F.least(F.col("start") + no, size - 1) for no in range(WINDOW))
+    # No member is null. Saying so takes the null checks out of the innermost loop.
     members = {
-        f"member_{no}": F.get("shingles", F.least(F.col("start") + no, size - 1))
-        for no in range(WINDOW)
+        f"member_{no}": F.coalesce(F.get("shingles", place), F.lit(0))
+        for no, place in enumerate(places)
     }
-    band = F.col("band")
-    n_rows = F.when(band < short.bands, short.rows).otherwise(long.rows)
+    seeds = [band * _SEEDS_PER_BAND for band in range(short.bands + long.bands)]
 
     def min_hash(row: int) -> Column:
-        seed = (band * _MAX_ROWS + row).cast("long")
-        least = F.least(*(F.xxhash64(F.col(member).bitwiseXOR(seed)) for member in members))
-        return F.when(n_rows > row, least)
+        seed = F.col("seed").bitwiseOR(row)
+        return F.least(*(F.xxhash64(F.col(member).bitwiseXOR(seed)) for member in members))
+
+    def key(banding: Banding) -> Column:
+        return reduce(lambda a, b: a.bitwiseXOR(b), map(min_hash, range(banding.rows)))
 
     return (
         texts.withColumn("start", F.explode(starts))
         .withColumns(members)
-        .withColumn("band", F.explode(F.lit(list(range(short.bands + long.bands)))))
-        .withColumn("key", F.xxhash64(*map(min_hash, range(max(short.rows, long.rows)))))
+        .withColumn("seed", F.explode(F.lit(seeds)))
+        .withColumn("is_short", F.col("seed") < seeds[short.bands])
+        .withColumn("key", F.when(F.col("is_short"), key(short)).otherwise(key(long)))
         .drop(*members)
     )
 
@@ -148,7 +155,7 @@ def _index(templates: DataFrame, short: Banding, long: Banding) -> DataFrame:
     """The band keys of every window of every template, and the window's ``offset``."""
     size = F.size("shingles")
     keys = _band_keys(templates, 1, short, long)
-    own = keys.where((F.col("band") < short.bands) == (size < LONG_TEMPLATE))
+    own = keys.where(F.col("is_short") == (size < LONG_TEMPLATE))
     offset = F.col("start") - F.col("start") % WINDOW
     return own.select("key", "template", size.alias("size"), offset.alias("offset")).distinct()
 
