@@ -123,5 +123,8 @@ class SeenKeys:
     def add(self, batch_no: int, rows: DataFrame) -> None:
         """Note the keys of a micro-batch."""
         marks = {"day": utc_day(self.event_time), "batch_no": F.lit(batch_no).cast("bigint")}
-        keys = rows.withColumns(marks).select(self.key, *marks).hint("rebalance", "day")
+        keys = rows.withColumns(marks).select(self.key, *marks)
+        # Ranges spread one large day over the tasks, and many small days over few files.
+        n_tasks = rows.sparkSession.sparkContext.defaultParallelism
+        keys = keys.repartitionByRange(n_tasks, "day", self.key)
         keys.write.partitionBy("day").parquet(self.path, mode="append")
