@@ -23,7 +23,7 @@ from pitchcast.llm.license_templates import TEMPLATES, Template
 from pitchcast.sources.tables import small_table
 
 MIN_CONTAINMENT = 0.8
-MISS_PROBABILITY = 1e-3
+MISS_PROBABILITY = 1e-5
 SHINGLE_WORDS = 3
 WINDOW, STRIDE = 8, 4
 LONG_TEMPLATE = 4 * WINDOW
