@@ -25,6 +25,8 @@ DEFAULT_LIMITS = {
     "collectRows": 5_000,
     "taskRows": 2_000_000,
     "batchBytes": 256 << 30,
+    "foldWidth": 16,
+    "foldBytes": 4 << 30,
     "parallelFits": 18,
     "heldNodes": 24_000_000,
     "forestRows": 1_000_000,

@@ -34,6 +34,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder and below it."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run made, with all that is in it."""
     file_system, location = _locate(spark, path)

@@ -4,32 +4,38 @@ Each step writes its tables to a new numbered subfolder, and a marker file last.
 subfolders only, so a stopped job leaves nothing half-written, and tables that belong together
 change together. One job at a time may write to a folder.
 
-Once a replacement is complete, the steps before it are no longer read. Those that this run of the
-program wrote are then deleted. Nothing that was in the folder before the run is ever touched.
+Once a replacement is complete, the steps before it are no longer read, and a *fold* likewise takes
+the place of the last few steps. Those that this run of the program wrote are then deleted. Nothing
+that was in the folder before the run is ever touched.
 """
 
 import hashlib
 import json
+import math
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchcast.errors import MissingInputError
-from pitchcast.session import concurrently, new_folder
+from pitchcast.session import concurrently, limit, new_folder
 from pitchcast.sources import files
 
 _MARKER = "_commit.json"
 _TABLE = "table"
-# By store, the subfolders that this process has made there.
-_own_folders: dict[str, list[str]] = defaultdict(list)
+_FOLD_FROM = "from"
+# By store, the names of the subfolders that this process has made there.
+_own_folders: dict[str, set[str]] = defaultdict(set)
 
 # By name: rows to write as Parquet, or a function that writes another format to the given path.
 Tables = Mapping[str, DataFrame | Callable[[str], None]]
+# Gives the tables that stand for several commits, the oldest of which comes first.
+Fold = Callable[[Sequence["Commit"]], Tables]
 
 
 @dataclass(frozen=True)
@@ -53,7 +59,10 @@ class Routed:
 
 @dataclass(frozen=True)
 class Commit:
-    """One step, in a folder named ``<number>-<mode>-<token digest>-<attempt>``."""
+    """One step, in a folder named ``<number>-<mode>-<token digest>-<attempt>``.
+
+    The mode is ``append``, ``replace``, or ``from<n>`` for a fold of the steps from number n on.
+    """
 
     spark: SparkSession
     path: str
@@ -67,8 +76,17 @@ class Commit:
         return int(self.name.split("-")[0])
 
     @property
-    def replaces(self) -> bool:
-        return self.name.split("-")[1] == "replace"
+    def first(self) -> int:
+        """The lowest number of the steps that this one stands for."""
+        mode = self.name.split("-")[1]
+        if mode == "append":
+            return self.number
+        return 0 if mode == "replace" else int(mode.removeprefix(_FOLD_FROM))
+
+    @property
+    def tables(self) -> list[str]:
+        """The names of the Parquet tables."""
+        return list(self._marker["schemas"])
 
     @property
     def details(self) -> dict:
@@ -113,6 +131,10 @@ class Store:
         """The commits that make up the present content: those from the last replacement on."""
         return list(_newest_first(self._listing()))[::-1]
 
+    def superseded(self) -> list[Commit]:
+        """The commits that will never be read again, so that their folders may be removed."""
+        return _superseded(self._listing())
+
     def exists(self) -> bool:
         return any(_newest_first(self._listing()))
 
@@ -128,14 +150,24 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """The present content of one Parquet table."""
-        reader = self.spark.read.schema(self.latest().schema(table))
-        return reader.parquet(*(commit.location(table) for commit in self.current()))
+        if commits := self.current():
+            return _read(commits, table)
+        raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
 
     def append(
-        self, *outputs: Tables | Routed, token: str | None = None, details: dict | None = None
+        self,
+        *outputs: Tables | Routed,
+        token: str | None = None,
+        details: dict | None = None,
+        fold: Fold | None = None,
     ) -> Commit:
-        """Add rows to tables."""
-        return self._commit("append", outputs, token, details)
+        """Add rows to tables.
+
+        With ``fold``, small earlier commits are now and then merged first, so that a stream's
+        output stays in few files. Only the newest token is then sure to be remembered. Folded
+        commits are deleted at the next fold, which gives running readers time to finish.
+        """
+        return self._commit("append", outputs, token, details, fold)
 
     def replace(
         self, *outputs: Tables | Routed, token: str | None = None, details: dict | None = None
@@ -148,21 +180,62 @@ class Store:
         return [Commit(self.spark, path) for path in paths]
 
     def _commit(
-        self, mode: str, outputs: Sequence[Tables | Routed], token: str | None, details: dict | None
+        self,
+        mode: str,
+        outputs: Sequence[Tables | Routed],
+        token: str | None,
+        details: dict | None,
+        fold: Fold | None = None,
     ) -> Commit:
         listing = self._listing()
         if token is not None and (done := next(_newest_first(listing, token), None)):
             return done
         number = next((commit.number for commit in _newest_first(listing)), 0) + 1
+        if fold and len(small := self._due_for_folding(listing, number)) > 1:
+            self._remove_own(_superseded(listing))
+            self._add(number, f"{_FOLD_FROM}{small[0].first}", [fold(small)])
+            number += 1
+        commit = self._add(number, mode, outputs, token, details)
+        if mode == "replace":
+            self._remove_own(listing)
+        return commit
+
+    def _add(
+        self,
+        number: int,
+        mode: str,
+        outputs: Sequence[Tables | Routed],
+        token: str | None = None,
+        details: dict | None = None,
+    ) -> Commit:
         name = f"{number:08d}-{mode}-{_digest(token or '')}-{uuid.uuid4().hex[:8]}"
-        commit, own = Commit(self.spark, f"{self.path}/{name}"), _own_folders[self.path]
-        own.append(commit.path)
+        commit = Commit(self.spark, f"{self.path}/{name}")
+        _own_folders[self.path].add(name)
         marker = {"token": token, "details": details or {}, "schemas": _write(commit, outputs)}
         files.write_text(self.spark, f"{commit.path}/{_MARKER}", json.dumps(marker))
-        while commit.replaces and len(own) > 1:
-            files.remove_folder(self.spark, own.pop(0))
         return commit
 
+    def _due_for_folding(self, listing: Sequence[Commit], number: int) -> list[Commit]:
+        """With w for ``foldWidth``, every w-th step folds the last w, every w²-th the last w², etc.
+
+        So a row is rewritten once per power of w, and no more once a fold exceeds ``foldBytes``.
+        """
+        span = width = max(limit(self.spark, "foldWidth"), 2)
+        due = []
+        while number % span == 0:
+            recent = [*takewhile(lambda each: each.number > number - span, _newest_first(listing))]
+            n_bytes = sum(files.size_in_bytes(self.spark, commit.path) for commit in recent)
+            if n_bytes > limit(self.spark, "foldBytes"):
+                break
+            due, span = recent[::-1], span * width
+        return due
+
+    def _remove_own(self, commits: Iterable[Commit]) -> None:
+        own = _own_folders[self.path]
+        for name in own & {commit.name for commit in commits}:
+            files.remove_folder(self.spark, f"{self.path}/{name}")
+            own.remove(name)
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -180,14 +253,34 @@ class Workspace:
         return Store(self.spark, f"{self.path}/{name}")
 
 
+def concatenated(commits: Sequence[Commit]) -> dict[str, DataFrame]:
+    """The fold that keeps all rows of all tables."""
+    return {table: _read(commits, table).hint("rebalance") for table in commits[-1].tables}
+
+
+def _read(commits: Sequence[Commit], table: str) -> DataFrame:
+    reader = commits[-1].spark.read.schema(commits[-1].schema(table))
+    return reader.parquet(*(commit.location(table) for commit in commits))
+
+
 def _newest_first(listing: Sequence[Commit], token: str | None = None) -> Iterator[Commit]:
     """The current commits, or those under ``token``. Markers are looked up only as needed."""
+    hidden_from = math.inf
     for commit in reversed(listing):
+        if commit.number >= hidden_from:
+            continue
         is_wanted = token is None or commit.has_token(token)
         if is_wanted and commit.is_finished():
             yield commit
-        if commit.replaces and commit.is_finished():
-            return
+        if commit.first < commit.number and commit.is_finished():
+            hidden_from = commit.first
+
+
+def _superseded(listing: Sequence[Commit]) -> list[Commit]:
+    """All but the current commits and the attempts after them, one of which may be under way."""
+    current = set(_newest_first(listing))
+    newest = max((commit.number for commit in current), default=0)
+    return [commit for commit in listing if commit not in current and commit.number <= newest]
 
 
 def _write(commit: Commit, outputs: Sequence[Tables | Routed]) -> dict[str, dict]:

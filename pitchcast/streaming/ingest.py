@@ -1,5 +1,7 @@
 """Taking in training data as it arrives: raw CSV lines, and labelled leads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from pitchcast.operators.windows import sum_per_group
 from pitchcast.schema import FEATURES, LABEL, TEXT_FEATURES
 from pitchcast.session import checkpoint
 from pitchcast.sources.keyed_table import KeyedTable
-from pitchcast.sources.store import Store, Workspace
+from pitchcast.sources.store import Commit, Store, Tables, Workspace, concatenated
 from pitchcast.sources.tables import stream_table
 from pitchcast.streaming.runner import StreamJob
 
@@ -44,7 +46,7 @@ def stream_upload_ingest(
             headers = checkpoint(new_headers.unionByName(earlier))
         waiting = lookup_join(record_lines(lines), headers.drop("names"), ["upload_id"], "anti")
         parsed = records_and_quarantine(parse_records(lines, headers))
-        store.append(parsed, {"headers": new_headers, "waiting": waiting}, token=token)
+        store.append(parsed, {"headers": new_headers, "waiting": waiting}, token=token, fold=_fold)
 
     StreamJob(workspace, "arrivals").run(stream_table(spark, data_dir, "upload_lines"), ingest)
     return _account(store)
@@ -77,6 +79,11 @@ def stream_encoder_refresh(
     return published.read("encoders")
 
 
+def _fold(commits: Sequence[Commit]) -> Tables:
+    """All rows of the commits, but of the waiting lines only those that still wait."""
+    return concatenated(commits) | {"waiting": commits[-1].read("waiting")}
+
+
 def _account(store: Store) -> DataFrame:
     """The counts of each upload, from what was written."""
     sound = store.read("records").groupBy("upload_id")

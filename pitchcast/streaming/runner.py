@@ -4,13 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchcast.functions.times import utc_day
 from pitchcast.session import checkpoint, concurrently
-from pitchcast.sources import files
 from pitchcast.sources.store import Workspace
+from pitchcast.streaming.seen_keys import SeenKeys
 
 # Takes the rows of a micro-batch and its token. Spark repeats an unfinished micro-batch with the
 # same rows, and a commit under the same token does nothing.
@@ -58,7 +56,7 @@ class StreamJob:
         self, stream: DataFrame, key: str, event_time: str, transform: Transform, sink: Sink
     ) -> StreamingQuery:
         """``run_without_repeats``, without waiting for the end."""
-        seen = SeenKeys(f"{self._folder}/seen", key, event_time)
+        seen = SeenKeys(self.workspace.spark, f"{self._folder}/seen", key, event_time)
 
         def process(batch: DataFrame, no: int) -> None:
             new = checkpoint(transform(batch).dropDuplicates([key]))
@@ -93,38 +91,3 @@ def wait_for(query: StreamingQuery) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@dataclass(frozen=True)
-class SeenKeys:
-    """The keys that have passed, as a table with a folder per day of their event time.
-
-    A watermark would drop late rows, and streaming state without one grows for ever and sends all
-    copies of a key to one task. Copies share their event time, so a micro-batch lists and reads
-    only the days that it has rows of, however old the stream is.
-    """
-
-    path: str
-    key: str
-    event_time: str
-
-    def before(self, batch_no: int, rows: DataFrame) -> DataFrame | None:
-        """The keys of earlier micro-batches on the days of ``rows``; None if those days are new.
-
-        What a stopped attempt at this micro-batch has left does not count.
-        """
-        spark, days = rows.sparkSession, rows.select(utc_day(self.event_time)).distinct().collect()
-        folders = [f"{self.path}/day={day}" for (day,) in days]
-        if not (folders := [folder for folder in folders if files.exists(spark, folder)]):
-            return None
-        stored = spark.read.schema(f"{self.key} bigint, batch_no bigint").parquet(*folders)
-        return stored.where(F.col("batch_no") < batch_no)
-
-    def add(self, batch_no: int, rows: DataFrame) -> None:
-        """Note the keys of a micro-batch."""
-        marks = {"day": utc_day(self.event_time), "batch_no": F.lit(batch_no).cast("bigint")}
-        keys = rows.withColumns(marks).select(self.key, *marks)
-        # Ranges spread one large day over the tasks, and many small days over few files.
-        n_tasks = rows.sparkSession.sparkContext.defaultParallelism
-        keys = keys.repartitionByRange(n_tasks, "day", self.key)
-        keys.write.partitionBy("day").parquet(self.path, mode="append")

@@ -14,7 +14,7 @@ from pitchcast.plans.preparation import prepare_leads
 from pitchcast.plans.training import fit_model
 from pitchcast.schema import FEATURES
 from pitchcast.sources.keyed_table import KeyedTable
-from pitchcast.sources.store import Commit, Routed, Workspace
+from pitchcast.sources.store import Commit, Routed, Workspace, concatenated
 from pitchcast.sources.tables import stream_table
 from pitchcast.streaming.runner import StreamJob, wait_for
 
@@ -47,8 +47,8 @@ def score_messages_stream(
         return scorer.score_messages(messages).select(*tables["scored"], payload)
 
     def save(rows: DataFrame, token: str) -> None:
-        destination = F.when(is_scored, "scored").otherwise("quarantine")
-        store.append(Routed(rows, destination, tables), token=token, details=scorer.model.details)
+        routed = Routed(rows, F.when(is_scored, "scored").otherwise("quarantine"), tables)
+        store.append(routed, token=token, details=scorer.model.details, fold=concatenated)
 
     StreamJob(workspace, "message_scores").run_without_repeats(
         stream_table(spark, data_dir, "request_messages"), "message_id", "sent_at", score, save
@@ -76,7 +76,7 @@ def stream_score_fresh_model(
         "request_id",
         "requested_at",
         Scorer.load(spark, data_dir, saved.path).score_briefly,
-        lambda rows, token: store.append({"scored": rows}, token=token),
+        lambda rows, token: store.append({"scored": rows}, token=token, fold=concatenated),
     )
     return store.read("scored").drop("requested_at")
 
@@ -149,7 +149,7 @@ def start_serving(
 
     def save(rows: DataFrame, token: str) -> None:
         destination = F.when(is_valid(), "scored").otherwise("quarantine")
-        answers.append(Routed(rows, destination, tables), token=token)
+        answers.append(Routed(rows, destination, tables), token=token, fold=concatenated)
 
     # Loading the first model now reports an empty registry to the caller, not inside the stream.
     scorer(registry.latest())

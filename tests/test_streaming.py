@@ -16,7 +16,7 @@ from pitchcast.sources import files
 from pitchcast.sources.store import Store, Workspace
 from pitchcast.sources.tables import small_table, stream_table
 from pitchcast.streaming import ingest, ingest_sql, reports, reports_sql, serving, serving_sql
-from pitchcast.streaming.runner import SeenKeys
+from pitchcast.streaming.seen_keys import SeenKeys
 from tests.support import (
     ONE_FILE_PER_BATCH,
     add_file,
@@ -71,7 +71,7 @@ def test_late_rows_and_stops_change_nothing(
     def run():
         return job(spark, data_dir, output_dir)
 
-    with settings(spark, ONE_FILE_PER_BATCH):
+    with settings(spark, ONE_FILE_PER_BATCH | {"spark.pitchcast.foldWidth": 3}):
         run_until_stopped(monkeypatch, run, after_commit=True)
         add_file(data_dir, table, second)
         add_file(data_dir, table, third)
@@ -107,15 +107,30 @@ def test_a_late_row_reads_only_the_keys_of_its_own_day(spark, output_dir):
     def rows(*days):
         return small_table(spark, [(day, at(day, 23)) for day in days], "id long, sent timestamp")
 
-    seen = SeenKeys(output_dir, "id", "sent")
+    seen = SeenKeys(spark, output_dir, "id", "sent")
     seen.add(0, rows(*range(1, 9)))
     seen.add(1, rows(9))
     earlier = seen.before(1, rows(1, 8, 9, 10))
-    assert {path.split("/")[-2][-2:] for path in earlier.inputFiles()} == {"01", "08", "09"}
+    assert {path.split("/")[-3][-2:] for path in earlier.inputFiles()} == {"01", "08", "09"}
     assert sorted(row.id for row in earlier.collect()) == [1, 8]
     assert seen.before(2, rows(20)) is None
 
 
+def test_a_run_folds_the_keys_that_it_wrote_itself(spark, output_dir):
+    def row(no):
+        return small_table(spark, [(no, at(1))], "id long, sent timestamp")
+
+    SeenKeys(spark, output_dir, "id", "sent").add(0, row(0))
+    seen = SeenKeys(spark, output_dir, "id", "sent")
+    (found,) = seen.before(1, row(1)).inputFiles()
+    with settings(spark, {"spark.pitchcast.foldWidth": 2}):
+        for no in range(1, 5):
+            seen.add(no, row(no))
+    earlier = seen.before(4, row(4))
+    assert sorted(each.id for each in earlier.collect()) == [0, 1, 2, 3]
+    assert len(earlier.inputFiles()) == 2 and found in earlier.inputFiles()
+
+
 def test_serving_stays_running_takes_up_new_versions_and_resumes(spark, tmp_path, monkeypatch):
     workspace, catalog = Workspace.open(spark), Catalog.load(spark, sample_dir())
     registry, data_dir = Registry(workspace.store("registry")), str(tmp_path)
