@@ -1,8 +1,9 @@
 """Deleting later copies of repeated runs of lines, found with a suffix array over line ids.
 
 A line that occurs once cannot be part of a repeat, so the suffix array holds only the stretches
-of repeated lines between such lines. Until the last step, lines travel as 128-bit hashes. A
-frequent line is counted map-side, and adaptive execution splits the joins that meet it.
+of repeated lines between such lines, and of equal stretches only the first. A group of copies thus
+adds as much to it as one document. Until the last step, lines travel as 128-bit hashes. A frequent
+line is counted map-side, and adaptive execution splits the joins that meet it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,21 +42,32 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFra
 def _later_copies(docs: DataFrame, min_chars: int) -> DataFrame:
     """The ``runs`` to delete, for each document that has any."""
     stretches = _repeated_stretches(docs, min_chars)
-    repeats = longest_earlier_repeats(suffix_array(stretches.select("seq_id", "symbols")))
-    maximal = (
-        repeats.repartition("seq_id")
-        .groupBy("seq_id", (F.col("offset") + F.col("length")).alias("stop"))
-        .agg(F.min("offset").alias("start"))
-        .groupBy("seq_id")
-        .agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
-    )
+    firsts = stretches.groupBy("symbols").agg(F.min("seq_id").alias("seq_id"))
+    firsts = write_and_reread(firsts, "first-stretches")
+    # A later copy of a stretch goes whole, and whatever repeats it also repeats the first.
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.size("symbols").alias("stop")))
+    copies = stretches.join(firsts, "seq_id", "anti").withColumn("runs", whole)
+    repeating = copies.unionByName(stretches.join(_maximal_repeats(firsts), "seq_id"))
+
     chars, first = F.col("chars_before"), F.col("first_line")
     runs = F.transform(
         F.filter("runs", lambda run: chars[run["stop"]] - chars[run["start"]] >= min_chars),
         lambda run: F.struct(*((first + run[end]).alias(end) for end in ("start", "stop"))),
     )
-    per_document = stretches.join(maximal, "seq_id").groupBy(KEY)
-    return per_document.agg(F.sort_array(F.flatten(F.collect_list(runs))).alias("runs"))
+    per_document = repeating.select(*KEY, F.explode(runs).alias("run")).groupBy(KEY)
+    return per_document.agg(F.sort_array(F.collect_list("run")).alias("runs"))
+
+
+def _maximal_repeats(stretches: DataFrame) -> DataFrame:
+    """By ``seq_id``, the ``runs`` that also start at an earlier place and cannot be extended."""
+    return (
+        longest_earlier_repeats(suffix_array(stretches))
+        .repartition("seq_id")
+        .groupBy("seq_id", (F.col("offset") + F.col("length")).alias("stop"))
+        .agg(F.min("offset").alias("start"))
+        .groupBy("seq_id")
+        .agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
+    )
 
 
 def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:

@@ -85,5 +85,20 @@ def test_the_job_reports_maximal_runs(spark, tmp_path):
     ]
 
 
+def test_a_group_of_copies_enters_the_suffix_array_once(spark, monkeypatch):
+    sorted_sizes = []
+
+    def record(stretches):
+        sorted_sizes.extend(len(row.symbols) for row in stretches.collect())
+        return suffix_array(stretches)
+
+    monkeypatch.setattr("pitchcast.llm.line_dedup.suffix_array", record)
+    first, second = prose(6, 20), prose(7, 20)
+    texts = [*[f"{first}\n{second}"] * 50, f"own\n{second}"]
+    cleaned = remove_repeated_runs(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row.text for row in cleaned.collect()] == [texts[0], *[""] * 49, "own"]
+    assert sorted(sorted_sizes) == [1, 2]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_runs(documents(spark, [])).collect() == []
