@@ -69,12 +69,12 @@ def sample_segmentations(
 def decode(ids: Column | str, model_path: str) -> Column:
     """The text that an array of piece ids stands for.
 
-    A null array gives the empty text. Null, control and unknown ids give nothing, and bytes that
-    are not UTF-8 give U+FFFD.
+    A null array gives the empty text. Null, control and unknown ids give nothing, as do numbers
+    outside the vocabulary, and bytes that are not UTF-8 give U+FFFD.
     """
-    spark = SparkSession.active()
+    spark, content = SparkSession.active(), Path(model_path).read_bytes()
     ship_library(spark)
-    model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
+    model, n_pieces = spark.sparkContext.broadcast(content), len(_vocabulary(content).spellings)
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
@@ -82,7 +82,7 @@ def decode(ids: Column | str, model_path: str) -> Column:
         texts, prefix = batches.as_strings(vocabulary.spell(lists)), vocabulary.prefix.decode()
         return pa.array([text.removeprefix(prefix) for text in texts], pa.string())
 
-    return decoded(F.coalesce(ids, F.array()))
+    return decoded(F.filter(F.coalesce(ids, F.array()), lambda no: no.between(0, n_pieces - 1)))
 
 
 @lru_cache(maxsize=1)

@@ -106,6 +106,12 @@ def test_decoding_odd_ids(spark, model_path, processor):
     assert [row[0] for row in table.collect()] == ["", "", " Grüße 🙂", "\ufffd"]
 
 
+def test_numbers_outside_the_vocabulary_decode_to_nothing(spark, model_path, processor):
+    ids = [-100, *processor.encode("padded"), len(processor), 2**40]
+    table = small_table(spark, [(ids,)], "ids array<long>")
+    assert table.select(decode("ids", model_path)).first()[0] == "padded"
+
+
 def test_the_job_gives_distinct_samples_that_the_model_decodes(spark, processor):
     found = defaultdict(set)
     for row in sample_pieces(spark, sample_dir()).toArrow().to_pylist():
