@@ -39,6 +39,20 @@ def lookup_join(
     return Lookup(table, on).join(rows, how)
 
 
+def with_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose id, a bigint ``column``, occurs in ``wanted``. Null matches nothing.
+
+    Up to ``collectRows`` ids become a filter, with which Parquet skips the row groups that hold
+    none of them. Picking a few new things out of a long history thus reads little of it.
+    """
+    ids, most = wanted.select(column).dropna().distinct(), limit(rows.sparkSession, "collectRows")
+    few = ids.take(most + 1)
+    if len(few) > most:
+        return lookup_join(rows, ids, [column], "semi").select(rows.columns)
+    listed = ", ".join(f"{value:d}L" for (value,) in few)
+    return rows.where(f"{column} IN ({listed})" if few else "false")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
     return table.agg(F.sum(row_bytes)).first()[0] or 0

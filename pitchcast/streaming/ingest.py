@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchcast.functions.common import count_true
 from pitchcast.operators.encoding import assign_codes, value_counts
 from pitchcast.operators.imputation import most_frequent
-from pitchcast.operators.joins import lookup_join
+from pitchcast.operators.joins import lookup_join, with_ids
 from pitchcast.operators.records import (
     headers_of,
     parse_records,
@@ -40,10 +40,10 @@ def stream_upload_ingest(
     def ingest(lines: DataFrame, token: str) -> None:
         headers = new_headers = checkpoint(headers_of(lines))
         if store.exists():
-            lines = lines.unionByName(store.latest().read("waiting"))
-            needed = lines.select("upload_id").distinct()
-            earlier = store.read("headers").join(needed, "upload_id", "semi")
+            continued = lines.select("upload_id").distinct().join(new_headers, "upload_id", "anti")
+            earlier = with_ids(store.read("headers"), continued, "upload_id")
             headers = checkpoint(new_headers.unionByName(earlier))
+            lines = lines.unionByName(store.latest().read("waiting"))
         waiting = lookup_join(record_lines(lines), headers.drop("names"), ["upload_id"], "anti")
         parsed = records_and_quarantine(parse_records(lines, headers))
         store.append(parsed, {"headers": new_headers, "waiting": waiting}, token=token, fold=_fold)

@@ -2,8 +2,11 @@
 
 import pytest
 
+from pitchcast.operators.joins import with_ids
 from pitchcast.plans import evaluation, monitoring, preparation, scoring, splits
-from tests.support import sample_dir
+from pitchcast.session import write_and_reread
+from pitchcast.sources.tables import small_table
+from tests.support import LARGE_DATA_PLANS, sample_dir, settings
 
 
 @pytest.fixture
@@ -42,3 +45,18 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
 
 def test_reports_read_only_the_test_rows(plan_of):
     assert "EqualTo(holdout,test)" in plan_of(evaluation.class_report)
+
+
+def test_few_ids_reach_the_scan_and_many_are_joined(spark, capsys):
+    def table(*ids):
+        return small_table(spark, [(str(each), each) for each in ids], "name string, id bigint")
+
+    stored = write_and_reread(table(-(2**63), 1, 1, 2, 2**63 - 1, None), "stored")
+    wanted = table(-(2**63), 1, 1, 7, 2**63 - 1, None)
+    expected = sorted(table(-(2**63), 1, 1, 2**63 - 1).collect())
+    for plans, step in (({}, "PushedFilters: [In(id"), (LARGE_DATA_PLANS, "LeftSemi")):
+        with settings(spark, plans):
+            found = with_ids(stored, wanted, "id")
+            found.explain("formatted")
+            assert step in capsys.readouterr().out and sorted(found.collect()) == expected
+    assert with_ids(stored, table(None), "id").inputFiles() == []
