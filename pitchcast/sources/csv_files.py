@@ -12,12 +12,13 @@ from pitchcast.functions.common import constant
 from pitchcast.operators.joins import lookup_join
 from pitchcast.operators.records import RECORD_COLUMNS
 from pitchcast.operators.windows import with_totals
-from pitchcast.session import write_and_reread
+from pitchcast.session import checkpoint, write_and_reread
 from pitchcast.sources import files
 from pitchcast.sources.tables import small_table
 
 # Index columns left by an export; '_c0' is what Spark calls a column with an empty name.
 _UNNAMED = re.compile(r"Unnamed|_c\d+$")
+_URL, _CHANGED_AT = "_metadata.file_path", "_metadata.file_modification_time"
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -28,55 +29,70 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def read_as_uploads(
-    spark: SparkSession, path: str, message: str, pattern: str = "*.csv"
+    known: DataFrame, path: str, message: str, pattern: str = "*.csv"
 ) -> tuple[DataFrame, DataFrame]:
     """One file, or those at any depth of a folder, as rows for ``uploads`` and ``upload_lines``.
 
     A file counts if its name matches ``pattern``, also if it is empty; names that start with a dot
     or an underscore are hidden. It is identified by its path within the folder and the time of its
-    last change. LF, CRLF and CR end a line, and a leading byte order mark is dropped. Large files
-    are read in blocks by several tasks.
+    last change, and left out if it is among the ``known`` uploads. Files that are older than every
+    new one are not even opened. LF, CRLF and CR end a line, and a leading byte order mark is
+    dropped. Large files are read in blocks by several tasks.
     """
+    spark = known.sparkSession
     if not files.exists(spark, path):
         raise MissingInputError(f"No CSV files at {path}: the path was not found.")
-    text = spark.read.text(files.literal(path), recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     root = files.absolute_path(spark, path).rstrip("/")
+    uploads = _as_uploads(reader.load(files.literal(path), "binaryFile"), root, message)
+    uploads = checkpoint(uploads.join(known, "upload_id", "anti"))
+    oldest = uploads.agg(F.min(F.unix_micros("uploaded_at"))).first()[0]
+    text = reader.text(files.literal(path)).where(F.unix_micros(_CHANGED_AT) >= oldest)
+    return uploads, _numbered_lines(text, uploads, root)
+
+
+def with_usual_headers(lines: DataFrame) -> DataFrame:
+    """Respell header names that differ from the usual only in case and underscores: 'CityTier'."""
+    line_text = F.when(F.col("line_no") == 0, _usual_header()).otherwise(F.col("line_text"))
+    return lines.withColumn("line_text", line_text)
+
+
+def _as_uploads(listing: DataFrame, root: str, message: str) -> DataFrame:
+    """One row per file of a binary source, whose content is not read."""
+    file_path = _relative_path(F.col("url"), root).alias("file_path")
+    dated = listing.select(F.col(_URL).alias("url"), F.col(_CHANGED_AT).alias("uploaded_at"))
+    dated = dated.select(file_path, "uploaded_at")
+    # Spark lists empty files but does not scan them, so they count as sent just now.
+    listed = small_table(listing.sparkSession, zip(listing.inputFiles()), "url string")
+    found = listed.select(file_path).join(dated, "file_path", "left")
+    return found.select(
+        F.xxhash64("file_path", "uploaded_at").alias("upload_id"),
+        "file_path",
+        F.lit(message).alias("commit_message"),
+        F.coalesce("uploaded_at", F.now()).alias("uploaded_at"),
+    )
+
+
+def _numbered_lines(text: DataFrame, uploads: DataFrame, root: str) -> DataFrame:
+    """Those lines of a text source that belong to ``uploads``, numbered within their files."""
     located = text.select(
-        F.col("_metadata.file_path").alias("url"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        F.col(_URL).alias("url"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
     located = write_and_reread(located, "csv-lines")
-    blocks = located.groupBy("url", "uploaded_at", "block").agg(
+    blocks = located.groupBy("url", "block").agg(
         F.min("place").alias("first"), F.count("*").alias("n_lines")
     )
     blocks = with_totals(blocks, ["url"], ["block"], F.col("n_lines"))
-    blocks = blocks.withColumn("file_path", _relative_path(F.col("url"), root))
-    upload_id = F.xxhash64("file_path", "uploaded_at").alias("upload_id")
+    blocks = blocks.join(uploads, _relative_path(F.col("url"), root) == F.col("file_path"))
 
     # A task reads a block in one go, so a line's number is its place plus a shift per block.
     shift = (F.col("before") - F.col("first")).alias("shift")
-    lines = lookup_join(located, blocks.select("url", "block", upload_id, shift), ["url", "block"])
+    shifts = blocks.select("url", "block", "upload_id", shift)
     line_no = (F.col("place") + F.col("shift")).cast("int").alias("line_no")
-
-    # Spark lists empty files but does not scan them, so they count as sent just now.
-    listed = small_table(spark, zip(text.inputFiles()), "url string")
-    listed = listed.select(_relative_path(F.col("url"), root).alias("file_path"))
-    uploads = listed.join(blocks.where("before = 0"), "file_path", "left").select(
-        upload_id,
-        "file_path",
-        F.lit(message).alias("commit_message"),
-        F.coalesce("uploaded_at", F.now()).alias("uploaded_at"),
-    )
-    return uploads, lines.select("upload_id", line_no, "line_text")
-
-
-def with_usual_headers(lines: DataFrame) -> DataFrame:
-    """Respell header names that differ from the usual only in case and underscores: 'CityTier'."""
-    line_text = F.when(F.col("line_no") == 0, _usual_header()).otherwise(F.col("line_text"))
-    return lines.withColumn("line_text", line_text)
+    return lookup_join(located, shifts, ["url", "block"]).select("upload_id", line_no, "line_text")
 
 
 def _relative_path(url: Column, root: str) -> Column:

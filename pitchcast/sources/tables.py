@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitchcast.errors import MissingInputError, UnusableDataError
+from pitchcast.operators.joins import with_ids
 from pitchcast.schema import TABLE_SCHEMAS
 from pitchcast.session import limit
 from pitchcast.sources import files
@@ -37,13 +38,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table that counts as empty until it exists."""
+    if files.exists(spark, f"{data_dir}/{name}.parquet"):
+        return read_table(spark, data_dir, name)
+    return small_table(spark, [], TABLE_SCHEMAS[name])
+
+
 def append_new(rows: DataFrame, data_dir: str, name: str, key: Sequence[str]) -> None:
-    """Add to an input table, which need not exist yet, the rows whose key it lacks."""
-    spark, path = rows.sparkSession, f"{data_dir}/{name}.parquet"
-    new = rows
-    if files.exists(spark, path):
-        new = rows.join(read_table(spark, data_dir, name), list(key), "anti")
-    new.to(StructType.fromDDL(TABLE_SCHEMAS[name])).write.parquet(path, mode="append")
+    """Add to an input table, which need not exist yet, the rows whose key it lacks.
+
+    The key begins with an id, and only the stored rows that have one of the new ids are compared.
+    """
+    stored = with_ids(read_optional(rows.sparkSession, data_dir, name).select(*key), rows, key[0])
+    new = rows.join(stored, list(key), "anti").to(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    new.write.parquet(f"{data_dir}/{name}.parquet", mode="append")
 
 
 def existing_path(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -1,5 +1,8 @@
 """The command line, and the import of CSV files through it."""
 
+import gzip
+import os
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -7,8 +10,8 @@ from pitchcast.cli import main
 from pitchcast.errors import MissingInputError
 from pitchcast.plans.uploads import import_csv_files
 from pitchcast.sources.csv_files import read_export
-from pitchcast.sources.tables import read_table
-from tests.support import settings
+from pitchcast.sources.tables import append_new, read_table
+from tests.support import at, settings
 
 
 @pytest.fixture(autouse=True)
@@ -61,6 +64,35 @@ def test_paths_and_lines_are_imported_as_they_are(spark, tmp_path):
         import_csv_files(spark, str(tmp_path / "tables"), str(tmp_path / "absent"))
 
 
+def test_a_later_import_opens_no_old_file_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    folder, data_dir = tmp_path / "csv", str(tmp_path / "tables")
+    folder.mkdir()
+
+    def put(name, content, day):
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (at(day).timestamp(),) * 2)
+
+    def run():
+        found = import_csv_files(spark, data_dir, str(folder), pattern="*.csv*")
+        return sorted(found.drop("upload_id").collect())
+
+    def stop_after_lines(*arguments):
+        append_new(*arguments)
+        raise InterruptedError
+
+    put("old.csv.gz", gzip.compress(b"a\n1"), 1)
+    put("recent.csv", b"b", 9)
+    before = run()
+    # Made-up damage, which would fail any job that opens the file.
+    put("old.csv.gz", b"no longer an archive", 1)
+    put("new.csv", b"c\n3", 5)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("pitchcast.plans.uploads.append_new", stop_after_lines)
+        run()
+    assert before == [("old.csv.gz", 0, "a"), ("old.csv.gz", 1, "1"), ("recent.csv", 0, "b")]
+    assert run() == run() == [("new.csv", 0, "c"), ("new.csv", 1, "3"), *before]
+
+
 def test_an_export_is_read_without_its_unnamed_columns(spark, tmp_path):
     (tmp_path / "X_train.csv").write_text(",Unnamed: 0,age\n0,0,41.5\n")
     rows = read_export(spark, str(tmp_path / "X_train.csv"), StructType.fromDDL("age double"))
