@@ -15,15 +15,22 @@ from pitchcast.operators.joins import lookup_join
 from pitchcast.session import write_and_reread
 
 MIN_CHARS = 50
+MIN_DOCUMENTS = 20
 _PADDING = " \t\r"
+_ENDS = ("start", "stop")
 
 
-def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Delete every run of consecutive lines that has already occurred and has ``min_chars``.
+def remove_repeated_runs(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
+    """Delete every run of consecutive lines that has already occurred and is long or boilerplate.
+
+    A run is long if it has ``min_chars``. It is boilerplate, however short, if it has non-blank
+    lines and each of them occurs in ``min_documents`` documents. Other repeats count as chance.
 
     Earlier means in a document with a smaller id, or higher up in the same one, so the first
     occurrence of any line stays. Lines end at LF; they are compared and measured without spaces,
-    tabs and CR at their ends. A short or blank line goes only as part of a longer run.
+    tabs and CR at their ends. A blank line, or a short and rare one, goes only as part of a run.
 
     Returns every row with its columns, ``text`` cleaned, and ``removed_runs``, which replaces a
     column of that name: the maximal runs as ``start`` and ``stop`` line numbers from 0, the stop
@@ -31,7 +38,7 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFra
     same id and text are one document and get the same result; null ids come last. An empty table
     stays empty. Texts and runs may be of any length.
     """
-    marked = lookup_join(keyed(docs), _later_copies(docs, min_chars), KEY, "left")
+    marked = lookup_join(keyed(docs), _later_copies(docs, min_chars, min_documents), KEY, "left")
     text, runs = F.col("document.text"), F.col("runs")
     cleaned = F.when(runs.isNull(), text).otherwise(_without_lines(text, runs))
     document = F.col("document").withField("text", cleaned)
@@ -39,9 +46,9 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFra
     return marked.select(F.inline(F.array(document)))
 
 
-def _later_copies(docs: DataFrame, min_chars: int) -> DataFrame:
+def _later_copies(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
     """The ``runs`` to delete, for each document that has any."""
-    stretches = _repeated_stretches(docs, min_chars)
+    stretches = _repeated_stretches(docs, min_chars, min_documents)
     firsts = stretches.groupBy("symbols").agg(F.min("seq_id").alias("seq_id"))
     firsts = write_and_reread(firsts, "first-stretches")
     # A later copy of a stretch goes whole, and whatever repeats it also repeats the first.
@@ -49,13 +56,30 @@ def _later_copies(docs: DataFrame, min_chars: int) -> DataFrame:
     copies = stretches.join(firsts, "seq_id", "anti").withColumn("runs", whole)
     repeating = copies.unionByName(stretches.join(_maximal_repeats(firsts), "seq_id"))
 
-    chars, first = F.col("chars_before"), F.col("first_line")
-    runs = F.transform(
-        F.filter("runs", lambda run: chars[run["stop"]] - chars[run["start"]] >= min_chars),
-        lambda run: F.struct(*((first + run[end]).alias(end) for end in ("start", "stop"))),
+    parts = F.flatten(F.transform("runs", lambda run: _parts_to_delete(run, min_chars)))
+    runs = repeating.select(*KEY, "first_line", F.inline(parts))
+    runs = runs.select(*KEY, *((F.col("first_line") + F.col(end)).alias(end) for end in _ENDS))
+    # Repeats overlap, so a part of one may lie within another.
+    along = Window.partitionBy(KEY).orderBy("start", F.desc("stop"))
+    reached = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    maximal = runs.withColumn("reached", F.zeroifnull(reached)).where("stop > reached")
+    return maximal.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct(*_ENDS))).alias("runs"))
+
+
+def _parts_to_delete(run: Column, min_chars: int) -> Column:
+    """A long repeat as a whole, and of a short one the boilerplate between its rare lines."""
+
+    def n_chars(part: Column) -> Column:
+        return F.col("chars_before")[part["stop"]] - F.col("chars_before")[part["start"]]
+
+    rare = F.filter(F.sequence(run["start"], run["stop"] - 1), lambda at: F.col("is_rare")[at])
+    between = F.zip_with(
+        F.array_prepend(rare, run["start"] - 1),
+        F.array_append(rare, run["stop"]),
+        lambda before, stop: F.struct((before + 1).alias("start"), stop.alias("stop")),
     )
-    per_document = repeating.select(*KEY, F.explode(runs).alias("run")).groupBy(KEY)
-    return per_document.agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    boilerplate = F.filter(between, lambda part: n_chars(part) > 0)
+    return F.when(n_chars(run) >= min_chars, F.array(run)).otherwise(boilerplate)
 
 
 def _maximal_repeats(stretches: DataFrame) -> DataFrame:
@@ -70,8 +94,11 @@ def _maximal_repeats(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The long enough stretches of repeated lines, as ``symbols``, numbered in corpus order."""
+def _repeated_stretches(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
+    """The stretches of repeated lines that are long enough or hold boilerplate.
+
+    They are given as ``symbols``, and numbered in corpus order.
+    """
     split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     line, line_hash = F.btrim("line", F.lit(_PADDING)), ["high", "low"]
     hashes = [F.xxhash64(F.lit(half), line).alias(half) for half in line_hash]
@@ -80,20 +107,28 @@ def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     lines = write_and_reread(lines, "lines")
 
     repeated = lines.groupBy(line_hash).count().where("count > 1").select(line_hash)
+    short = lines.where(F.col("n_chars").between(1, min_chars - 1))
+    spread = short.groupBy(line_hash).agg(F.count_distinct(*KEY).alias("n_documents"))
+    frequent = spread.where(F.col("n_documents") >= min_documents)
+    is_frequent = F.isnotnull("n_documents").alias("is_frequent")
+    repeated = repeated.join(frequent, line_hash, "left").select(*line_hash, is_frequent)
     known = lines.join(with_ascending_ids(repeated, line_hash, "line_id"), line_hash)
     known = known.drop(*line_hash).repartition(*KEY).distinct()
     gaps = F.col("line_no") - F.row_number().over(Window.partitionBy(KEY).orderBy("line_no"))
     chars = F.sum("n_chars").over(Window.partitionBy(*KEY, "stretch").orderBy("line_no"))
+    is_rare = ((F.col("n_chars") > 0) & ~F.col("is_frequent")).alias("is_rare")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_id", "chars", is_rare)))
     stretches = (
         known.withColumn("stretch", gaps)
         .withColumn("chars", chars)
         .groupBy(*KEY, "stretch")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_id", "chars"))).alias("lines"))
-        .where(F.array_max("lines.chars") >= min_chars)
+        .agg(in_order.alias("lines"), F.bool_or("is_frequent").alias("has_boilerplate"))
+        .where((F.array_max("lines.chars") >= min_chars) | F.col("has_boilerplate"))
         .select(
             *KEY,
             F.col("lines.line_no")[0].alias("first_line"),
             F.col("lines.line_id").alias("symbols"),
+            F.col("lines.is_rare").alias("is_rare"),
             F.array_prepend("lines.chars", F.lit(0).cast("long")).alias("chars_before"),
         )
     )

@@ -1,9 +1,12 @@
 """The suffix array and the deletion of repeated runs, against quadratic versions."""
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
-from pitchcast.llm.line_dedup import remove_repeated_runs
+import pytest
+
+from pitchcast.llm.line_dedup import MIN_DOCUMENTS, remove_repeated_runs
 from pitchcast.llm.queries import deduplicate_lines
 from pitchcast.llm.suffix_array import longest_earlier_repeats, suffix_array
 from pitchcast.session import checkpoint
@@ -44,20 +47,25 @@ def test_suffixes_prefixes_and_repeats_across_many_blocks(spark):
     assert sorted(repeats) == [repeat for repeat in longest if repeat[2]]
 
 
-def brute_force(texts, min_chars):
-    seen = set()
+def brute_force(texts, min_chars, min_documents):
+    seen, n_documents = set(), Counter()
+    for text in texts:
+        n_documents.update({line.strip(" \t\r") for line in text.split("\n")})
     for text in texts:
         lines, gone = text.split("\n"), set()
         for start in range(len(lines)):
             for stop in range(start + 1, len(lines) + 1):
                 run = tuple(line.strip(" \t\r") for line in lines[start:stop])
-                if run in seen and sum(map(len, run)) >= min_chars:
+                rarest = min((n_documents[line] for line in run if line), default=0)
+                if run in seen and (sum(map(len, run)) >= min_chars or rarest >= min_documents):
                     gone.update(range(start, stop))
                 seen.add(run)
         yield "\n".join(line for no, line in enumerate(lines) if no not in gone)
 
 
-def test_later_copies_go_and_odd_rows_stay(spark):
+# All, some and none of the short lines are boilerplate.
+@pytest.mark.parametrize("min_documents", [MIN_DOCUMENTS, 45, 100])
+def test_later_copies_go_and_odd_rows_stay(spark, min_documents):
     draw = random.Random(2)
     lines = ["", "ab", " ab\r", "cdé", "fghi", "a long enough line"]
     texts = [
@@ -65,9 +73,9 @@ def test_later_copies_go_and_odd_rows_stay(spark):
         for no in range(80)
     ]
     docs = documents(spark, [*enumerate(texts), *odd_rows()])
-    cleaned = remove_repeated_runs(docs, min_chars=8)
+    cleaned = remove_repeated_runs(docs, min_chars=8, min_documents=min_documents)
     assert cleaned.columns == [*docs.columns, "removed_runs"]
-    expected = [*enumerate(brute_force(texts, 8)), *odd_rows()]
+    expected = [*enumerate(brute_force(texts, 8, min_documents)), *odd_rows()]
     rows = in_any_order(row[:-1] for row in cleaned.collect())
     assert rows == in_any_order(row + CLASHING for row in expected)
 
@@ -85,6 +93,22 @@ def test_the_job_reports_maximal_runs(spark, tmp_path):
     ]
 
 
+def test_short_boilerplate_goes_and_chance_repeats_stay(spark):
+    passage = prose(8, 20)
+    pages = [(no, f"Home\npage {no}\n\nContact us") for no in range(20)]
+    beside_rare = [(20, f"{passage}\nHome"), (21, "Home\nYes"), (22, f"{passage}\nHome\nYes")]
+    refrain = (23, "\n".join(f"La la\nverse {no}" for no in range(30)))
+    cleaned = remove_repeated_runs(documents(spark, [*pages, *beside_rare, *[refrain] * 30]))
+    assert sorted(cleaned.select("doc_id", "text", "removed_runs").collect()) == [
+        (*pages[0], []),
+        *((no, f"page {no}", [(0, 1), (2, 4)]) for no in range(1, 20)),
+        (20, passage, [(1, 2)]),
+        (21, "Yes", [(0, 1)]),
+        (22, "Yes", [(0, 2)]),
+        *[(*refrain, [])] * 30,
+    ]
+
+
 def test_a_group_of_copies_enters_the_suffix_array_once(spark, monkeypatch):
     sorted_sizes = []
 
