@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchcast.llm.license_templates import TEMPLATES, Template
@@ -32,6 +32,7 @@ PASS_CHARS = 200_000
 _MAX_ROWS, _MAX_HASHES = 3, 96
 _SEEDS_PER_BAND = 1 << _MAX_ROWS.bit_length()
 _TEMPLATE_SCHEMA = "template int, license string, text string"
+_DOCUMENT = ["doc_id", "text_hash"]
 
 
 class Banding(NamedTuple):
@@ -173,42 +174,93 @@ def _candidate_passages(probes: DataFrame, index: DataFrame, min_containment: fl
 
 
 def _verify(passages: DataFrame, templates: DataFrame, min_containment: float) -> DataFrame:
-    """The passages that contain enough of their template, each as a ``match``."""
+    """The matches in those passages that contain enough of their template.
+
+    A match's ``cost`` is the template's shingles that it lacks, less those that it has.
+    """
     wanted = templates.withColumn("shingles", F.array_distinct("shingles"))
     compared = passages.join(F.broadcast(wanted), "template")
     n_shared, n_wanted = F.size(F.array_intersect("passage", "shingles")), F.size("shingles")
     containment = F.try_divide(n_shared, n_wanted)
-    n_before, n_after = (
-        F.array_position(passage, F.get(F.array_intersect(passage, "shingles"), 0)) - 1
-        for passage in (F.col("passage"), F.reverse("passage"))
-    )
-    match = F.struct(
+    return compared.where(containment >= min_containment).select(
+        *_DOCUMENT,
+        "template",
+        "license",
         (n_wanted - 2 * n_shared).alias("cost"),
-        (F.col("first") + n_before).alias("first_word"),
-        (F.size("passage") - n_before - n_after + SHINGLE_WORDS - 1).alias("n_words"),
         containment.alias("containment"),
-        "license",
+        F.inline(_shortest_spans(F.col("passage"), F.col("first"), F.col("shingles"))),
     )
-    contained = compared.where(containment >= min_containment)
-    return contained.select("doc_id", "text_hash", "license", match.alias("match"))
 
 
-def _best_per_license(matches: DataFrame) -> DataFrame:
-    """Keep a license's cheapest match, unless a cheaper one of another covers its middle.
+def _shortest_spans(passage: Column, first: Column, wanted: Column) -> Column:
+    """``n_words`` and ``first_word`` of a passage's shortest parts with all its wanted shingles.
 
-    A match's cost is the template's shingles that it lacks, less those that it has.
+    A part consists of whole runs of them, and so neither stops short of a repeated phrase nor
+    reaches into a similar wording beside it.
     """
-    document = ["doc_id", "text_hash"]
-    best = matches.groupBy(*document, "license").agg(F.min("match").alias("match"))
-    found = best.groupBy(document).agg(F.collect_list("match").alias("found"))
+
+    def place(shingles: Column, shared_no: int) -> Column:
+        shared = F.array_intersect(shingles, wanted)
+        return F.array_position(shingles, F.try_element_at(shared, F.lit(shared_no)))
+
+    def opens_run(start: Column) -> Column:
+        here, before = (F.array_contains(wanted, F.get(passage, at)) for at in (start, start - 1))
+        return here & ((start == 0) | ~before)
+
+    def span(start: Column) -> Column:
+        n_needed = place(F.slice(passage, start + 1, F.size(passage)), -1)
+        rest = F.slice(passage, start + n_needed + 1, F.size(passage))
+        n_more = F.array_position(rest, F.get(F.array_except(rest, wanted), 0)) - 1
+        n_words = n_needed + F.coalesce(n_more, F.size(rest)) + SHINGLE_WORDS - 1
+        return F.struct(n_words.alias("n_words"), (first + start).alias("first_word"))
+
+    def shortest(spans: Column) -> Column:
+        return F.filter(spans, lambda each: each["n_words"] == spans[0]["n_words"])
+
+    starts = F.sequence(place(passage, 1) - 1, F.size(passage) - place(F.reverse(passage), -1))
+    spans = F.sort_array(F.transform(F.filter(starts, opens_run), span))
+    return F.transform(F.array(spans), shortest)[0]
+
+
+def _best_per_license(matches: DataFrame) -> DataFrame:
+    """Drop each match whose middle a cheaper one of another license covers; keep the best left."""
 
     def is_unbeaten(match: Column) -> Column:
         middle = match["first_word"] + match["n_words"] / 2
         return ~F.exists(
             "found",
             lambda other: (other["cost"] < match["cost"])
+            & (other["license"] != match["license"])
             & (middle - other["first_word"]).between(0, other["n_words"]),
         )
 
-    unbeaten = found.select("doc_id", F.inline(F.filter("found", is_unbeaten)))
-    return unbeaten.select("doc_id", "license", "containment", "first_word", "n_words")
+    unbeaten = _rivals(matches).select(*_DOCUMENT, F.inline(F.filter("found", is_unbeaten)))
+    cheapest = F.min(F.struct("cost", "first_word", "n_words", "containment")).alias("best")
+    best = unbeaten.groupBy(*_DOCUMENT, "license").agg(cheapest)
+    return best.select("doc_id", "license", "best.containment", "best.first_word", "best.n_words")
+
+
+def _rivals(matches: DataFrame) -> DataFrame:
+    """A row for each chain of overlapping matches, as ``found``. No others need to be compared.
+
+    Where matches of one template overlap, the cheapest and then shortest stands for them.
+    """
+    along, first = Window.partitionBy(_DOCUMENT).orderBy("first_word"), F.col("first_word")
+    before = along.rangeBetween(Window.unboundedPreceding, -1)
+    reached = F.zeroifnull(F.max(first + F.col("n_words")).over(before))
+    chain = F.max(F.when(first >= F.col("reached"), first)).over(along)
+    chains = matches.withColumn("reached", reached).withColumn("chain", chain)
+
+    def add_if_apart(kept: Column, match: Column) -> Column:
+        is_taken = F.exists(
+            kept,
+            lambda other: (other["template"] == match["template"])
+            & (other["first_word"] < match["first_word"] + match["n_words"])
+            & (match["first_word"] < other["first_word"] + other["n_words"]),
+        )
+        return F.when(is_taken, kept).otherwise(F.concat(kept, F.array(match)))
+
+    match = F.struct("cost", "n_words", "first_word", "containment", "template", "license")
+    ranked = F.sort_array(F.collect_set(match)).alias("ranked")
+    found = F.aggregate("ranked", F.slice("ranked", 1, 1), add_if_apart).alias("found")
+    return chains.groupBy(*_DOCUMENT, "chain").agg(ranked).select(*_DOCUMENT, found)

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from pitchcast.llm.license_templates import TEMPLATES, Template
+from pitchcast.llm.license_templates import GRANTS, TEMPLATES, Template
 from pitchcast.llm.licenses import choose_banding, least_similarities, scan_licenses
 from pitchcast.llm.queries import document_licenses
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
@@ -58,6 +58,20 @@ def test_edited_wordings_match_as_by_brute_force_in_several_passes(spark):
     assert 0 < len(expected) < len(rows)
 
 
+def test_a_license_beaten_in_one_passage_is_found_in_another(spark):
+    bsd2, bsd3, gpl2, gpl3 = GRANTS[:4]
+    orders = [(bsd3, bsd2), (bsd2, bsd3), (bsd3, bsd2, bsd3), (gpl3, gpl2), [bsd3] * 3, [gpl3] * 3]
+    rows, expected = [], {}
+    for no, (order, gap) in enumerate((each, gap) for each in orders for gap in (0, 3, 14, 200)):
+        text = "Third party notices"
+        for each in order:
+            place = (len(shingles(text)) + 2, len(shingles(each.text)) + 2)
+            expected.setdefault((no, each.license), (no, each.license, 1.0, *place))
+            text += f"\n{each.text}\n{prose(no, gap)}"
+        rows.append((no, text))
+    assert sorted(scan_licenses(documents(spark, rows)).collect()) == sorted(expected.values())
+
+
 def test_odd_rows_ties_and_empty_tables(spark):
     templates = [Template(name, "free for all") for name in "ab"] + [Template("short", "for all")]
     marked = [(1, "Free for all"), (1, "Free for all"), (None, f"{prose(1, 60_000)} free-for-all")]
