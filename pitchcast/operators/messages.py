@@ -20,6 +20,7 @@ _NEXT_STRING = (
     rf'\G([^"]*+"{_CHARACTER}{{0,{MAX_KEY_CHARS}}}+)'
     rf'(?:{_CHARACTER}*+(")(?=\s*+:)|({_CHARACTER}*+"))'
 )
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def with_short_keys(payload: Column) -> Column:
@@ -28,6 +29,21 @@ def with_short_keys(payload: Column) -> Column:
     return F.when(F.octet_length(payload) > MAX_KEY_CHARS, shortened).otherwise(payload)
 
 
+def object_keys(payload: Column) -> Column:
+    """The top-level keys of a complete JSON object, in order and in full.
+
+    The parser's limit on keys does not hold for values. So a long object is read as an array in
+    which its keys and values take turns.
+    """
+    as_array = payload
+    for old, new in ("{[", "}]", ":,"):
+        outside_strings = rf'\G((?:[^"{old}]++|{_STRING})*+)[{old}]'
+        as_array = F.regexp_replace(as_array, outside_strings, f"$1{new}")
+    keys = F.filter(F.from_json(as_array, "array<string>"), lambda _, at: at % 2 == 0)
+    is_long = F.octet_length(payload) > MAX_KEY_CHARS
+    return F.when(is_long, keys).otherwise(F.json_object_keys(payload))
+
+
 def parse_messages(
     messages: DataFrame,
     features: Sequence[str] = FEATURES,

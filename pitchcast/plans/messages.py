@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchcast.functions.common import constant
 from pitchcast.models.catalog import Catalog
-from pitchcast.operators.messages import parse_messages, with_short_keys
+from pitchcast.operators.messages import object_keys, parse_messages
 from pitchcast.schema import FEATURES
 from pitchcast.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def feature_order_check(
     """Tell whether each JSON object has the keys that the newest model expects, in its order."""
     catalog = Catalog.load(spark, data_dir, registry_dir)
     expected = constant(catalog.feature_names(catalog.newest), "array<string>")
-    keys = F.json_object_keys(with_short_keys(F.col("payload")))
+    keys = object_keys(F.col("payload"))
     in_order = F.array_intersect("keys", expected) == F.array_intersect(expected, "keys")
     is_complete = (F.size("missing_features") == 0) & (F.size("extra_keys") == 0)
     return (

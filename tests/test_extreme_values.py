@@ -42,4 +42,21 @@ def test_payloads_cannot_pass_for_what_they_are_not(spark, tmp_path):
     aligned = align_message_features(spark, data_dir).select("message_id", "age", "gender")
     assert sorted(aligned.collect()) == [(1, None, None), (2, -math.inf, None), (3, 31, long)]
     checked = feature_order_check(spark, data_dir).where("message_id = 3")
-    assert checked.first().extra_keys == [long[:MAX_KEY_CHARS]]
+    assert checked.first().extra_keys == [long]
+
+
+def test_long_keys_are_reported_whole_and_apart(spark, tmp_path):
+    prefix = "k" * MAX_KEY_CHARS
+    extras = [[f"{prefix}a", f"{prefix}b"], [prefix, prefix * 5], ["", '{梦"}:,[🙂\n\\' * 9_000]]
+    values = [None, 1.5, '}:{"\\', {"inner": [{prefix * 5: {}}, True], "other": None}]
+    cases = list(enumerate((keys, value) for keys in extras for value in values))
+    messages = []
+    for no, (keys, value) in cases:
+        members = {keys[0]: value, "age": 30, keys[1]: value}
+        payload = json.dumps(members, ensure_ascii=no % 2, indent=no % 3 or None)
+        messages.append({"message_id": no, "payload": payload})
+    checked = feature_order_check(spark, make_tables(tmp_path, request_messages=messages)).collect()
+    assert {row.message_id: row.extra_keys for row in checked} == {
+        no: keys for no, (keys, _) in cases
+    }
+    assert all("age" not in row.missing_features for row in checked)
