@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchcast.errors import MissingInputError
 from pitchcast.functions.common import stacked
-from pitchcast.functions.metrics import COUNTS, confusion, f1_score, log_loss, scores
+from pitchcast.functions.metrics import COUNTS, confusion, f1_score, scores
 from pitchcast.models.catalog import Catalog
 from pitchcast.models.scorer import Scorer, latest_per_customer, once_per_request
 from pitchcast.operators.encoding import text_values
@@ -72,12 +72,8 @@ def tree_count_effect(
         raise MissingInputError(f"No {BOOSTING} model is registered in {data_dir}.")
     model = catalog.model(max(boosted))
     leads = model.with_inputs(_labelled_leads(spark, data_dir), using=form.defaulted)
-    return (
-        model.ensemble.score_by_size(leads, F.col("model_inputs"))
-        .groupBy("n_trees")
-        .agg(*_confusion(), F.avg(log_loss(F.col(LABEL), F.col("score"))).alias("log_loss"))
-        .select("n_trees", *COUNTS, *scores("f1_score"), "log_loss")
-    )
+    by_size = model.ensemble.score_by_size(leads, F.col(LABEL), F.col("model_inputs"))
+    return by_size.select("n_trees", *COUNTS, *scores("f1_score"), "log_loss")
 
 
 def version_disagreement(
