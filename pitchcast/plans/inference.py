@@ -20,7 +20,7 @@ from pitchcast.models.model import Model
 from pitchcast.operators.encoding import assign_codes
 from pitchcast.operators.imputation import grouped_medians, most_frequent
 from pitchcast.operators.inferred import InferredFeatures, is_dropped
-from pitchcast.operators.joins import lookup_join
+from pitchcast.operators.joins import in_bounded_tasks, lookup_join
 from pitchcast.operators.records import RECORD_KEY, cells_of, headers_of, is_sound, parse_records
 from pitchcast.operators.splitting import EXPERIMENT_SEED, SPLITS, Strata, random_split
 from pitchcast.plans.training import BEST_BOOSTING
@@ -31,6 +31,8 @@ from pitchcast.sources.store import Commit, Routed, Workspace
 from pitchcast.sources.tables import read_table
 
 _COLUMN = ("upload_id", "column_name")
+# Neighbouring lines stay together, so that a task can count their equal cells before a shuffle.
+_LINES_TOGETHER = 1_000
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,9 @@ def prepare_by_inferred_types(
     booleans 0 or 1. The encoders of all uploads are stored in ``upload_encoders``.
     """
     lines = read_table(spark, data_dir, "upload_lines")
-    counts = _kept_cells(lines).groupBy(*_COLUMN, "cell").agg(F.count("*").alias("n_rows"))
+    headers, lines = headers_of(lines), _spread_by_cells(lines)
+    cells = _kept_cells(lines, headers)
+    counts = cells.groupBy(*_COLUMN, "cell").agg(F.count("*").alias("n_rows"))
     counts = checkpoint(counts.withColumn("number", to_number(F.col("cell"))))
     mode = most_frequent("cell").alias("mode")
     columns = checkpoint(grouped_medians(counts, _COLUMN, "number", _inferred_type(), mode))
@@ -80,7 +84,7 @@ def prepare_by_inferred_types(
     classes = lookup_join(counts, text_columns, _COLUMN).withColumnRenamed("cell", "class_value")
     store = Workspace.open(spark, output_dir).store("upload_encoders")
     encoders = store.replace({"encoders": assign_codes(classes, _COLUMN)}).read("encoders")
-    return _code_cells(lines, columns, encoders)
+    return _code_cells(lines, headers, columns, encoders)
 
 
 def train_on_inferred_columns(
@@ -129,11 +133,22 @@ def score_records(saved: Commit, records: DataFrame, headers: DataFrame) -> Data
     return model.ensemble.score(aligned, F.col("inputs"))
 
 
-def _code_cells(lines: DataFrame, columns: DataFrame, encoders: DataFrame) -> DataFrame:
+def _spread_by_cells(lines: DataFrame) -> DataFrame:
+    """The lines in as many tasks as their cells need, however well their files are compressed."""
+    text = F.col("line_text")
+    n_commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    n_cells = lines.agg(F.sum(n_commas + 1)).first()[0] or 0
+    stretch = F.floor(F.col("line_no") / _LINES_TOGETHER)
+    return in_bounded_tasks(lines, n_cells, "upload_id", stretch)
+
+
+def _code_cells(
+    lines: DataFrame, headers: DataFrame, columns: DataFrame, encoders: DataFrame
+) -> DataFrame:
     """Types and fill values travel with the header, so only text cells have to meet a table."""
     fitted = F.struct("column_name", F.struct("inferred_type", "median", "mode"))
     by_name = F.map_from_entries(F.collect_list(fitted)).alias("by_name")
-    headers = headers_of(lines).join(columns.groupBy("upload_id").agg(by_name), "upload_id")
+    headers = headers.join(columns.groupBy("upload_id").agg(by_name), "upload_id")
     cells = _kept_cells(lines, headers).withColumn("fitted", F.col("by_name")[F.col("column_name")])
     place = [*RECORD_KEY, "column_name", F.isnull("cell").alias("was_missing")]
     inferred_type = F.col("fitted.inferred_type")
@@ -149,7 +164,7 @@ def _code_cells(lines: DataFrame, columns: DataFrame, encoders: DataFrame) -> Da
     )
 
 
-def _kept_cells(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def _kept_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The cells of the columns that are not dropped; null where missing."""
     cells = cells_of(lines, headers).where(~is_dropped(F.col("column_name")))
     return cells.withColumn("cell", unless_marker(F.col("cell")))
