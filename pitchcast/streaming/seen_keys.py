@@ -42,9 +42,8 @@ class SeenKeys:
         """Note the keys of a micro-batch."""
         part = uuid.uuid4().hex
         keys = rows.select(self._key, utc_day(self._event_time).alias("day"))
-        # Ranges spread one large day over the tasks, and many small days over few files.
-        n_tasks = self._spark.sparkContext.defaultParallelism
-        keys = keys.repartitionByRange(n_tasks, "day", self._key)
+        # Rebalancing spreads one large day over tasks, and many small days over few files.
+        keys = keys.hint("rebalance", "day")
         keys = keys.withColumns({"batch_no": F.lit(batch_no).cast("bigint"), "part": F.lit(part)})
         keys.write.partitionBy("day", "part").parquet(self._path, mode="append")
         days = self._day_folders(rows)
