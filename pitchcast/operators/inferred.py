@@ -21,44 +21,64 @@ def is_dropped(column_name: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class InferredFeatures:
-    """By header name, in input order: each feature's kind and fill value, and the text encoders.
+class TypedRecords:
+    """Records whose lines have become a value for each header name in ``kinds``; null in gaps.
 
     A kind is 'number', 'boolean' or 'text'. Header names may be anything, so columns go by their
     places while they are worked on.
     """
 
+    rows: DataFrame
+    kinds: dict[str, str]
+
+    @classmethod
+    def infer(cls, records: DataFrame, headers: DataFrame) -> "TypedRecords":
+        """Find the kinds of all columns, and store the values in place of the lines."""
+        typed = cls.parse(records, headers, _infer_kinds(records, headers))
+        return cls(write_and_reread(typed.rows.drop("line_text"), "inferred"), typed.kinds)
+
+    @classmethod
+    def parse(cls, records: DataFrame, headers: DataFrame, kinds: dict[str, str]) -> "TypedRecords":
+        """Further columns are ignored. An absent one, or a cell of the wrong kind, is a gap."""
+        names = _names_by_column(kinds)
+        values = {column: _value(F.col(column), kinds[name]) for column, name in names.items()}
+        return cls(with_named_cells(records, headers, names).withColumns(values), kinds)
+
+
+@dataclass(frozen=True)
+class InferredFeatures:
+    """By header name, in input order: each feature's kind and fill value, and the text encoders."""
+
     kinds: dict[str, str]
     fills: dict[str, float | str]
     encoders: Encoders
 
     @classmethod
-    def fit(cls, records: DataFrame, headers: DataFrame) -> "InferredFeatures":
-        """Learn from the lines in ``records``. A column that a file lacks has gaps there."""
-        kinds = _infer_kinds(records, headers)
+    def fit(cls, records: TypedRecords) -> "InferredFeatures":
+        """Learn from all columns of ``records``."""
+        typed, kinds = records.rows, records.kinds
         names = _names_by_column(kinds)
-        typed = write_and_reread(_typed(records, headers, kinds).select(*names), "inferred")
         texts = [column for column, name in names.items() if kinds[name] == "text"]
         numbers = [column for column in names if column not in texts]
         middles = medians(typed, numbers) if numbers else {}
-        no_encoders = Encoders.from_classes(records.sparkSession, {})
+        no_encoders = Encoders.from_classes(typed.sparkSession, {})
         encoders = Encoders.fit(typed, texts) if texts else no_encoders
         fills = {column: middle.value for column, middle in middles.items()} | encoders.modes()
         by_name = {name: fills[column] for column, name in names.items()}
         return cls(kinds, by_name, encoders.renamed(names))
 
-    def with_inputs(self, records: DataFrame, headers: DataFrame) -> DataFrame:
-        """Add ``inputs``, the numbers in the features' order, whatever that of each file.
+    def with_inputs(self, records: TypedRecords) -> DataFrame:
+        """Replace the values by ``inputs``, the numbers in the features' order, picked by name.
 
-        Further columns are ignored. An absent column, a gap or a cell of the wrong kind takes the
-        fill value, and unseen text enters as 0.
+        Further columns are ignored. A gap takes the fill value, and unseen text enters as 0.
         """
-        names = _names_by_column(self.kinds)
-        fills = filled({column: self.fills[name] for column, name in names.items()})
-        rows = _typed(records, headers, self.kinds).withColumns(fills)
+        columns = {name: column for column, name in _names_by_column(records.kinds).items()}
+        fills = filled({columns[name]: self.fills[name] for name in self.kinds})
+        rows = records.rows.withColumns(fills)
         if self.encoders.features:
-            rows = self.encoders.renamed(dict(zip(names.values(), names))).encode(rows)
-        return rows.select(*records.columns, F.array(*names).cast("array<double>").alias("inputs"))
+            rows = self.encoders.renamed(columns).encode(rows)
+        kept = records.rows.drop(*columns.values()).columns
+        return rows.select(*kept, F.array(*fills).cast("array<double>").alias("inputs"))
 
 
 def _names_by_column(kinds: dict[str, str]) -> dict[str, str]:
@@ -75,12 +95,7 @@ def _infer_kinds(records: DataFrame, headers: DataFrame) -> dict[str, str]:
     raise UnusableDataError("The files have no column with a value to learn from.")
 
 
-def _typed(records: DataFrame, headers: DataFrame, kinds: dict[str, str]) -> DataFrame:
-    def value(cell: Column, kind: str) -> Column:
-        if kind == "boolean":
-            return F.when(cell.isin(*TRUE_WORDS), 1.0).when(cell.isin(*FALSE_WORDS), 0.0)
-        return to_number(cell) if kind == "number" else cell
-
-    names = _names_by_column(kinds)
-    values = {column: value(F.col(column), kinds[name]) for column, name in names.items()}
-    return with_named_cells(records, headers, names).withColumns(values)
+def _value(cell: Column, kind: str) -> Column:
+    if kind == "boolean":
+        return F.when(cell.isin(*TRUE_WORDS), 1.0).when(cell.isin(*FALSE_WORDS), 0.0)
+    return to_number(cell) if kind == "number" else cell

@@ -19,7 +19,7 @@ from pitchcast.models.grid import Setting
 from pitchcast.models.model import Model
 from pitchcast.operators.encoding import assign_codes
 from pitchcast.operators.imputation import grouped_medians, most_frequent
-from pitchcast.operators.inferred import InferredFeatures, is_dropped
+from pitchcast.operators.inferred import InferredFeatures, TypedRecords, is_dropped
 from pitchcast.operators.joins import in_bounded_tasks, lookup_join
 from pitchcast.operators.records import RECORD_KEY, cells_of, headers_of, is_sound, parse_records
 from pitchcast.operators.splitting import EXPERIMENT_SEED, SPLITS, Strata, random_split
@@ -110,26 +110,34 @@ def train_on_inferred_columns(
     split = random_split(records, strata, RECORD_KEY, EXPERIMENT_SEED)
     records = records.withColumns({"split": split, LABEL: strata.label})
 
-    features = InferredFeatures.fit(records, headers)
+    typed = TypedRecords.infer(records, headers)
+    features = InferredFeatures.fit(typed)
     described = {"kinds": features.kinds, "fills": features.fills}
     columns = dict.fromkeys(SPLITS, [*RECORD_KEY, LABEL, "inputs"])
-    sets = Routed(features.with_inputs(records, headers), F.col("split"), columns)
+    sets = Routed(features.with_inputs(typed), F.col("split"), columns)
     encoders = {"encoders": features.encoders.table}
     train = workspace.store("processed").replace(sets, encoders, details=described).read("train")
     inputs = {name: F.col("inputs")[no] for no, name in enumerate(features.kinds)}
     model = Model(fit(Examples.of(train, RECORD_KEY, inputs=inputs), setting), features.encoders)
     saved = workspace.store("model").replace(model.tables, details=model.details | described)
-    return score_records(saved, records, headers).select(
+    return score_records(saved, typed, headers).select(
         *RECORD_KEY, LABEL, "feature_names", "inputs", "split", "probability", "prediction"
     )
 
 
-def score_records(saved: Commit, records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Score lines of any files with a model from ``train_on_inferred_columns``."""
+def score_records(
+    saved: Commit, records: DataFrame | TypedRecords, headers: DataFrame
+) -> DataFrame:
+    """Score lines of any files with a model from ``train_on_inferred_columns``.
+
+    Records that already have values of the model's kinds are not parsed again.
+    """
+    if not isinstance(records, TypedRecords):
+        records = TypedRecords.parse(records, headers, saved.details["kinds"])
     model = Model.load(saved)
     features = InferredFeatures(saved.details["kinds"], saved.details["fills"], model.encoders)
     names = constant(model.ensemble.feature_names, "array<string>")
-    aligned = features.with_inputs(records, headers).withColumn("feature_names", names)
+    aligned = features.with_inputs(records).withColumn("feature_names", names)
     return model.ensemble.score(aligned, F.col("inputs"))
 
 
